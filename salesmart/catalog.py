@@ -193,3 +193,104 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 def refreshed_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue straight from landed rows: clean, then report (no store needed)."""
     return reports.monthly_revenue(cleaning.clean_orders(landed(spark, folder)))
+
+
+# Further reports over the store.
+
+
+def revenue_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    orders, customers, _ = star(spark, folder)
+    return analytics.revenue_by_region_month(orders, customers)
+
+
+def region_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    orders, customers, _ = star(spark, folder)
+    return analytics.region_share_by_month(orders, customers)
+
+
+def category_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    orders, _, products = star(spark, folder)
+    return analytics.category_running_revenue(orders, products)
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_lifetime_summary(star(spark, folder)[0])
+
+
+def new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_vs_returning_by_month(star(spark, folder)[0])
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_cohort_retention(star(spark, folder)[0])
+
+
+def product_price_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_price_variants(star(spark, folder)[2])
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    orders, _, products = star(spark, folder)
+    return analytics.top_products_per_category(orders, products)
+
+
+def top_customers_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    orders, customers, _ = star(spark, folder)
+    return analytics.top_customers_per_region(orders, customers)
+
+
+def year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.year_over_year_growth(star(spark, folder)[0])
+
+
+def rolling_three_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_three_month_revenue(star(spark, folder)[0])
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue(star(spark, folder)[0])
+
+
+def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_revenue(star(spark, folder)[0])
+
+
+def quantity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.quantity_histogram(star(spark, folder)[0])
+
+
+def average_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.average_order_value_by_month(star(spark, folder)[0])
+
+
+def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_revenue_pareto(star(spark, folder)[0])
+
+
+def names_in_several_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.names_in_several_regions(star(spark, folder)[1])
+
+
+def nonpositive_quantity_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.nonpositive_quantity_orders(*star(spark, folder))
+
+
+def region_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.region_category_matrix(*star(spark, folder))
+
+
+def order_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    orders, _, products = star(spark, folder)
+    return analytics.order_value_outliers(orders, products)
+
+
+def order_detail_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide order view, written as a Parquet table and read back."""
+    out = scratch.work_folder(spark, "order-detail-view")
+    analytics.order_detail_view(*star(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def store_vs_raw_differences(spark: SparkSession, folder: str) -> DataFrame:
+    orders = star(spark, folder)[0]
+    return analytics.store_vs_raw_differences(orders, cleaning.clean_orders(landed(spark, folder)))

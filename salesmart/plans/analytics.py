@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from salesmart.functions.parse import month_of
-from salesmart.operators.joins import broadcast_if_small, null_safe_on
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.ordering import running_sum_in_order
 from salesmart.plans import cleaning, modelling
 from salesmart.plans.reports import growth_pct
@@ -310,12 +310,12 @@ def order_value_outliers(orders: DataFrame, products: DataFrame, sigmas: float =
     """
     joined = with_products(orders, products).filter(F.col("revenue").isNotNull())
     valued = joined.select("order_id", "category", _double("revenue").alias("revenue"))
-    stats = valued.groupBy("category").agg(
+    stats = valued.groupBy(F.col("category").alias("_stat_category")).agg(
         F.avg("revenue").alias("category_mean"), F.stddev_pop("revenue").alias("_std")
     )
     stats = broadcast_if_small(stats)
-    scored = valued.join(stats, null_safe_on(valued, stats, ["category"])).select(
-        valued["order_id"], valued["category"], valued["revenue"], "category_mean", "_std"
+    scored = valued.join(stats, valued["category"].eqNullSafe(stats["_stat_category"])).select(
+        "order_id", "category", "revenue", "category_mean", "_std"
     )
     flagged = scored.filter((F.col("_std") > 0) & (F.abs(F.col("revenue") - F.col("category_mean")) > sigmas * F.col("_std")))
     return flagged.select(
@@ -372,3 +372,154 @@ def refresh_row_counts(landed: DataFrame) -> DataFrame:
     )
     row = (fates["raw_rows"], fates["complete"], fates["clean"], customers.count(), products.count(), fact_rows)
     return spark.createDataFrame([row], schema)
+
+
+# Reference SQL (DuckDB dialect) for these reports, over the store tables
+# registered as ``fact_orders``, ``dim_customer`` and ``dim_product``.
+
+REVENUE_BY_REGION_MONTH_SQL = """SELECT c.region, strftime(o.order_date, '%Y-%m') AS month,
+       count(DISTINCT o.order_id) AS orders, CAST(sum(o.revenue) AS DOUBLE) AS revenue
+FROM fact_orders o JOIN dim_customer c ON o.customer_id = c.customer_id GROUP BY 1, 2"""
+
+REGION_SHARE_BY_MONTH_SQL = """WITH r AS (
+    SELECT strftime(o.order_date, '%Y-%m') AS month, c.region, sum(o.revenue) AS revenue
+    FROM fact_orders o JOIN dim_customer c ON o.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT month, region, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue / nullif(sum(revenue) OVER (PARTITION BY month), 0) AS DOUBLE) AS share
+FROM r"""
+
+CATEGORY_RUNNING_REVENUE_SQL = """WITH r AS (
+    SELECT p.category, strftime(o.order_date, '%Y-%m') AS month, sum(o.revenue) AS revenue
+    FROM fact_orders o JOIN dim_product p ON o.product_id = p.product_id GROUP BY 1, 2)
+SELECT category, month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER (PARTITION BY category ORDER BY month NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_revenue
+FROM r"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = """SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
+       count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS total_spend, CAST(avg(revenue) AS DOUBLE) AS avg_order_value
+FROM fact_orders WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+_FIRST_MONTH_CTE = """WITH o AS (
+    SELECT customer_id, strftime(order_date, '%Y-%m') AS month, order_date, revenue
+    FROM fact_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+  f AS (SELECT customer_id, strftime(min(order_date), '%Y-%m') AS first_month FROM o GROUP BY customer_id)
+"""
+
+NEW_VS_RETURNING_BY_MONTH_SQL = _FIRST_MONTH_CTE + """SELECT o.month,
+       count(DISTINCT o.customer_id) FILTER (WHERE o.month = f.first_month) AS new_customers,
+       count(DISTINCT o.customer_id) FILTER (WHERE o.month <> f.first_month) AS returning_customers,
+       CAST(sum(o.revenue) FILTER (WHERE o.month = f.first_month) AS DOUBLE) AS new_revenue,
+       CAST(sum(o.revenue) FILTER (WHERE o.month <> f.first_month) AS DOUBLE) AS returning_revenue
+FROM o JOIN f USING (customer_id) GROUP BY o.month"""
+
+MONTHLY_COHORT_RETENTION_SQL = _FIRST_MONTH_CTE + """, a AS (
+    SELECT f.first_month AS cohort_month,
+           CAST(date_diff('month', strptime(f.first_month || '-01', '%Y-%m-%d'),
+                          strptime(o.month || '-01', '%Y-%m-%d')) AS INTEGER) AS months_since,
+           count(DISTINCT o.customer_id) AS active_customers
+    FROM o JOIN f USING (customer_id) GROUP BY 1, 2),
+  s AS (SELECT first_month AS cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, months_since, active_customers, cohort_size,
+       active_customers / cohort_size AS retention
+FROM a JOIN s USING (cohort_month)"""
+
+PRODUCT_PRICE_VARIANTS_SQL = """SELECT product_name, category, count(DISTINCT unit_price) AS variants,
+       min(unit_price) AS min_price, max(unit_price) AS max_price, count(*) AS members
+FROM dim_product GROUP BY product_name, category HAVING count(DISTINCT unit_price) >= 2"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """WITH s AS (
+    SELECT p.category, p.product_name, sum(o.quantity) AS units_sold, sum(o.revenue) AS revenue
+    FROM fact_orders o JOIN dim_product p ON o.product_id = p.product_id GROUP BY 1, 2),
+  r AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST) AS product_rank FROM s)
+SELECT category, product_name, CAST(units_sold AS BIGINT) AS units_sold, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(product_rank AS BIGINT) AS product_rank
+FROM r WHERE product_rank <= 3"""
+
+TOP_CUSTOMERS_PER_REGION_SQL = """WITH s AS (
+    SELECT c.region, c.customer_name, sum(o.revenue) AS spend
+    FROM fact_orders o JOIN dim_customer c ON o.customer_id = c.customer_id GROUP BY 1, 2),
+  r AS (SELECT *, rank() OVER (PARTITION BY region ORDER BY spend DESC NULLS LAST) AS spend_rank FROM s)
+SELECT region, customer_name, CAST(spend AS DOUBLE) AS total_spend, CAST(spend_rank AS BIGINT) AS spend_rank
+FROM r WHERE spend_rank <= 10"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = """WITH m AS (
+    SELECT strftime(order_date, '%Y-%m') AS month, date_trunc('month', order_date) AS first_day,
+           CAST(sum(revenue) AS DOUBLE) AS revenue
+    FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.month, m.revenue, p.revenue AS prior_year_revenue,
+       round(100.0 * (m.revenue - p.revenue) / nullif(p.revenue, 0), 1) + 0.0 AS yoy_pct
+FROM m LEFT JOIN m p ON p.first_day = m.first_day - INTERVAL 12 MONTH"""
+
+ROLLING_THREE_MONTH_REVENUE_SQL = """WITH m AS (
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS first_day, sum(revenue) AS revenue
+    FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1),
+  cal AS (
+    SELECT CAST(unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS DATE) AS first_day,
+           min(first_day) AS lo
+    FROM m HAVING count(*) > 0),
+  filled AS (
+    SELECT cal.first_day, cal.lo, coalesce(m.revenue, 0) AS revenue FROM cal LEFT JOIN m USING (first_day))
+SELECT strftime(first_day, '%Y-%m') AS month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER (ORDER BY first_day ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE)
+           AS rolling_revenue,
+       CAST(least(3, date_diff('month', lo, first_day) + 1) AS INTEGER) AS months_in_window
+FROM filled"""
+
+DAILY_REVENUE_SQL = """SELECT order_date, count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM fact_orders WHERE order_date IS NOT NULL GROUP BY order_date"""
+
+WEEKDAY_REVENUE_SQL = """SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, count(*) AS orders,
+       CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(sum(revenue) / count(revenue) AS DOUBLE) AS avg_order_value
+FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1"""
+
+QUANTITY_HISTOGRAM_SQL = """SELECT quantity, count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue,
+       count(*) / sum(count(*)) OVER () AS share_of_orders
+FROM fact_orders GROUP BY quantity"""
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = """SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS orders,
+       CAST(avg(revenue) AS DOUBLE) AS avg_order_value,
+       CAST(quantile_cont(CAST(revenue AS DOUBLE), 0.5) AS DOUBLE) AS median_order_value
+FROM fact_orders GROUP BY 1"""
+
+CUSTOMER_REVENUE_PARETO_SQL = """WITH s AS (
+    SELECT customer_id, CAST(sum(revenue) AS DOUBLE) AS total_spend
+    FROM fact_orders WHERE customer_id IS NOT NULL GROUP BY customer_id),
+  r AS (SELECT *, row_number() OVER (ORDER BY total_spend DESC NULLS LAST, customer_id) AS spend_position FROM s)
+SELECT customer_id, total_spend, spend_position,
+       sum(coalesce(total_spend, 0)) OVER (ORDER BY spend_position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           / nullif(sum(total_spend) OVER (), 0) AS cumulative_share
+FROM r"""
+
+NAMES_IN_SEVERAL_REGIONS_SQL = """SELECT customer_name, count(DISTINCT region) AS regions, count(*) AS members
+FROM dim_customer WHERE customer_name IS NOT NULL GROUP BY customer_name HAVING count(DISTINCT region) >= 2"""
+
+NONPOSITIVE_QUANTITY_ORDERS_SQL = """SELECT o.order_id, o.order_date, o.quantity, o.revenue, c.customer_name, p.product_name
+FROM fact_orders o LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+LEFT JOIN dim_product p ON o.product_id = p.product_id WHERE o.quantity <= 0"""
+
+REGION_CATEGORY_MATRIX_SQL = """SELECT c.region, p.category, count(DISTINCT o.order_id) AS orders,
+       CAST(sum(o.revenue) AS DOUBLE) AS revenue
+FROM fact_orders o JOIN dim_customer c ON o.customer_id = c.customer_id
+JOIN dim_product p ON o.product_id = p.product_id GROUP BY 1, 2"""
+
+ORDER_VALUE_OUTLIERS_SQL = """WITH v AS (
+    SELECT o.order_id, p.category, CAST(o.revenue AS DOUBLE) AS revenue
+    FROM fact_orders o JOIN dim_product p ON o.product_id = p.product_id WHERE o.revenue IS NOT NULL),
+  s AS (SELECT category, avg(revenue) AS category_mean, stddev_pop(revenue) AS sd FROM v GROUP BY category)
+SELECT v.order_id, v.category, v.revenue, s.category_mean, (v.revenue - s.category_mean) / s.sd AS z_score
+FROM v JOIN s ON v.category IS NOT DISTINCT FROM s.category
+WHERE s.sd > 0 AND abs(v.revenue - s.category_mean) > 3 * s.sd"""
+
+ORDER_DETAIL_VIEW_SQL = """SELECT o.order_id, o.order_date, strftime(o.order_date, '%Y-%m') AS month, o.customer_id,
+       c.customer_name, c.region, o.product_id, p.product_name, p.category, p.unit_price, o.quantity, o.revenue
+FROM fact_orders o LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+LEFT JOIN dim_product p ON o.product_id = p.product_id"""
+
+STORE_VS_RAW_DIFFERENCES_SQL = cleaning.CLEANING_CTES + """
+SELECT f.order_id, f.quantity AS stored_quantity, c.quantity AS new_quantity, f.revenue AS stored_revenue,
+       c.revenue AS new_revenue, f.order_date AS stored_date, c.order_date AS new_date
+FROM fact_orders f JOIN clean c ON f.order_id = c.order_id
+WHERE f.quantity IS DISTINCT FROM c.quantity OR f.revenue IS DISTINCT FROM c.revenue
+   OR f.order_date IS DISTINCT FROM c.order_date"""

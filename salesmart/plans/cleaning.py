@@ -21,7 +21,7 @@ DECIMAL product of price and quantity.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.parse import parse_date, parse_decimal, parse_quantity, parse_whole_number
+from salesmart.functions.parse import MISSING_TOKENS, parse_date, parse_decimal, parse_quantity, parse_whole_number
 from salesmart.functions.text import standardise_region
 from salesmart.operators.dedup import first_positions, keep_first
 from salesmart.schemas import ORDER_FIELDS, REVENUE_TYPE
@@ -240,3 +240,145 @@ def file_summary(landed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").startswith("missing_"), 1)).alias("incomplete"),
         F.count(F.when(F.col("reason") == DUPLICATE_ORDER, 1)).alias("duplicate"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the cleaning jobs return, over
+# the landed table registered as ``raw_order_rows``. The CTEs build on each
+# other: landed (tokens nulled), parsed (typed fields), complete, clean.
+
+_TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _sql_title(expr: str) -> str:
+    runs = f"regexp_extract_all({_sql_strip(expr)}, '(\\pL+|\\PL+)', 1)"
+    titled = (
+        f"list_transform({runs}, lambda p: CASE WHEN regexp_matches(p, '^\\pL') "
+        "THEN upper(p[1]) || lower(p[2:]) ELSE p END)"
+    )
+    return f"CASE WHEN {expr} IS NULL THEN NULL ELSE array_to_string({titled}, '') END"
+
+
+def _sql_whole(expr: str) -> str:
+    num = f"TRY_CAST({_sql_strip(expr)} AS DECIMAL(38,18))"
+    return f"CASE WHEN {num} = floor({num}) THEN TRY_CAST({num} AS BIGINT) END"
+
+
+def _sql_date(expr: str) -> str:
+    day = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '{day}') THEN CAST(TRY_STRPTIME({expr}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({expr}, '{day} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN CAST(TRY_STRPTIME({expr}, '%Y-%m-%d %H:%M:%S') AS DATE) END"
+    )
+
+
+def _sql_price(expr: str) -> str:
+    return f"TRY_CAST({_sql_strip(expr)} AS DECIMAL(18,4))"
+
+
+def _sql_quantity(expr: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST({_sql_strip(expr)} AS DECIMAL(38,18))) AS BIGINT)"
+
+
+LANDED_SQL = (
+    "landed AS (SELECT "
+    + ", ".join(f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}" for c in ORDER_FIELDS)
+    + ", src_file, src_line, received_at FROM raw_order_rows)"
+)
+
+PARSED_SQL = f"""parsed AS (SELECT
+    {_sql_whole('order_id')} AS order_id,
+    {_sql_date('order_date')} AS order_date,
+    customer_name,
+    {_sql_title('region')} AS region,
+    product_name,
+    category,
+    {_sql_price('unit_price')} AS unit_price,
+    coalesce({_sql_quantity('quantity')}, 1) AS quantity,
+    order_id AS raw_order_id,
+    src_file, src_line, received_at
+  FROM landed)"""
+
+CLEAN_SQL = """complete AS (
+    SELECT * FROM parsed WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND unit_price IS NOT NULL),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY src_file, src_line) AS rn FROM complete),
+  clean AS (
+    SELECT order_id, order_date, customer_name, region, product_name, category, unit_price, quantity,
+           CAST(unit_price * quantity AS DECIMAL(28,4)) AS revenue, src_file, src_line, received_at
+    FROM ranked WHERE rn = 1)"""
+
+CLEANING_CTES = f"WITH {LANDED_SQL},\n  {PARSED_SQL},\n  {CLEAN_SQL}\n"
+
+READ_RAW_ORDERS_SQL = f"WITH {LANDED_SQL} SELECT * FROM landed"
+
+CLEAN_ORDERS_SQL = CLEANING_CTES + """SELECT order_id, order_date, customer_name, region, product_name, category,
+       unit_price, quantity, revenue, src_file, src_line FROM clean"""
+
+PARSE_ORDER_FIELDS_SQL = CLEANING_CTES + """SELECT src_file, src_line, order_id, order_date, unit_price, quantity
+FROM parsed"""
+
+STANDARDISE_REGION_SQL = f"""WITH {LANDED_SQL}
+SELECT region AS raw_region, {_sql_title('region')} AS region, count(*) AS row_count
+FROM landed GROUP BY region"""
+
+ROW_FATES_SQL = """fates AS (
+    SELECT src_file, src_line, raw_order_id AS order_id, received_at,
+           CASE WHEN order_id IS NULL THEN 'missing_order_id'
+                WHEN order_date IS NULL THEN 'missing_order_date'
+                WHEN unit_price IS NULL THEN 'missing_unit_price' END AS reason
+    FROM parsed WHERE order_id IS NULL OR order_date IS NULL OR unit_price IS NULL
+    UNION ALL
+    SELECT src_file, src_line, raw_order_id, received_at,
+           CASE WHEN rn = 1 THEN NULL ELSE 'duplicate_order' END
+    FROM ranked)"""
+
+REJECTED_RAW_ROWS_SQL = CLEANING_CTES + f""",
+  {ROW_FATES_SQL}
+SELECT src_file, src_line, order_id, reason FROM fates WHERE reason IS NOT NULL"""
+
+CONFLICTING_ORDER_VERSIONS_SQL = CLEANING_CTES + """
+SELECT order_id, count(*) AS valid_rows,
+       count(DISTINCT (order_date, customer_name, region, product_name, category, unit_price, quantity)) AS versions,
+       arg_min(src_file, (src_file, src_line)) AS kept_file,
+       arg_min(src_line, (src_file, src_line)) AS kept_line
+FROM complete GROUP BY order_id
+HAVING count(DISTINCT (order_date, customer_name, region, product_name, category, unit_price, quantity)) >= 2"""
+
+
+def _profile_sql(field: str, parse: str | None) -> str:
+    bad = f"count(*) FILTER (WHERE {field} IS NOT NULL AND ({parse}) IS NULL)" if parse else "0"
+    return (
+        f"SELECT '{field}' AS field, count(*) AS total, count(*) FILTER (WHERE {field} IS NULL) AS missing, "
+        f"{bad} AS unparseable, count(DISTINCT {field}) AS distinct_values FROM landed"
+    )
+
+
+_PROFILE_PARSERS = {
+    "order_id": _sql_whole("order_id"),
+    "order_date": _sql_date("order_date"),
+    "unit_price": _sql_price("unit_price"),
+    "quantity": _sql_quantity("quantity"),
+}
+
+RAW_FIELD_PROFILE_SQL = f"WITH {LANDED_SQL}\n" + "\nUNION ALL\n".join(
+    _profile_sql(f, _PROFILE_PARSERS.get(f)) for f in ORDER_FIELDS
+)
+
+LATE_ARRIVING_ORDERS_SQL = CLEANING_CTES + """
+SELECT order_id, order_date, received_at,
+       CAST(date_diff('day', order_date, CAST(received_at AS DATE)) AS INTEGER) AS lateness_days
+FROM clean WHERE date_diff('day', order_date, CAST(received_at AS DATE)) > 30"""
+
+FILE_INGEST_SUMMARY_SQL = CLEANING_CTES + f""",
+  {ROW_FATES_SQL}
+SELECT src_file, min(received_at) AS received_at, count(*) AS raw_rows,
+       count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason LIKE 'missing_%') AS incomplete,
+       count(*) FILTER (WHERE reason = 'duplicate_order') AS duplicate
+FROM fates GROUP BY src_file"""

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from salesmart.operators.dedup import first_positions
 from salesmart.operators.ordering import number_rows
 from salesmart.operators.quality import duplicate_keys, orphan_keys
-from salesmart.plans.cleaning import clean_orders
-from salesmart.plans.modelling import attach_key, build_customers, build_fact, build_products
+from salesmart.plans.cleaning import CLEANING_CTES, clean_orders
+from salesmart.plans.modelling import STAR_CTES, attach_key, build_customers, build_fact, build_products
 from salesmart.plans.reports import REPORTS, all_reports
 from salesmart.schemas import CLEAN_ORDERS, CUSTOMER_KEY, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, PRODUCT_KEY
 from salesmart.sources import store
@@ -215,3 +215,73 @@ def incremental_append(spark: SparkSession, landed: DataFrame, location: str, ta
     merged = {name: list(tables[name]) + [parts[name]] for name in parts}
     store.publish(spark, target, sid, merged)
     return store.read_table(spark, {"fact_orders": [parts["fact_orders"]]}, "fact_orders")
+
+
+# Reference SQL (DuckDB dialect) for what these jobs return when run on the
+# landed rows and store tables registered under their own names.
+
+FULL_REFRESH_SQL = STAR_CTES + """SELECT (SELECT count(*) FROM customers) AS customers,
+       (SELECT count(*) FROM products) AS products,
+       count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS total_revenue,
+       count(DISTINCT customer_id) AS ordering_customers,
+       CAST(sum(revenue) AS DOUBLE) / nullif(count(*), 0) AS avg_order_value
+FROM fact"""
+
+STORE_READINESS_SQL = "SELECT count(*) > 0 AS ready FROM fact_orders"
+
+BUILD_IF_NOT_READY_SQL = "SELECT count(*) > 0 AS was_ready, count(*) AS orders FROM fact_orders"
+
+REPORT_BUNDLE_SQL = """SELECT 'monthly_revenue' AS report,
+       (SELECT count(DISTINCT coalesce(strftime(order_date, '%Y-%m'), '')) FROM fact_orders) AS row_count
+UNION ALL SELECT 'revenue_growth',
+       (SELECT count(DISTINCT coalesce(strftime(order_date, '%Y-%m'), '')) FROM fact_orders)
+UNION ALL SELECT 'top_products', least(10, (SELECT count(*) FROM (
+       SELECT DISTINCT p.product_name, p.category FROM fact_orders o JOIN dim_product p USING (product_id))))
+UNION ALL SELECT 'revenue_by_region', (SELECT count(*) FROM (
+       SELECT DISTINCT c.region FROM fact_orders o JOIN dim_customer c USING (customer_id)))
+UNION ALL SELECT 'revenue_by_category', (SELECT count(*) FROM (
+       SELECT DISTINCT p.category FROM fact_orders o JOIN dim_product p USING (product_id)))
+UNION ALL SELECT 'top_customers', least(10, (SELECT count(*) FROM (
+       SELECT DISTINCT c.customer_name, c.region FROM fact_orders o JOIN dim_customer c USING (customer_id))))
+UNION ALL SELECT 'overview_metrics', 1"""
+
+REFRESH_ROW_COUNTS_SQL = STAR_CTES + """SELECT (SELECT count(*) FROM raw_order_rows) AS raw_rows,
+       (SELECT count(*) FROM complete) AS complete_rows,
+       (SELECT count(*) FROM clean) AS clean_orders,
+       (SELECT count(*) FROM customers) AS customers,
+       (SELECT count(*) FROM products) AS products,
+       (SELECT count(*) FROM fact) AS fact_rows"""
+
+EXPORT_RAW_CSV_SQL = "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" for c in ("order_id", "order_date", "customer_name", "region", "product_name",
+                                        "category", "unit_price", "quantity")
+) + " FROM raw_order_rows"
+
+_APPEND_MEMBERS = """existing_{d} AS (
+    SELECT {keys}, min({id}) AS {id} FROM {table} GROUP BY {keys}),
+  first_{d} AS (
+    SELECT {keys}, src_file, src_line FROM (
+      SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY src_file, src_line) AS k FROM new_orders)
+    WHERE k = 1),
+  fresh_{d} AS (
+    SELECT {keys}, (SELECT coalesce(max({id}), 0) FROM {table})
+                   + row_number() OVER (ORDER BY src_file, src_line) AS {id}
+    FROM first_{d} f WHERE NOT EXISTS (
+      SELECT 1 FROM existing_{d} e WHERE {match})),
+  lookup_{d} AS (SELECT {keys}, {id} FROM existing_{d} UNION ALL SELECT {keys}, {id} FROM fresh_{d})"""
+
+
+def _append_members(d: str, table: str, id_col: str, keys: tuple[str, ...]) -> str:
+    match = " AND ".join(f"e.{k} IS NOT DISTINCT FROM f.{k}" for k in keys)
+    return _APPEND_MEMBERS.format(d=d, table=table, id=id_col, keys=", ".join(keys), match=match)
+
+
+INCREMENTAL_APPEND_SQL = CLEANING_CTES + f""",
+  new_orders AS (SELECT * FROM clean WHERE order_id NOT IN (SELECT order_id FROM fact_orders)),
+  {_append_members('c', 'dim_customer', 'customer_id', CUSTOMER_KEY)},
+  {_append_members('p', 'dim_product', 'product_id', PRODUCT_KEY)}
+SELECT n.order_id, c.customer_id, p.product_id, n.quantity, n.revenue, n.order_date
+FROM new_orders n
+JOIN lookup_c c ON n.customer_name IS NOT DISTINCT FROM c.customer_name AND n.region IS NOT DISTINCT FROM c.region
+JOIN lookup_p p ON n.product_name IS NOT DISTINCT FROM p.product_name AND n.category IS NOT DISTINCT FROM p.category
+               AND n.unit_price IS NOT DISTINCT FROM p.unit_price"""

@@ -204,3 +204,74 @@ def all_reports(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
         "top_customers": top_customers(orders, customers),
         "overview_metrics": overview_metrics(orders),
     }
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the store tables
+# registered as ``fact_orders``, ``dim_customer`` and ``dim_product``.
+
+_MONTHLY_CTE = """WITH monthly AS (
+    SELECT strftime(order_date, '%Y-%m') AS month, sum(revenue) AS revenue FROM fact_orders GROUP BY 1)
+"""
+
+MONTHLY_REVENUE_SQL = _MONTHLY_CTE + """SELECT month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER (ORDER BY month NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DOUBLE) AS cumulative_revenue
+FROM monthly ORDER BY month NULLS FIRST"""
+
+REVENUE_GROWTH_SQL = _MONTHLY_CTE + """, g AS (
+    SELECT month, CAST(revenue AS DOUBLE) AS revenue,
+           lag(CAST(revenue AS DOUBLE)) OVER (ORDER BY month NULLS FIRST) AS prev_revenue FROM monthly)
+SELECT month, revenue, prev_revenue,
+       round(100.0 * (revenue - prev_revenue) / nullif(prev_revenue, 0), 1) + 0.0 AS growth_pct
+FROM g ORDER BY month NULLS FIRST"""
+
+TOP_PRODUCTS_SQL = """SELECT p.product_name, p.category, CAST(sum(o.quantity) AS BIGINT) AS units_sold,
+       CAST(sum(o.revenue) AS DOUBLE) AS revenue
+FROM fact_orders o JOIN dim_product p ON o.product_id = p.product_id
+GROUP BY p.product_name, p.category
+ORDER BY sum(o.revenue) DESC NULLS LAST, p.product_name NULLS FIRST, p.category NULLS FIRST
+LIMIT 10"""
+
+REVENUE_BY_REGION_SQL = """SELECT c.region, count(DISTINCT o.order_id) AS orders, CAST(sum(o.revenue) AS DOUBLE) AS revenue
+FROM fact_orders o JOIN dim_customer c ON o.customer_id = c.customer_id
+GROUP BY c.region ORDER BY sum(o.revenue) DESC NULLS LAST, c.region NULLS FIRST"""
+
+REVENUE_BY_CATEGORY_SQL = """SELECT p.category, CAST(sum(o.revenue) AS DOUBLE) AS revenue
+FROM fact_orders o JOIN dim_product p ON o.product_id = p.product_id
+GROUP BY p.category ORDER BY sum(o.revenue) DESC NULLS LAST, p.category NULLS FIRST"""
+
+TOP_CUSTOMERS_SQL = """WITH spend AS (
+    SELECT c.customer_name, c.region, sum(o.revenue) AS spend
+    FROM fact_orders o JOIN dim_customer c ON o.customer_id = c.customer_id
+    GROUP BY c.customer_name, c.region)
+SELECT customer_name, region, CAST(spend AS DOUBLE) AS total_spend,
+       CAST(rank() OVER (ORDER BY spend DESC NULLS LAST) AS BIGINT) AS spend_rank
+FROM spend ORDER BY spend DESC NULLS LAST, customer_name NULLS FIRST, region NULLS FIRST LIMIT 10"""
+
+OVERVIEW_METRICS_SQL = """SELECT CAST(sum(revenue) AS DOUBLE) AS total_revenue, count(*) AS total_orders,
+       count(DISTINCT customer_id) AS customers, CAST(avg(revenue) AS DOUBLE) AS avg_order_value
+FROM fact_orders"""
+
+CATEGORY_SHARE_SQL = """WITH c AS (
+    SELECT p.category, sum(o.revenue) AS revenue
+    FROM fact_orders o JOIN dim_product p ON o.product_id = p.product_id GROUP BY p.category)
+SELECT category, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue / nullif(sum(revenue) OVER (), 0) AS DOUBLE) AS share
+FROM c"""
+
+ORDERS_PREVIEW_SQL = "SELECT * FROM fact_orders ORDER BY order_id LIMIT 5"
+
+DUPLICATE_KEYS_SQL = """SELECT 'dim_customer' AS table_name, customer_id AS key_value, count(*) AS copies
+FROM dim_customer GROUP BY customer_id HAVING customer_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'dim_product', product_id, count(*) FROM dim_product GROUP BY product_id
+HAVING product_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'fact_orders', order_id, count(*) FROM fact_orders GROUP BY order_id
+HAVING order_id IS NULL OR count(*) > 1"""
+
+ORPHAN_KEYS_SQL = """SELECT order_id, 'customer_id' AS key_column, customer_id AS key_value FROM fact_orders
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT order_id, 'product_id', product_id FROM fact_orders
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)"""
