@@ -10,8 +10,8 @@ the input folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, cleaning, jobs, modelling, reports
-from salesmart.operators import quality
+from salesmart.plans import analytics, cleaning, estimates, jobs, modelling, reports, synthetic
+from salesmart.operators import quality, sampling
 from salesmart.schemas import STAR_TABLES
 from salesmart.sources import raw, scratch
 
@@ -294,3 +294,45 @@ def order_detail_view(spark: SparkSession, folder: str) -> DataFrame:
 def store_vs_raw_differences(spark: SparkSession, folder: str) -> DataFrame:
     orders = star(spark, folder)[0]
     return analytics.store_vs_raw_differences(orders, cleaning.clean_orders(landed(spark, folder)))
+
+
+# Estimates and samples.
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(star(spark, folder)[0])
+
+
+def approx_distinct_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    orders, customers, _ = star(spark, folder)
+    return estimates.approx_distinct_products_by_region(orders, customers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    orders, _, products = star(spark, folder)
+    return estimates.approx_order_value_quantiles(orders, products)
+
+
+def approx_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.heavy_hitter_products(star(spark, folder)[0])
+
+
+def sample_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sample_orders(star(spark, folder)[0], fraction=0.01, seed=42)
+
+
+def sampled_monthly_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_monthly_revenue_estimate(star(spark, folder)[0], fraction=0.01, seed=42)
+
+
+def sample_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.add_exact_duplicates(star(spark, folder)[0], k=15, seed=42)
+
+
+# Sample data.
+
+
+def synthetic_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Dirty order rows shaped like the feed, as many as the stored orders, drawn from the stored dimensions."""
+    orders, customers, products = star(spark, folder)
+    return synthetic.generate_sales(spark, orders.count(), customers, products, seed=7)

@@ -78,12 +78,16 @@ def full_refresh(
     landed: DataFrame,
     location: str,
     snapshot_id: str | None = None,
-) -> DataFrame:
+    until: str | None = None,
+) -> DataFrame | None:
     """Rebuild the whole star from landed rows and publish it as one new snapshot.
 
     Steps: stage clean orders, write both dimensions, write the fact, check
     primary and foreign keys, publish. Returns the summary row. Passing the
-    ``snapshot_id`` of an interrupted run resumes it.
+    ``snapshot_id`` of an interrupted run resumes it. ``until`` names a step
+    (``clean_orders``, ``dim_customer``, ``dim_product`` or ``fact_orders``)
+    after which a staged run stops unpublished and returns None; a later
+    call with its snapshot id finishes it.
     """
     sid = snapshot_id or store.new_snapshot_id()
     folder = store.snapshot_folder(location, sid)
@@ -91,18 +95,23 @@ def full_refresh(
     paths = {name: [f"{folder}/{name}"] for name in ("dim_customer", "dim_product", "fact_orders")}
     clean_path = f"{folder}/_clean_orders"
 
-    def step(name: str, path: str, build) -> None:
+    def step(name: str, path: str, build) -> bool:
         if name not in done:
             store.write_table(build(), path)
             store.mark_step(spark, location, sid, name)
+        return name == until
 
-    step("clean_orders", clean_path, lambda: clean_orders(landed))
+    if step("clean_orders", clean_path, lambda: clean_orders(landed)):
+        return None
     clean = spark.read.schema(CLEAN_ORDERS).parquet(clean_path)
-    step("dim_customer", paths["dim_customer"][0], lambda: build_customers(clean))
-    step("dim_product", paths["dim_product"][0], lambda: build_products(clean))
+    if step("dim_customer", paths["dim_customer"][0], lambda: build_customers(clean)):
+        return None
+    if step("dim_product", paths["dim_product"][0], lambda: build_products(clean)):
+        return None
     customers = store.read_table(spark, paths, "dim_customer")
     products = store.read_table(spark, paths, "dim_product")
-    step("fact_orders", paths["fact_orders"][0], lambda: build_fact(clean, customers, products))
+    if step("fact_orders", paths["fact_orders"][0], lambda: build_fact(clean, customers, products)):
+        return None
     orders = store.read_table(spark, paths, "fact_orders")
     check_keys(orders, customers, products)
     store.publish(spark, location, sid, paths)
