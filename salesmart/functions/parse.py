@@ -38,9 +38,17 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Accepted order date layouts, in Spark datetime pattern syntax. Any time of
-# day is dropped.
-DATE_FORMATS = ("yyyy-M-d", "yyyy-M-d HH:mm:ss")
+# Accepted order date layouts: the Spark datetime pattern and a regular
+# expression for exactly the text that pattern can read. The expression is
+# tested first so that junk never reaches the parser, where a failed parse
+# costs a thrown exception. Any time of day is dropped.
+DATE_FORMATS = (
+    ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
+    ("yyyy-M-d HH:mm:ss", r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}$"),
+)
+
+# Plain or scientific decimal notation: the text java.math.BigDecimal reads.
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 # Wide enough for every BIGINT with 18 fractional digits to spare.
 _WIDE_DECIMAL = "decimal(38,18)"
@@ -52,8 +60,9 @@ def null_tokens(col: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
 
 
 def parse_decimal(col: Column, type_name: str = "decimal(18,4)") -> Column:
-    """Padded plain or scientific decimal text as a DECIMAL; anything else NULL."""
-    return strip_space(col).try_cast(type_name)
+    """Padded plain or scientific decimal text as a DECIMAL; anything else (or overflow) NULL."""
+    text = strip_space(col)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(type_name))
 
 
 def parse_whole_number(col: Column) -> Column:
@@ -74,9 +83,17 @@ def parse_quantity(col: Column, default: int = 1) -> Column:
     return F.coalesce(parse_decimal(col, _WIDE_DECIMAL).try_cast("long"), F.lit(default).cast("long"))
 
 
-def parse_date(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The first of ``formats`` that reads the text as a real calendar date, else NULL."""
-    return F.coalesce(*[F.try_to_date(col, fmt) for fmt in formats])
+def parse_date(col: Column, formats: Sequence[tuple[str, str]] = DATE_FORMATS) -> Column:
+    """The first of ``formats`` whose layout the text has, read as a real calendar date, else NULL.
+
+    ``formats`` holds (Spark datetime pattern, regular expression of its
+    layout) pairs. Impossible dates such as '2024-02-30' give NULL.
+    """
+    parsed = None
+    for pattern, layout in formats:
+        value = F.try_to_date(col, pattern)
+        parsed = F.when(col.rlike(layout), value) if parsed is None else parsed.when(col.rlike(layout), value)
+    return parsed
 
 
 def month_of(col: Column) -> Column:

@@ -4,7 +4,7 @@ Spark's own ``trim`` only removes spaces and ``initcap`` capitalises after
 white space only ('north-west' -> 'North-west'). Region names need Unicode
 white space stripped and every run of letters capitalised
 ('  NORTH-WEST ' -> 'North-West'), so both are written here from regular
-expressions and a higher-order ``transform``.
+expressions and ``initcap``.
 """
 
 from pyspark.sql import Column
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # White_Space property instead of ASCII only).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
-# Maximal runs of letters, or of non-letters.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
-
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
@@ -28,16 +25,14 @@ def title_letter_runs(col: Column) -> Column:
 
     Non-letters are left as they are, so 'nORTH-wEST' becomes 'North-West'
     and "o'neil" becomes "O'Neil". NULL stays NULL.
+
+    ``initcap`` starts a word only after a space, so a space is first
+    inserted after every non-letter, ``initcap`` applied, and each inserted
+    space removed again. Every step is a plain expression, so the whole
+    rule compiles into the surrounding generated code.
     """
-    runs = F.regexp_extract_all(col, F.lit(_LETTER_RUNS), 1)
-    titled = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
-        ).otherwise(run),
-    )
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(titled, ""))
+    spaced = F.regexp_replace(col, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def standardise_region(col: Column) -> Column:

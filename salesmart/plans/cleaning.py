@@ -25,7 +25,7 @@ from salesmart.functions.parse import MISSING_TOKENS, parse_date, parse_decimal,
 from salesmart.functions.text import standardise_region
 from salesmart.operators.dedup import first_positions, keep_first
 from salesmart.schemas import ORDER_FIELDS, REVENUE_TYPE
-from salesmart.sources.raw import LANDING_ORDER
+from salesmart.sources.raw import LANDING_ORDER, spread
 
 CLEAN_COLUMNS = (
     "order_id",
@@ -74,11 +74,31 @@ def parse_orders(landed: DataFrame) -> DataFrame:
     )
 
 
+def is_complete() -> Column:
+    """True for a parsed row holding a valid id, date and price."""
+    return F.col("order_id").isNotNull() & F.col("order_date").isNotNull() & F.col("unit_price").isNotNull()
+
+
 def complete_orders(parsed: DataFrame) -> DataFrame:
     """Parsed rows holding a valid id, date and price."""
-    return parsed.filter(
-        F.col("order_id").isNotNull() & F.col("order_date").isNotNull() & F.col("unit_price").isNotNull()
-    )
+    return parsed.filter(is_complete())
+
+
+def spread_by_order(landed: DataFrame) -> DataFrame:
+    """Landed rows spread over the cluster by their parsed order id when the scan is under-split."""
+    return spread(landed, by=[parse_whole_number(F.col("order_id"))])
+
+
+def first_complete(parsed: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Per order id, the first complete row in ``order``.
+
+    Complete rows sort ahead of incomplete ones inside each id, and the
+    completeness test is applied after the window. Testing first would let
+    Spark push the test below the shuffle and parse every field twice.
+    """
+    flagged = parsed.withColumn("_complete", is_complete())
+    first = keep_first(flagged, ["order_id"], [F.col("_complete").desc(), *order])
+    return first.filter(F.col("_complete")).drop("_complete")
 
 
 def clean_orders(landed: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -87,14 +107,14 @@ def clean_orders(landed: DataFrame, extra_columns: tuple[str, ...] = ()) -> Data
     ``extra_columns`` names further landed columns to carry along, such as
     ``received_at``.
     """
-    first = keep_first(complete_orders(parse_orders(landed)), ["order_id"], LANDING_ORDER)
+    first = first_complete(parse_orders(spread_by_order(landed)), LANDING_ORDER)
     out = first.withColumn("revenue", revenue_of(F.col("unit_price"), F.col("quantity")))
     return out.select(*CLEAN_COLUMNS, *extra_columns)
 
 
 def parsed_fields(landed: DataFrame) -> DataFrame:
     """Each landed row's position with its parsed id, date, price and quantity (no filtering)."""
-    parsed = parse_orders(landed)
+    parsed = parse_orders(spread(landed))
     return parsed.select("src_file", "src_line", "order_id", "order_date", "unit_price", "quantity")
 
 
@@ -123,7 +143,7 @@ def row_fates(landed: DataFrame) -> DataFrame:
     the copies at the kept position one is kept and the rest are
     duplicates.
     """
-    parsed = parse_orders(landed).withColumn("_reason", _missing_reason())
+    parsed = parse_orders(spread_by_order(landed)).withColumn("_reason", _missing_reason())
     incomplete = parsed.filter(F.col("_reason").isNotNull()).select(
         "src_file", "src_line", F.col("raw_order_id").alias("order_id"), "received_at", F.col("_reason").alias("reason")
     )
@@ -173,7 +193,7 @@ def conflicting_versions(landed: DataFrame) -> DataFrame:
     NULL). Also gives the count of complete rows and the position of the
     row cleaning keeps. Exact repeats collapse map-side before the shuffle.
     """
-    valid = complete_orders(parse_orders(landed))
+    valid = complete_orders(parse_orders(spread_by_order(landed)))
     version = F.struct("order_date", "customer_name", "region", "product_name", "category", "unit_price", "quantity")
     per_version = valid.groupBy("order_id", version.alias("_version")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*LANDING_ORDER)).alias("_first")
@@ -210,7 +230,7 @@ def field_profile(landed: DataFrame) -> DataFrame:
         value = F.col(name)
         bad = value.isNotNull() & checks[name](value).isNull() if name in checks else F.lit(False)
         pairs.append(F.struct(F.lit(name).alias("field"), value.alias("value"), bad.alias("bad")))
-    long = landed.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+    long = spread(landed).select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
     per_value = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"))
     profile = per_value.groupBy("field").agg(
         F.sum("n").cast("long").alias("total"),
