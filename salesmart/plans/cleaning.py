@@ -26,6 +26,7 @@ from salesmart.functions.text import standardise_region
 from salesmart.operators.dedup import first_positions, keep_first
 from salesmart.schemas import ORDER_FIELDS, REVENUE_TYPE
 from salesmart.sources.raw import LANDING_ORDER, spread
+from salesmart.sources.scratch import materialize
 
 CLEAN_COLUMNS = (
     "order_id",
@@ -137,47 +138,52 @@ def row_fates(landed: DataFrame) -> DataFrame:
 
     One row per landed row (replayed copies included):
     ``src_file, src_line, order_id`` (raw text), ``received_at`` and
-    ``reason``, NULL for the kept row. Valid rows are first collapsed per
-    position, so copies of a replayed row cost one row in the shuffle; the
-    kept position per order id comes from a map-side combined minimum. Of
-    the copies at the kept position one is kept and the rest are
-    duplicates.
+    ``reason``, NULL for the kept row. Rows are first collapsed per position
+    (a replay is an exact copy, so every column is a grouping key and the
+    aggregate combines map-side), and that table is checkpointed once. The
+    kept position per order id is a map-side combined minimum over it,
+    joined back by id; rows without an id never enter that join. Of the
+    copies at the kept position one is kept and the rest are duplicates.
     """
-    parsed = parse_orders(spread_by_order(landed)).withColumn("_reason", _missing_reason())
-    incomplete = parsed.filter(F.col("_reason").isNotNull()).select(
-        "src_file", "src_line", F.col("raw_order_id").alias("order_id"), "received_at", F.col("_reason").alias("reason")
+    parsed = parse_orders(spread(landed)).withColumn("reason", _missing_reason())
+    positions = materialize(
+        parsed.groupBy("order_id", "src_file", "src_line", "raw_order_id", "received_at", "reason").agg(
+            F.count(F.lit(1)).alias("copies")
+        )
     )
-    valid = parsed.filter(F.col("_reason").isNull())
-    positions = valid.groupBy("order_id", "src_file", "src_line").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("raw_order_id").alias("raw_order_id"),
-        F.first("received_at").alias("received_at"),
+    with_id = positions.filter(F.col("order_id").isNotNull())
+    kept = (
+        with_id.filter(F.col("reason").isNull())
+        .groupBy("order_id")
+        .agg(F.min(F.struct(*LANDING_ORDER)).alias("_kept"))
     )
-    kept = first_positions(positions, ["order_id"], LANDING_ORDER).select(
-        "order_id", F.col("src_file").alias("_kept_file"), F.col("src_line").alias("_kept_line")
-    )
-    marked = positions.join(kept, "order_id").withColumn(
-        "_is_kept", (F.col("src_file") == F.col("_kept_file")) & (F.col("src_line") == F.col("_kept_line"))
+    marked = with_id.join(kept, "order_id", "left").withColumn(
+        "_is_kept",
+        F.col("reason").isNull()
+        & (F.col("src_file") == F.col("_kept.src_file"))
+        & (F.col("src_line") == F.col("_kept.src_line")),
     )
+    without_id = positions.filter(F.col("order_id").isNull()).withColumn("_is_kept", F.lit(False))
+    both = marked.drop("_kept").unionByName(without_id)
     # One output row per copy: the first copy at the kept position is kept.
-    copies = marked.select(
+    copies = both.select(
         "src_file",
         "src_line",
         F.col("raw_order_id").alias("order_id"),
         "received_at",
+        "reason",
         "_is_kept",
         F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"),
     )
-    fates = copies.select(
+    return copies.select(
         "src_file",
         "src_line",
         "order_id",
         "received_at",
         F.when(F.col("_is_kept") & (F.col("_copy") == 1), F.lit(None).cast("string"))
-        .otherwise(F.lit(DUPLICATE_ORDER))
+        .otherwise(F.coalesce(F.col("reason"), F.lit(DUPLICATE_ORDER)))
         .alias("reason"),
     )
-    return fates.unionByName(incomplete)
 
 
 def rejected_rows(landed: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each job writes its tables first and publishes last (see
 :mod:`salesmart.sources.store`), so readers never see a partly written
-store. Every finished step is journaled; a refresh restarted with the same
-snapshot id skips the steps it already finished and redoes the rest, which
-gives the same tables because every step is deterministic.
+store. A step is finished when its table's write committed (Spark leaves a
+``_SUCCESS`` file last); a refresh restarted with the same snapshot id skips
+the steps it already finished and redoes the rest, which gives the same
+tables because every step is deterministic.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators.dedup import first_positions
 from salesmart.operators.ordering import number_rows
-from salesmart.operators.quality import duplicate_keys, orphan_keys
+from salesmart.operators.quality import orphan_keys
 from salesmart.plans.cleaning import CLEANING_CTES, clean_orders
 from salesmart.plans.modelling import STAR_CTES, attach_key, build_customers, build_fact, build_products
 from salesmart.plans.reports import REPORTS, all_reports
@@ -37,38 +38,59 @@ class KeyViolation(ValueError):
     """A load found duplicate, NULL or dangling keys and was not published."""
 
 
-def check_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> None:
-    """Raise :class:`KeyViolation` unless every primary key is unique and non-NULL and no order dangles."""
-    dupes = duplicate_keys(
-        {
-            "dim_customer": (customers, "customer_id"),
-            "dim_product": (products, "product_id"),
-            "fact_orders": (orders, "order_id"),
-        }
+def star_figures(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, dict]:
+    """Row, key and money figures of the three star tables, computed in one job.
+
+    Per table: ``rows``, ``keys`` (non-NULL primary keys) and
+    ``distinct_keys``; for the orders also ``revenue`` and
+    ``ordering_customers``.
+    """
+    def figures(name: str, df: DataFrame, key: str, revenue, buyers) -> DataFrame:
+        return df.agg(
+            F.lit(name).alias("table"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(key).alias("keys"),
+            F.count_distinct(key).alias("distinct_keys"),
+            revenue.cast("decimal(38,4)").alias("revenue"),
+            buyers.alias("ordering_customers"),
+        )
+
+    none = F.lit(None)
+    parts = figures("dim_customer", customers, "customer_id", none, none.cast("long")).unionByName(
+        figures("dim_product", products, "product_id", none, none.cast("long"))
+    ).unionByName(
+        figures("fact_orders", orders, "order_id", F.sum("revenue"), F.count_distinct("customer_id"))
     )
-    if not dupes.isEmpty():
-        raise KeyViolation(f"duplicate or NULL primary keys, e.g. {dupes.limit(5).collect()}")
+    return {r["table"]: r.asDict() for r in parts.collect()}
+
+
+def check_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, dict]:
+    """Raise :class:`KeyViolation` unless every primary key is unique and non-NULL and no order dangles.
+
+    Returns the table figures of :func:`star_figures`, so a caller needs no
+    second pass to count rows.
+    """
+    figures = star_figures(orders, customers, products)
+    for name, f in figures.items():
+        if not f["rows"] == f["keys"] == f["distinct_keys"]:
+            raise KeyViolation(f"{name}: duplicate or NULL primary keys")
     orphans = orphan_keys(orders, {"customer_id": customers, "product_id": products})
     if not orphans.isEmpty():
         raise KeyViolation(f"orders with dangling keys, e.g. {orphans.limit(5).collect()}")
+    return figures
 
 
-def refresh_summary(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row of headline counts over stored star tables."""
-    totals = orders.agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
-        F.count_distinct("customer_id").alias("ordering_customers"),
-    ).first()
-    n_orders = totals["orders"]
-    total = totals["total_revenue"]
+def refresh_summary(spark: SparkSession, figures: dict[str, dict]) -> DataFrame:
+    """One row of headline counts from :func:`star_figures`."""
+    orders = figures["fact_orders"]
+    total = float(orders["revenue"]) if orders["revenue"] is not None else None
     row = (
-        customers.count(),
-        products.count(),
-        n_orders,
+        figures["dim_customer"]["rows"],
+        figures["dim_product"]["rows"],
+        orders["rows"],
         total,
-        totals["ordering_customers"],
-        total / n_orders if n_orders and total is not None else None,
+        orders["ordering_customers"],
+        total / orders["rows"] if orders["rows"] and total is not None else None,
     )
     return spark.createDataFrame([row], REFRESH_SUMMARY)
 
@@ -91,14 +113,12 @@ def full_refresh(
     """
     sid = snapshot_id or store.new_snapshot_id()
     folder = store.snapshot_folder(location, sid)
-    done = store.finished_steps(spark, location, sid)
     paths = {name: [f"{folder}/{name}"] for name in ("dim_customer", "dim_product", "fact_orders")}
     clean_path = f"{folder}/_clean_orders"
 
     def step(name: str, path: str, build) -> bool:
-        if name not in done:
+        if snapshot_id is None or not store.table_written(spark, path):
             store.write_table(build(), path)
-            store.mark_step(spark, location, sid, name)
         return name == until
 
     if step("clean_orders", clean_path, lambda: clean_orders(landed)):
@@ -113,9 +133,9 @@ def full_refresh(
     if step("fact_orders", paths["fact_orders"][0], lambda: build_fact(clean, customers, products)):
         return None
     orders = store.read_table(spark, paths, "fact_orders")
-    check_keys(orders, customers, products)
+    figures = check_keys(orders, customers, products)
     store.publish(spark, location, sid, paths)
-    return refresh_summary(spark, orders, customers, products)
+    return refresh_summary(spark, figures)
 
 
 def resume_refresh(spark: SparkSession, landed: DataFrame, location: str) -> DataFrame:

@@ -3,7 +3,6 @@
 Layout under a store location::
 
     <location>/_snapshots/<snapshot_id>/<table>/   Parquet files of one snapshot
-    <location>/_runs/<snapshot_id>/                one JSON row per finished step
     <location>/_manifest/                          one JSON row per published snapshot
 
 A snapshot becomes visible only when its manifest row is written, which
@@ -35,7 +34,6 @@ from salesmart.schemas import STAR_TABLES
 
 MANIFEST = "_manifest"
 SNAPSHOTS = "_snapshots"
-RUNS = "_runs"
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -44,7 +42,6 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("tables", T.StringType()),
     ]
 )
-_STEP_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField("done_at", T.StringType())])
 
 
 def _now() -> str:
@@ -131,22 +128,16 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def finished_steps(spark: SparkSession, location: str, snapshot_id: str) -> set[str]:
-    """Steps of a load that completed, from its run journal."""
-    rows = _read_json_rows(spark, _join(location, RUNS, snapshot_id), _STEP_SCHEMA)
-    if rows is None:
-        return set()
+def table_written(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` committed: Spark's committer leaves ``_SUCCESS`` there last.
+
+    Only lists the folder on the driver; no job runs.
+    """
     try:
-        return {r["step"] for r in rows.select("step").distinct().collect()}
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        return True
     except AnalysisException:
-        return set()
-
-
-def mark_step(spark: SparkSession, location: str, snapshot_id: str, step: str) -> None:
-    """Record that ``step`` of a load finished."""
-    spark.createDataFrame([(step, _now())], _STEP_SCHEMA).coalesce(1).write.mode("append").json(
-        _join(location, RUNS, snapshot_id)
-    )
+        return False
 
 
 def publish(spark: SparkSession, location: str, snapshot_id: str, tables: Mapping[str, list[str]]) -> None:
@@ -167,14 +158,12 @@ def published_ids(spark: SparkSession, location: str) -> set[str]:
 
 
 def pending_runs(spark: SparkSession, location: str) -> list[str]:
-    """Loads that started (wrote a journal) but never published, oldest first."""
-    journal = _read_json_rows(
-        spark, _join(location, RUNS, "*"), T.StructType(_STEP_SCHEMA.fields)
-    )
-    if journal is None:
-        return []
+    """Snapshots whose load started (some table committed) but never published, oldest first."""
     try:
-        runs = journal.select(F.regexp_extract(F.input_file_name(), f"{RUNS}/([^/]+)/", 1).alias("run")).distinct()
+        marks = spark.read.text(_join(location, SNAPSHOTS, "*", "*", "_SUCCESS"))
+        runs = marks.select(
+            F.regexp_extract(F.input_file_name(), f"{SNAPSHOTS}/([^/]+)/", 1).alias("run")
+        ).distinct()
         started = sorted(r["run"] for r in runs.collect() if r["run"])
     except AnalysisException:
         return []
