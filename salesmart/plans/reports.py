@@ -125,9 +125,9 @@ def _rank_all(spend: DataFrame, value: str, keys: list[str], rank_col: str) -> D
     """Competition rank (ties share, next rank skips) of every row by ``value`` descending, distributed."""
     order = [F.col(value).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]]
     numbered = number_rows(spend, order, "_position")
-    first_of_value = numbered.groupBy(value).agg(F.min("_position").alias(rank_col))
-    return numbered.join(first_of_value, numbered[value].eqNullSafe(first_of_value[value])).select(
-        *[numbered[c] for c in spend.columns], "_position", rank_col
+    first_of_value = numbered.groupBy(F.col(value).alias("_rank_value")).agg(F.min("_position").alias(rank_col))
+    return numbered.join(first_of_value, F.col(value).eqNullSafe(F.col("_rank_value"))).select(
+        *spend.columns, "_position", rank_col
     )
 
 

@@ -158,12 +158,10 @@ def published_ids(spark: SparkSession, location: str) -> set[str]:
 
 
 def pending_runs(spark: SparkSession, location: str) -> list[str]:
-    """Snapshots whose load started (some table committed) but never published, oldest first."""
+    """Snapshots whose load started (some table has files) but never published, oldest first."""
     try:
-        marks = spark.read.text(_join(location, SNAPSHOTS, "*", "*", "_SUCCESS"))
-        runs = marks.select(
-            F.regexp_extract(F.input_file_name(), f"{SNAPSHOTS}/([^/]+)/", 1).alias("run")
-        ).distinct()
+        parts = spark.read.format("binaryFile").load(_join(location, SNAPSHOTS, "*", "*", "*.parquet"))
+        runs = parts.select(F.regexp_extract("path", f"{SNAPSHOTS}/([^/]+)/", 1).alias("run")).distinct()
         started = sorted(r["run"] for r in runs.collect() if r["run"])
     except AnalysisException:
         return []
