@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, cleaning, estimates, jobs, modelling, reports, synthetic
 from salesmart.operators import quality, sampling
+from salesmart.operators.ordering import with_position_code
 from salesmart.schemas import STAR_TABLES
 from salesmart.sources import raw, scratch
 
@@ -77,7 +78,7 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders computed once and cut from their lineage, for jobs that read them several times."""
-    return scratch.materialize(cleaning.clean_orders(landed(spark, folder)))
+    return scratch.materialize(with_position_code(cleaning.clean_orders(landed(spark, folder))))
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

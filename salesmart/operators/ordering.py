@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.sources.scratch import materialize
 
 _PART = "_range_part"
@@ -92,3 +93,22 @@ def running_sum_in_order(
         (F.col("_offset") + F.col(_LOCAL) + 1).alias(position_col),
         (F.col("_sum_offset") + F.col("_local_sum")).alias(sum_col),
     )
+
+
+def with_position_code(
+    df: DataFrame, file_col: str = "src_file", line_col: str = "src_line", code_col: str = "_position"
+) -> DataFrame:
+    """Add one BIGINT that orders rows like (``file_col``, ``line_col``).
+
+    The distinct file names (one row per file) are numbered in order and
+    joined back, broadcast after a size check; the code is the file's rank
+    in the upper 31 bits and the line (below 2^32) in the lower 32. A single
+    64-bit key lets a per-group minimum run as a hash aggregate and a global
+    numbering range-partition on one number, where a (text, number) pair
+    would force sorting every row.
+    """
+    files = df.select(F.col(file_col).alias("_code_file")).distinct()
+    ranked = broadcast_if_small(number_rows(files, [F.col("_code_file").asc()], "_file_rank", start=0))
+    joined = df.join(ranked, df[file_col].eqNullSafe(ranked["_code_file"]))
+    code = F.shiftleft(F.col("_file_rank"), 32) + F.col(line_col)
+    return joined.select(*df.columns, code.alias(code_col))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.parse import MISSING_TOKENS, parse_date, parse_decimal, parse_quantity, parse_whole_number
 from salesmart.functions.text import standardise_region
-from salesmart.operators.dedup import first_positions, keep_first
+from salesmart.operators.dedup import keep_first
+from salesmart.operators.ordering import with_position_code
 from salesmart.schemas import ORDER_FIELDS, REVENUE_TYPE
 from salesmart.sources.raw import LANDING_ORDER, spread
 from salesmart.sources.scratch import materialize
@@ -147,24 +148,23 @@ def row_fates(landed: DataFrame) -> DataFrame:
     """
     parsed = parse_orders(spread(landed)).withColumn("reason", _missing_reason())
     positions = materialize(
-        parsed.groupBy("order_id", "src_file", "src_line", "raw_order_id", "received_at", "reason").agg(
-            F.count(F.lit(1)).alias("copies")
+        with_position_code(
+            parsed.groupBy("order_id", "src_file", "src_line", "raw_order_id", "received_at", "reason").agg(
+                F.count(F.lit(1)).alias("copies")
+            )
         )
     )
     with_id = positions.filter(F.col("order_id").isNotNull())
     kept = (
         with_id.filter(F.col("reason").isNull())
         .groupBy("order_id")
-        .agg(F.min(F.struct(*LANDING_ORDER)).alias("_kept"))
+        .agg(F.min("_position").alias("_kept"))
     )
     marked = with_id.join(kept, "order_id", "left").withColumn(
-        "_is_kept",
-        F.col("reason").isNull()
-        & (F.col("src_file") == F.col("_kept.src_file"))
-        & (F.col("src_line") == F.col("_kept.src_line")),
+        "_is_kept", F.col("reason").isNull() & (F.col("_position") == F.col("_kept"))
     )
     without_id = positions.filter(F.col("order_id").isNull()).withColumn("_is_kept", F.lit(False))
-    both = marked.drop("_kept").unionByName(without_id)
+    both = marked.drop("_kept", "_position").unionByName(without_id.drop("_position"))
     # One output row per copy: the first copy at the kept position is kept.
     copies = both.select(
         "src_file",
@@ -199,22 +199,24 @@ def conflicting_versions(landed: DataFrame) -> DataFrame:
     NULL). Also gives the count of complete rows and the position of the
     row cleaning keeps. Exact repeats collapse map-side before the shuffle.
     """
-    valid = complete_orders(parse_orders(spread_by_order(landed)))
+    valid = with_position_code(complete_orders(parse_orders(spread_by_order(landed))))
     version = F.struct("order_date", "customer_name", "region", "product_name", "category", "unit_price", "quantity")
     per_version = valid.groupBy("order_id", version.alias("_version")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*LANDING_ORDER)).alias("_first")
+        F.count(F.lit(1)).alias("_rows"), F.min("_position").alias("_first")
     )
     per_order = per_version.groupBy("order_id").agg(
         F.sum("_rows").alias("valid_rows"),
         F.count(F.lit(1)).alias("versions"),
         F.min("_first").alias("_kept"),
     )
-    return per_order.filter(F.col("versions") >= 2).select(
+    conflicts = per_order.filter(F.col("versions") >= 2)
+    kept_rows = valid.select("order_id", F.col("_position").alias("_kept"), "src_file", "src_line")
+    return conflicts.join(kept_rows, ["order_id", "_kept"]).dropDuplicates(["order_id"]).select(
         "order_id",
         F.col("valid_rows").cast("long"),
         F.col("versions").cast("long"),
-        F.col("_kept.src_file").alias("kept_file"),
-        F.col("_kept.src_line").alias("kept_line"),
+        F.col("src_file").alias("kept_file"),
+        F.col("src_line").alias("kept_line"),
     )
 
 

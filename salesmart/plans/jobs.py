@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators.dedup import first_positions
-from salesmart.operators.ordering import number_rows
+from salesmart.operators.ordering import number_rows, with_position_code
 from salesmart.operators.quality import orphan_keys
 from salesmart.plans.cleaning import CLEANING_CTES, clean_orders
 from salesmart.plans.modelling import STAR_CTES, attach_key, build_customers, build_fact, build_products
 from salesmart.plans.reports import REPORTS, all_reports
 from salesmart.schemas import CLEAN_ORDERS, CUSTOMER_KEY, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, PRODUCT_KEY
 from salesmart.sources import store
-from salesmart.sources.raw import LANDING_ORDER
 
 REFRESH_SUMMARY = T.StructType(
     [
@@ -34,6 +32,10 @@ REFRESH_SUMMARY = T.StructType(
 )
 
 
+# Clean orders as a refresh stages them: with their landing position coded as one number.
+STAGED_CLEAN_ORDERS = T.StructType(CLEAN_ORDERS.fields + [T.StructField("_position", T.LongType())])
+
+
 class KeyViolation(ValueError):
     """A load found duplicate, NULL or dangling keys and was not published."""
 
@@ -121,9 +123,9 @@ def full_refresh(
             store.write_table(build(), path)
         return name == until
 
-    if step("clean_orders", clean_path, lambda: clean_orders(landed)):
+    if step("clean_orders", clean_path, lambda: with_position_code(clean_orders(landed))):
         return None
-    clean = spark.read.schema(CLEAN_ORDERS).parquet(clean_path)
+    clean = spark.read.schema(STAGED_CLEAN_ORDERS).parquet(clean_path)
     if step("dim_customer", paths["dim_customer"][0], lambda: build_customers(clean)):
         return None
     if step("dim_product", paths["dim_product"][0], lambda: build_products(clean)):
@@ -200,14 +202,14 @@ def _member_ids(
     Returns (key to id lookup, new members).
     """
     existing = dim.groupBy(*key).agg(F.min(id_col).alias(id_col))
-    seen = first_positions(new_rows, list(key), LANDING_ORDER)
+    seen = new_rows.groupBy(*key).agg(F.min("_position").alias("_position"))
     cond = None
     for c in key:
         part = seen[c].eqNullSafe(existing[c])
         cond = part if cond is None else cond & part
     unmatched = seen.join(existing, cond, "left_anti")
     start = (dim.agg(F.max(id_col)).first()[0] or 0) + 1
-    fresh = number_rows(unmatched, [F.col(c).asc() for c in LANDING_ORDER], id_col, start=start).select(id_col, *key)
+    fresh = number_rows(unmatched, [F.col("_position").asc()], id_col, start=start).select(id_col, *key)
     return existing.select(id_col, *key).unionByName(fresh), fresh
 
 
@@ -230,8 +232,9 @@ def incremental_append(spark: SparkSession, landed: DataFrame, location: str, ta
     sid = store.new_snapshot_id()
     folder = store.snapshot_folder(target, sid)
     staged = f"{folder}/_new_orders"
-    store.write_table(clean_orders(landed).join(orders.select("order_id"), "order_id", "left_anti"), staged)
-    new_orders = spark.read.schema(CLEAN_ORDERS).parquet(staged)
+    fresh_orders = clean_orders(landed).join(orders.select("order_id"), "order_id", "left_anti")
+    store.write_table(with_position_code(fresh_orders), staged)
+    new_orders = spark.read.schema(STAGED_CLEAN_ORDERS).parquet(staged)
 
     customer_lookup, new_customers = _member_ids(new_orders, customers, CUSTOMER_KEY, "customer_id")
     product_lookup, new_products = _member_ids(new_orders, products, PRODUCT_KEY, "product_id")
