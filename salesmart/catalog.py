@@ -78,7 +78,8 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders computed once and cut from their lineage, for jobs that read them several times."""
-    return scratch.materialize(with_position_code(cleaning.clean_orders(landed(spark, folder))))
+    coded = with_position_code(landed(spark, folder))
+    return scratch.materialize(cleaning.clean_orders(coded, extra_columns=("_position",)))
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

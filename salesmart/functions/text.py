@@ -10,14 +10,25 @@ expressions and ``initcap``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space ((?U) makes \s follow the Unicode
-# White_Space property instead of ASCII only).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The 25 characters of the Unicode White_Space property: tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space mark, the eleven spaces from en quad to hair space,
+# line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    ``btrim`` with an explicit character set strips without a regular
+    expression, which matters on a column parsed for every landed row.
+    """
+    return F.btrim(col, F.lit(UNICODE_WHITE_SPACE))
 
 
 def title_letter_runs(col: Column) -> Column:

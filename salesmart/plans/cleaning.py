@@ -103,13 +103,18 @@ def first_complete(parsed: DataFrame, order: tuple[str, ...]) -> DataFrame:
     return first.filter(F.col("_complete")).drop("_complete")
 
 
+def landing_order(landed: DataFrame) -> tuple[str, ...]:
+    """Columns giving landing order: the coded position when present, else file and line."""
+    return ("_position",) if "_position" in landed.columns else LANDING_ORDER
+
+
 def clean_orders(landed: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """One clean row per order id: the first complete row in landing order, with revenue.
 
     ``extra_columns`` names further landed columns to carry along, such as
-    ``received_at``.
+    ``received_at`` or the coded ``_position``.
     """
-    first = first_complete(parse_orders(spread_by_order(landed)), LANDING_ORDER)
+    first = first_complete(parse_orders(spread_by_order(landed)), landing_order(landed))
     out = first.withColumn("revenue", revenue_of(F.col("unit_price"), F.col("quantity")))
     return out.select(*CLEAN_COLUMNS, *extra_columns)
 
@@ -146,12 +151,10 @@ def row_fates(landed: DataFrame) -> DataFrame:
     joined back by id; rows without an id never enter that join. Of the
     copies at the kept position one is kept and the rest are duplicates.
     """
-    parsed = parse_orders(spread(landed)).withColumn("reason", _missing_reason())
+    parsed = parse_orders(spread(with_position_code(landed))).withColumn("reason", _missing_reason())
     positions = materialize(
-        with_position_code(
-            parsed.groupBy("order_id", "src_file", "src_line", "raw_order_id", "received_at", "reason").agg(
-                F.count(F.lit(1)).alias("copies")
-            )
+        parsed.groupBy("order_id", "src_file", "src_line", "_position", "raw_order_id", "received_at", "reason").agg(
+            F.count(F.lit(1)).alias("copies")
         )
     )
     with_id = positions.filter(F.col("order_id").isNotNull())
@@ -199,7 +202,7 @@ def conflicting_versions(landed: DataFrame) -> DataFrame:
     NULL). Also gives the count of complete rows and the position of the
     row cleaning keeps. Exact repeats collapse map-side before the shuffle.
     """
-    valid = with_position_code(complete_orders(parse_orders(spread_by_order(landed))))
+    valid = complete_orders(parse_orders(spread_by_order(with_position_code(landed))))
     version = F.struct("order_date", "customer_name", "region", "product_name", "category", "unit_price", "quantity")
     per_version = valid.groupBy("order_id", version.alias("_version")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_position").alias("_first")

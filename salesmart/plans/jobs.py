@@ -123,7 +123,10 @@ def full_refresh(
             store.write_table(build(), path)
         return name == until
 
-    if step("clean_orders", clean_path, lambda: with_position_code(clean_orders(landed))):
+    def staged_clean() -> DataFrame:
+        return clean_orders(with_position_code(landed), extra_columns=("_position",))
+
+    if step("clean_orders", clean_path, staged_clean):
         return None
     clean = spark.read.schema(STAGED_CLEAN_ORDERS).parquet(clean_path)
     if step("dim_customer", paths["dim_customer"][0], lambda: build_customers(clean)):
@@ -232,8 +235,8 @@ def incremental_append(spark: SparkSession, landed: DataFrame, location: str, ta
     sid = store.new_snapshot_id()
     folder = store.snapshot_folder(target, sid)
     staged = f"{folder}/_new_orders"
-    fresh_orders = clean_orders(landed).join(orders.select("order_id"), "order_id", "left_anti")
-    store.write_table(with_position_code(fresh_orders), staged)
+    fresh_orders = clean_orders(with_position_code(landed), extra_columns=("_position",))
+    store.write_table(fresh_orders.join(orders.select("order_id"), "order_id", "left_anti"), staged)
     new_orders = spark.read.schema(STAGED_CLEAN_ORDERS).parquet(staged)
 
     customer_lookup, new_customers = _member_ids(new_orders, customers, CUSTOMER_KEY, "customer_id")
