@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast.
+# Largest number of rows a lookup table may have to be broadcast, unless the
+# session sets salesmart.broadcastRowLimit.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``small`` with a broadcast hint when it provably holds at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap when
     the table is big. Beyond the limit the table is returned unhinted and
     Spark shuffles both sides (with adaptive skew splitting).
     """
+    if max_rows is None:
+        max_rows = int(small.sparkSession.conf.get("salesmart.broadcastRowLimit", str(BROADCAST_ROW_LIMIT)))
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

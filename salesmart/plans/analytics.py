@@ -17,7 +17,7 @@ from salesmart.functions.parse import month_of
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.ordering import running_sum_in_order
 from salesmart.plans import cleaning, modelling
-from salesmart.plans.reports import growth_pct
+from salesmart.plans.reports import growth_pct, rolled_up
 from salesmart.sources.scratch import materialize
 
 _UNBOUNDED_TO_HERE = (W.unboundedPreceding, W.currentRow)
@@ -48,18 +48,24 @@ def with_products(orders: DataFrame, products: DataFrame, how: str = "inner") ->
     return orders.join(products.select("product_id", "product_name", "category", "unit_price"), "product_id", how)
 
 
+def _customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and revenue per (customer, month), rolled up before the join, with the customer's region."""
+    per = rolled_up(orders, ["customer_id", _month()], with_orders=True)
+    return per.join(customers.select("customer_id", "region"), "customer_id")
+
+
 def revenue_by_region_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders and revenue per (region, month); orphans left out, NULL region or month a value of its own."""
-    joined = with_customers(orders, customers)
-    return joined.groupBy("region", _month()).agg(
-        F.count("order_id").alias("orders"), _double(F.sum("revenue")).alias("revenue")
+    joined = _customer_months(orders, customers)
+    return joined.groupBy("region", "month").agg(
+        F.sum("_orders").alias("orders"), _double(F.sum("_revenue")).alias("revenue")
     )
 
 
 def region_share_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each region's share of each month's revenue (NULL when the month's sum is zero or NULL)."""
-    joined = with_customers(orders, customers)
-    per = joined.groupBy(_month(), "region").agg(F.sum("revenue").alias("_revenue"))
+    joined = _customer_months(orders, customers)
+    per = joined.groupBy("month", "region").agg(F.sum("_revenue").alias("_revenue"))
     month_total = F.sum("_revenue").over(W.partitionBy("month"))
     return per.select(
         "month", "region", _double("_revenue").alias("revenue"),
@@ -69,8 +75,9 @@ def region_share_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def category_running_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue per category with a running total inside each category."""
-    joined = with_products(orders, products)
-    per = joined.groupBy("category", _month()).agg(F.sum("revenue").alias("_revenue"))
+    per_product = rolled_up(orders, ["product_id", _month()])
+    joined = per_product.join(products.select("product_id", "category"), "product_id")
+    per = joined.groupBy("category", "month").agg(F.sum("_revenue").alias("_revenue"))
     running = W.partitionBy("category").orderBy(F.col("month").asc_nulls_first()).rowsBetween(*_UNBOUNDED_TO_HERE)
     return per.select(
         "category", "month", _double("_revenue").alias("revenue"),
@@ -93,7 +100,7 @@ def customer_lifetime_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def _customer_months(orders: DataFrame) -> DataFrame:
+def _active_months(orders: DataFrame) -> DataFrame:
     """One row per (customer, month with orders) with that month's revenue and the customer's first month.
 
     Orders collapse to customer-months map-side, so the window that finds a
@@ -110,7 +117,7 @@ def _customer_months(orders: DataFrame) -> DataFrame:
 
 def new_vs_returning_by_month(orders: DataFrame) -> DataFrame:
     """Per month: first-time and returning customers and their revenue."""
-    cm = _customer_months(orders)
+    cm = _active_months(orders)
     is_new = F.col("month_index") == F.col("first_index")
     per = cm.groupBy("month_index").agg(
         F.count(F.when(is_new, 1)).alias("new_customers"),
@@ -128,7 +135,7 @@ def new_vs_returning_by_month(orders: DataFrame) -> DataFrame:
 
 def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
     """Per first-order cohort and months since it: active customers, cohort size and retention."""
-    cm = _customer_months(orders)
+    cm = _active_months(orders)
     per = cm.groupBy("first_index", (F.col("month_index") - F.col("first_index")).alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
@@ -154,9 +161,10 @@ def product_price_variants(products: DataFrame) -> DataFrame:
 
 def top_products_per_category(orders: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """Products ranked by revenue inside each category; ranks up to ``k`` (ties may add rows)."""
-    joined = with_products(orders, products)
+    per_product = rolled_up(orders, ["product_id"], with_units=True)
+    joined = per_product.join(products.select("product_id", "product_name", "category"), "product_id")
     per = joined.groupBy("category", "product_name").agg(
-        F.sum("quantity").alias("units_sold"), F.sum("revenue").alias("_revenue")
+        F.sum("_units").alias("units_sold"), F.sum("_revenue").alias("_revenue")
     )
     rank = F.rank().over(W.partitionBy("category").orderBy(F.col("_revenue").desc_nulls_last()))
     ranked = per.withColumn("product_rank", rank).filter(F.col("product_rank") <= k)
@@ -168,8 +176,9 @@ def top_products_per_category(orders: DataFrame, products: DataFrame, k: int = 3
 
 def top_customers_per_region(orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """Customer groups (region, name) ranked by spend inside each region; ranks up to ``k``."""
-    joined = with_customers(orders, customers)
-    per = joined.groupBy("region", "customer_name").agg(F.sum("revenue").alias("_spend"))
+    per_customer = rolled_up(orders, ["customer_id"])
+    joined = per_customer.join(customers.select("customer_id", "customer_name", "region"), "customer_id")
+    per = joined.groupBy("region", "customer_name").agg(F.sum("_revenue").alias("_spend"))
     rank = F.rank().over(W.partitionBy("region").orderBy(F.col("_spend").desc_nulls_last()))
     ranked = per.withColumn("spend_rank", rank).filter(F.col("spend_rank") <= k)
     return ranked.select(
@@ -295,9 +304,12 @@ def nonpositive_quantity_orders(orders: DataFrame, customers: DataFrame, product
 
 def region_category_matrix(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders and revenue per (region, category); orders missing either member are left out."""
-    joined = with_products(with_customers(orders, customers), products)
+    pairs = rolled_up(orders, ["customer_id", "product_id"], with_orders=True)
+    joined = pairs.join(customers.select("customer_id", "region"), "customer_id").join(
+        products.select("product_id", "category"), "product_id"
+    )
     return joined.groupBy("region", "category").agg(
-        F.count("order_id").alias("orders"), _double(F.sum("revenue")).alias("revenue")
+        F.sum("_orders").alias("orders"), _double(F.sum("_revenue")).alias("revenue")
     )
 
 

@@ -69,11 +69,28 @@ def revenue_growth(orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_first())
 
 
+def rolled_up(orders: DataFrame, keys: list, with_units: bool = False, with_orders: bool = False) -> DataFrame:
+    """Orders summed per ``keys`` before any join: exact ``_revenue``, optional ``_units`` and ``_orders``.
+
+    Joining a dimension to these sums instead of to every order shrinks the
+    join from one row per order to one row per key, and a customer or
+    product holding a large share of all orders arrives as a single row
+    (the aggregate is combined map-side), so it cannot skew the join.
+    """
+    aggs = [F.sum("revenue").alias("_revenue")]
+    if with_units:
+        aggs.append(F.sum("quantity").alias("_units"))
+    if with_orders:
+        aggs.append(F.count("order_id").alias("_orders"))
+    return orders.groupBy(*keys).agg(*aggs)
+
+
 def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units and exact revenue per (product_name, category); price variants merge. Orphans are left out."""
-    joined = orders.join(products.select("product_id", "product_name", "category"), "product_id")
+    per_product = rolled_up(orders, ["product_id"], with_units=True)
+    joined = per_product.join(products.select("product_id", "product_name", "category"), "product_id")
     return joined.groupBy("product_name", "category").agg(
-        F.sum("quantity").alias("units_sold"), F.sum("revenue").alias("_revenue")
+        F.sum("_units").alias("units_sold"), F.sum("_revenue").alias("_revenue")
     )
 
 
@@ -91,10 +108,17 @@ def top_products(orders: DataFrame, products: DataFrame, k: int | None = 10) ->
 
 def revenue_by_region(orders: DataFrame, customers: DataFrame, unique_ids: bool = True) -> DataFrame:
     """Orders and revenue per customer region, by revenue descending. Orphans are left out."""
-    joined = orders.join(customers.select("customer_id", "region"), "customer_id")
-    per_region = joined.groupBy("region").agg(
-        _order_count(unique_ids).alias("orders"), F.sum("revenue").alias("_revenue")
-    )
+    if unique_ids:
+        per_customer = rolled_up(orders, ["customer_id"], with_orders=True)
+        joined = per_customer.join(customers.select("customer_id", "region"), "customer_id")
+        per_region = joined.groupBy("region").agg(
+            F.sum("_orders").alias("orders"), F.sum("_revenue").alias("_revenue")
+        )
+    else:
+        joined = orders.join(customers.select("customer_id", "region"), "customer_id")
+        per_region = joined.groupBy("region").agg(
+            _order_count(unique_ids).alias("orders"), F.sum("revenue").alias("_revenue")
+        )
     return per_region.orderBy(F.col("_revenue").desc_nulls_last(), F.col("region").asc_nulls_first()).select(
         "region", F.col("orders").cast("long"), _double("_revenue").alias("revenue")
     )
@@ -102,8 +126,8 @@ def revenue_by_region(orders: DataFrame, customers: DataFrame, unique_ids: bool
 
 def category_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Exact revenue per product category. Orphans are left out."""
-    joined = orders.join(products.select("product_id", "category"), "product_id")
-    return joined.groupBy("category").agg(F.sum("revenue").alias("_revenue"))
+    joined = rolled_up(orders, ["product_id"]).join(products.select("product_id", "category"), "product_id")
+    return joined.groupBy("category").agg(F.sum("_revenue").alias("_revenue"))
 
 
 def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -117,8 +141,9 @@ def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_spend(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact spend per (customer_name, region); several ids with one pair merge. Orphans are left out."""
-    joined = orders.join(customers.select("customer_id", "customer_name", "region"), "customer_id")
-    return joined.groupBy("customer_name", "region").agg(F.sum("revenue").alias("_spend"))
+    per_customer = rolled_up(orders, ["customer_id"])
+    joined = per_customer.join(customers.select("customer_id", "customer_name", "region"), "customer_id")
+    return joined.groupBy("customer_name", "region").agg(F.sum("_revenue").alias("_spend"))
 
 
 def _rank_all(spend: DataFrame, value: str, keys: list[str], rank_col: str) -> DataFrame:

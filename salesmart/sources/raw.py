@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from salesmart.functions.parse import MISSING_TOKENS, null_tokens
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.schemas import ORDER_FIELDS, RAW_CSV, RAW_ORDER_ROWS
 
 LANDING_ORDER = ("src_file", "src_line")
@@ -61,8 +62,9 @@ def read_raw_csv(
     ``src_line`` the record's line in the file (the header is line 1; blank
     lines are not counted). A file may be read in many splits: each split's
     first record is located from the counts of the splits before it, a table
-    with one row per split. ``multi_line`` allows quoted line breaks but
-    reads each file in one task.
+    with one row per split that is broadcast after a size check, so the rows
+    themselves are never shuffled. ``multi_line`` allows quoted line breaks
+    but reads each file in one task.
     """
     reader = (
         spark.read.option("header", True)
@@ -85,7 +87,7 @@ def read_raw_csv(
     splits = splits.select(
         "_path", "_block", "_first_seq", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
-    located = scan.join(splits, ["_path", "_block"])
+    located = scan.join(broadcast_if_small(splits), ["_path", "_block"])
     line = F.col("_before") + (F.col("_seq") - F.col("_first_seq")) + 2
     out = located.select(*ORDER_FIELDS, "src_file", line.alias("src_line"), "received_at")
     return landed_rows(out, tokens)
