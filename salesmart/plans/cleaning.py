@@ -26,7 +26,7 @@ from salesmart.functions.text import standardise_region
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.ordering import with_position_code
 from salesmart.schemas import ORDER_FIELDS, REVENUE_TYPE
-from salesmart.sources.raw import LANDING_ORDER, spread
+from salesmart.sources.raw import LANDING_ORDER
 from salesmart.sources.scratch import materialize
 
 CLEAN_COLUMNS = (
@@ -86,11 +86,6 @@ def complete_orders(parsed: DataFrame) -> DataFrame:
     return parsed.filter(is_complete())
 
 
-def spread_by_order(landed: DataFrame) -> DataFrame:
-    """Landed rows spread over the cluster by their parsed order id when the scan is under-split."""
-    return spread(landed, by=[parse_whole_number(F.col("order_id"))])
-
-
 def first_complete(parsed: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Per order id, the first complete row in ``order``.
 
@@ -114,14 +109,14 @@ def clean_orders(landed: DataFrame, extra_columns: tuple[str, ...] = ()) -> Data
     ``extra_columns`` names further landed columns to carry along, such as
     ``received_at`` or the coded ``_position``.
     """
-    first = first_complete(parse_orders(spread_by_order(landed)), landing_order(landed))
+    first = first_complete(parse_orders(landed), landing_order(landed))
     out = first.withColumn("revenue", revenue_of(F.col("unit_price"), F.col("quantity")))
     return out.select(*CLEAN_COLUMNS, *extra_columns)
 
 
 def parsed_fields(landed: DataFrame) -> DataFrame:
     """Each landed row's position with its parsed id, date, price and quantity (no filtering)."""
-    parsed = parse_orders(spread(landed))
+    parsed = parse_orders(landed)
     return parsed.select("src_file", "src_line", "order_id", "order_date", "unit_price", "quantity")
 
 
@@ -151,7 +146,7 @@ def row_fates(landed: DataFrame) -> DataFrame:
     joined back by id; rows without an id never enter that join. Of the
     copies at the kept position one is kept and the rest are duplicates.
     """
-    parsed = parse_orders(spread(with_position_code(landed))).withColumn("reason", _missing_reason())
+    parsed = parse_orders(with_position_code(landed)).withColumn("reason", _missing_reason())
     positions = materialize(
         parsed.groupBy("order_id", "src_file", "src_line", "_position", "raw_order_id", "received_at", "reason").agg(
             F.count(F.lit(1)).alias("copies")
@@ -202,7 +197,7 @@ def conflicting_versions(landed: DataFrame) -> DataFrame:
     NULL). Also gives the count of complete rows and the position of the
     row cleaning keeps. Exact repeats collapse map-side before the shuffle.
     """
-    valid = complete_orders(parse_orders(spread_by_order(with_position_code(landed))))
+    valid = complete_orders(parse_orders(with_position_code(landed)))
     version = F.struct("order_date", "customer_name", "region", "product_name", "category", "unit_price", "quantity")
     per_version = valid.groupBy("order_id", version.alias("_version")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_position").alias("_first")
@@ -241,7 +236,7 @@ def field_profile(landed: DataFrame) -> DataFrame:
         value = F.col(name)
         bad = value.isNotNull() & checks[name](value).isNull() if name in checks else F.lit(False)
         pairs.append(F.struct(F.lit(name).alias("field"), value.alias("value"), bad.alias("bad")))
-    long = spread(landed).select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+    long = landed.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
     per_value = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"))
     profile = per_value.groupBy("field").agg(
         F.sum("n").cast("long").alias("total"),

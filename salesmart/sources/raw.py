@@ -7,7 +7,7 @@ the position is captured at the scan, before anything can reorder rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -26,27 +26,28 @@ def landed_rows(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFr
     )
 
 
-def spread(df: DataFrame, by: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
-    """``df`` spread over ``partitions`` tasks when its scan yields fewer splits.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin over ``partitions`` tasks when its scan yields fewer splits.
 
     A few large Parquet row groups would otherwise leave the parsing stage
-    that follows on a handful of tasks. Rows are hashed on ``by`` when given
-    (so a later grouping on those keys needs no second shuffle), else dealt
-    round-robin. A scan of many files already has enough splits and passes
-    through untouched, without a shuffle.
+    that follows on a handful of tasks. The shuffle moves the raw rows
+    before any expression runs, so the few scan tasks do no more than read.
+    A scan of many files already has enough splits and passes through
+    untouched, without a shuffle.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *by) if by else df.repartition(target)
+    return df.repartition(target)
 
 
 def read_raw_orders(spark: SparkSession, path: str, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Landed rows from Parquet with the fixed all-text schema, tokens nulled.
 
-    Replayed copies of a row are kept; one output row per stored row.
+    Replayed copies of a row are kept; one output row per stored row. An
+    under-split scan is spread over the cluster first (see :func:`spread`).
     """
-    return landed_rows(spark.read.schema(RAW_ORDER_ROWS).parquet(path), tokens)
+    return landed_rows(spread(spark.read.schema(RAW_ORDER_ROWS).parquet(path)), tokens)
 
 
 def read_raw_csv(
