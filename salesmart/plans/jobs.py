@@ -19,6 +19,8 @@ from salesmart.plans.modelling import STAR_CTES, attach_key, build_customers, bu
 from salesmart.plans.reports import REPORTS, all_reports
 from salesmart.schemas import CLEAN_ORDERS, CUSTOMER_KEY, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, PRODUCT_KEY
 from salesmart.sources import store
+from salesmart.sources.raw import read_raw_csv
+from salesmart.sources.scratch import materialize
 
 REFRESH_SUMMARY = T.StructType(
     [
@@ -143,6 +145,17 @@ def full_refresh(
     return refresh_summary(spark, figures)
 
 
+def run_etl(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Extract and transform: headed CSV files to (customers, products, orders), nothing written.
+
+    Clean orders are checkpointed once because all three tables read them.
+    """
+    clean = materialize(clean_orders(with_position_code(read_raw_csv(spark, csv_path)), extra_columns=("_position",)))
+    customers = materialize(build_customers(clean))
+    products = materialize(build_products(clean))
+    return customers, products, build_fact(clean, customers, products)
+
+
 def resume_refresh(spark: SparkSession, landed: DataFrame, location: str) -> DataFrame:
     """Finish the newest interrupted refresh of ``location``, or run a new one if none is pending.
 
