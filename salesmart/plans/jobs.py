@@ -8,7 +8,7 @@ the steps it already finished and redoes the rest, which gives the same
 tables because every step is deterministic.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,13 +191,15 @@ def report_bundle(
 ) -> DataFrame:
     """Compute the seven dashboard reports over one snapshot and persist each as Parquet.
 
-    Returns one row per report with the number of rows written.
+    Returns one row per report with the number of rows written, counted
+    while writing.
     """
     counts = []
     for name, report in all_reports(orders, customers, products).items():
         path = f"{out_folder.rstrip('/')}/{name}"
-        report.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        written = Observation(name)
+        report.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counts.append((name, written.get["rows"]))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])
     ordered = sorted(counts, key=lambda c: REPORTS.index(c[0]))
     return spark.createDataFrame(ordered, schema)
