@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.parse import month_of
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.sampling import bernoulli_sample
+from salesmart.sources.scratch import materialize
 
 
 def _month() -> Column:
@@ -38,6 +39,9 @@ def approx_distinct(
     estimates = keyed.groupBy(*names).agg(F.approx_count_distinct(value, rsd).cast("double").alias(estimate_col))
     if exact_below <= 0:
         return estimates
+    # One row per group: computed once, then read by the size check, the
+    # recount and the final join.
+    estimates = materialize(estimates)
     limit = exact_below * (1 + 10 * rsd)
     small = estimates.filter(F.col(estimate_col) < limit).select(*[F.col(n).alias(f"_small_{n}") for n in names])
     small = broadcast_if_small(small)
