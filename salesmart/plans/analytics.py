@@ -17,7 +17,7 @@ from salesmart.functions.parse import month_of
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.ordering import running_sum_in_order
 from salesmart.plans import cleaning, modelling
-from salesmart.plans.reports import growth_pct, rolled_up
+from salesmart.plans.reports import growth_pct, mean_revenue, rolled_up
 from salesmart.sources.scratch import materialize
 
 _UNBOUNDED_TO_HERE = (W.unboundedPreceding, W.currentRow)
@@ -69,7 +69,7 @@ def region_share_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     month_total = F.sum("_revenue").over(W.partitionBy("month"))
     return per.select(
         "month", "region", _double("_revenue").alias("revenue"),
-        _double(F.try_divide(F.col("_revenue"), month_total)).alias("share"),
+        F.try_divide(F.col("_revenue").cast("double"), month_total.cast("double")).alias("share"),
     )
 
 
@@ -95,7 +95,7 @@ def customer_lifetime_summary(orders: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_order"),
             F.count(F.lit(1)).alias("orders"),
             _double(F.sum("revenue")).alias("total_spend"),
-            _double(F.avg("revenue")).alias("avg_order_value"),
+            mean_revenue().alias("avg_order_value"),
         )
     )
 
@@ -245,7 +245,7 @@ def weekday_revenue(orders: DataFrame) -> DataFrame:
     return dated.groupBy((F.weekday("order_date") + 1).cast("int").alias("weekday")).agg(
         F.count(F.lit(1)).alias("orders"),
         _double(F.sum("revenue")).alias("revenue"),
-        _double(F.avg("revenue")).alias("avg_order_value"),
+        mean_revenue().alias("avg_order_value"),
     )
 
 
@@ -262,7 +262,7 @@ def average_order_value_by_month(orders: DataFrame) -> DataFrame:
     """Per month: orders, mean and exact median order value."""
     return orders.groupBy(_month()).agg(
         F.count(F.lit(1)).alias("orders"),
-        _double(F.avg("revenue")).alias("avg_order_value"),
+        mean_revenue().alias("avg_order_value"),
         _double(F.median("revenue")).alias("median_order_value"),
     )
 
@@ -409,7 +409,7 @@ SELECT category, month, CAST(revenue AS DOUBLE) AS revenue,
 FROM r"""
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = """SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
-       count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS total_spend, CAST(avg(revenue) AS DOUBLE) AS avg_order_value
+       count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS total_spend, CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_value
 FROM fact_orders WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 _FIRST_MONTH_CTE = """WITH o AS (
@@ -483,7 +483,7 @@ DAILY_REVENUE_SQL = """SELECT order_date, count(*) AS orders, CAST(sum(revenue)
 FROM fact_orders WHERE order_date IS NOT NULL GROUP BY order_date"""
 
 WEEKDAY_REVENUE_SQL = """SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, count(*) AS orders,
-       CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(sum(revenue) / count(revenue) AS DOUBLE) AS avg_order_value
+       CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_value
 FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1"""
 
 QUANTITY_HISTOGRAM_SQL = """SELECT quantity, count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue,
@@ -491,7 +491,7 @@ QUANTITY_HISTOGRAM_SQL = """SELECT quantity, count(*) AS orders, CAST(sum(revenu
 FROM fact_orders GROUP BY quantity"""
 
 AVERAGE_ORDER_VALUE_BY_MONTH_SQL = """SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS orders,
-       CAST(avg(revenue) AS DOUBLE) AS avg_order_value,
+       CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_value,
        CAST(quantile_cont(CAST(revenue AS DOUBLE), 0.5) AS DOUBLE) AS median_order_value
 FROM fact_orders GROUP BY 1"""
 

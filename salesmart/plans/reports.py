@@ -22,6 +22,11 @@ def _double(col: Column | str) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast("double")
 
 
+def mean_revenue() -> Column:
+    """Mean of non-NULL revenue: the exact DECIMAL sum as DOUBLE over the count (NULL when none)."""
+    return F.try_divide(F.sum("revenue").cast("double"), F.count("revenue").cast("double"))
+
+
 def _order_count(unique_ids: bool) -> Column:
     """Number of distinct order ids in a group.
 
@@ -187,7 +192,7 @@ def overview_metrics(orders: DataFrame) -> DataFrame:
         _double(F.sum("revenue")).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("customer_id").alias("customers"),
-        _double(F.avg("revenue")).alias("avg_order_value"),
+        mean_revenue().alias("avg_order_value"),
     )
 
 
@@ -198,7 +203,7 @@ def category_share(orders: DataFrame, products: DataFrame) -> DataFrame:
     return totals.select(
         "category",
         _double("_revenue").alias("revenue"),
-        _double(F.try_divide(F.col("_revenue"), everything)).alias("share"),
+        F.try_divide(F.col("_revenue").cast("double"), everything.cast("double")).alias("share"),
     ).orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_first())
 
 
@@ -274,7 +279,7 @@ SELECT customer_name, region, CAST(spend AS DOUBLE) AS total_spend,
 FROM spend ORDER BY spend DESC NULLS LAST, customer_name NULLS FIRST, region NULLS FIRST LIMIT 10"""
 
 OVERVIEW_METRICS_SQL = """SELECT CAST(sum(revenue) AS DOUBLE) AS total_revenue, count(*) AS total_orders,
-       count(DISTINCT customer_id) AS customers, CAST(avg(revenue) AS DOUBLE) AS avg_order_value
+       count(DISTINCT customer_id) AS customers, CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_value
 FROM fact_orders"""
 
 CATEGORY_SHARE_SQL = """WITH c AS (
