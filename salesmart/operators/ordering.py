@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.joins import BROADCAST_ROW_LIMIT
 from salesmart.sources.scratch import materialize
 
 _PART = "_range_part"
@@ -64,6 +64,24 @@ def number_rows(
     return numbered.select(*df.columns, ident.alias(id_col))
 
 
+def number_small_rows(
+    df: DataFrame, order: Sequence[Column | str], id_col: str, start: int = 1, max_rows: int | None = None
+) -> DataFrame:
+    """:func:`number_rows` for a lookup table, returned ready to broadcast when it is provably small.
+
+    When a row-count check shows at most ``max_rows`` rows, one task numbers
+    them with a window (its size is bounded by that check) and the result
+    carries a broadcast hint; otherwise the ranged numbering runs and the
+    result is left to Spark's join planning.
+    """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get("salesmart.broadcastRowLimit", str(BROADCAST_ROW_LIMIT)))
+    if df.limit(max_rows + 1).count() <= max_rows:
+        numbered = df.withColumn(id_col, F.row_number().over(W.orderBy(*order)) + F.lit(start - 1))
+        return F.broadcast(numbered.withColumn(id_col, F.col(id_col).cast("long")))
+    return number_rows(df, order, id_col, start=start)
+
+
 def running_sum_in_order(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -108,7 +126,7 @@ def with_position_code(
     would force sorting every row.
     """
     files = df.select(F.col(file_col).alias("_code_file")).distinct()
-    ranked = broadcast_if_small(number_rows(files, [F.col("_code_file").asc()], "_file_rank", start=0))
+    ranked = number_small_rows(files, [F.col("_code_file").asc()], "_file_rank", start=0)
     joined = df.join(ranked, df[file_col].eqNullSafe(ranked["_code_file"]))
     code = F.shiftleft(F.col("_file_rank"), 32) + F.col(line_col)
     return joined.select(*df.columns, code.alias(code_col))
