@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.parse import MISSING_TOKENS, parse_date, parse_decimal, parse_quantity, parse_whole_number
 from salesmart.functions.text import standardise_region
 from salesmart.operators.dedup import keep_first
+from salesmart.operators.expand import repeat_rows
 from salesmart.operators.ordering import with_position_code
 from salesmart.schemas import ORDER_FIELDS, REVENUE_TYPE
 from salesmart.sources.raw import LANDING_ORDER
@@ -164,14 +165,11 @@ def row_fates(landed: DataFrame) -> DataFrame:
     without_id = positions.filter(F.col("order_id").isNull()).withColumn("_is_kept", F.lit(False))
     both = marked.drop("_kept", "_position").unionByName(without_id.drop("_position"))
     # One output row per copy: the first copy at the kept position is kept.
-    copies = both.select(
-        "src_file",
-        "src_line",
-        F.col("raw_order_id").alias("order_id"),
-        "received_at",
-        "reason",
-        "_is_kept",
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"),
+    copies = repeat_rows(
+        both.select("src_file", "src_line", F.col("raw_order_id").alias("order_id"), "received_at", "reason",
+                    "_is_kept", "copies"),
+        "copies",
+        "_copy",
     )
     return copies.select(
         "src_file",
