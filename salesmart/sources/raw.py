@@ -58,7 +58,8 @@ def read_raw_csv(
 ) -> DataFrame:
     """Landed rows from headed CSV files, with their positions.
 
-    Columns are bound by header name, so files may reorder or add columns.
+    Columns are bound by header name, so files may reorder or add columns;
+    all files of one read share the first file's header.
     ``src_file`` is the file name, ``received_at`` its modification time and
     ``src_line`` the record's line in the file (the header is line 1; blank
     lines are not counted). A file may be read in many splits: each split's
@@ -71,12 +72,15 @@ def read_raw_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("enforceSchema", False)
+        .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .schema(RAW_CSV)
     )
-    scan = reader.csv(path).select(
-        *ORDER_FIELDS,
+    raw = reader.csv(path)
+    # Bind the order fields by header name: every column reads as text, extra
+    # columns are ignored and a missing one reads as NULL.
+    fields = [F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string") for c in ORDER_FIELDS]
+    scan = raw.select(
+        *[f.alias(c) for f, c in zip(fields, ORDER_FIELDS)],
         F.col("_metadata.file_name").alias("src_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -35,3 +35,23 @@ def test_reading_csv_gives_line_positions(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((int(r["order_id"]), r["src_line"]) for r in rows) == [(i, i + 1) for i in range(1, 301)]
     assert {r["src_file"] for r in rows} == {"a.csv"}
+
+
+def test_header_only_file_gives_no_rows(spark, tmp_path):
+    (tmp_path / "h.csv").write_text(
+        "order_id,order_date,customer_name,region,product_name,category,unit_price,quantity\n", encoding="utf-8"
+    )
+    assert read_raw_csv(spark, str(tmp_path / "h.csv")).count() == 0
+
+
+def test_columns_bind_by_header_name(spark, tmp_path):
+    # Made-up rows with columns in another order, an extra column and padding.
+    text = (
+        "quantity,extra,order_id,unit_price,region,customer_name,order_date,product_name,category\n"
+        '2,x,7," 10 ",\tnorth ,"Ann ""A"" Ltd",2024-01-05,Pen,Office\n'
+    )
+    (tmp_path / "r.csv").write_text(text, encoding="utf-8")
+    row = read_raw_csv(spark, str(tmp_path / "r.csv")).first()
+    assert (row["order_id"], row["quantity"], row["unit_price"], row["region"], row["customer_name"]) == (
+        "7", "2", " 10 ", "\tnorth ", 'Ann "A" Ltd')
+    assert row["src_line"] == 2

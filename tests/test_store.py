@@ -80,3 +80,29 @@ def test_incremental_append_keeps_ids(spark, scratch_dir):
     assert got_customers[: len(old[1])] == old[1]
     assert [r[0] for r in got_customers] == list(range(1, len(got_customers) + 1))
     assert sorted(map(tuple, orders.filter(F.col("order_id") <= 3).collect())) == old[0]
+
+
+def test_empty_order_table_is_not_ready_and_gets_rebuilt(spark, scratch_dir):
+    landed = edge_landed(spark)
+    nothing_valid = landed.filter(F.col("src_line") == 8)  # the row without an order id
+    summary = jobs.full_refresh(spark, nothing_valid, scratch_dir).first()
+    assert (summary["orders"], summary["total_revenue"], summary["avg_order_value"]) == (0, None, None)
+    assert not store.is_ready(spark, scratch_dir)
+    assert tuple(jobs.build_if_not_ready(spark, landed, scratch_dir).first()) == (False, 7)
+
+
+def test_unreadable_order_table_is_not_ready(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "fact_orders.parquet"), "w") as f:
+        f.write("this is not parquet")  # deliberately corrupted file, made up for the test
+    for name in ("dim_customer", "dim_product"):
+        with open(os.path.join(scratch_dir, f"{name}.parquet"), "w") as f:
+            f.write("x")
+    assert not store.is_ready(spark, scratch_dir)
+
+
+def test_overview_of_no_orders(spark):
+    from salesmart.plans import reports
+    from salesmart.schemas import FACT_ORDERS
+
+    row = reports.overview_metrics(spark.createDataFrame([], FACT_ORDERS)).first()
+    assert tuple(row) == (None, 0, 0, None)
