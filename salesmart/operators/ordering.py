@@ -22,14 +22,14 @@ _PART = "_range_part"
 _LOCAL = "_range_row"
 
 
-def _target_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
-    """Rows split into ordered ranges, sorted inside each, tagged with range and local row number."""
-    n = partitions or _target_partitions(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    """Rows split into ordered ranges, sorted inside each, tagged with range and local row number.
+
+    Without an explicit ``partitions`` adaptive execution sizes the ranges
+    to the data; it only ever merges neighbouring ranges, so order holds.
+    """
+    split = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = split.sortWithinPartitions(*order)
     part = F.spark_partition_id()
     # monotonically_increasing_id() holds the partition id in its upper 31
     # bits and the row's position inside the partition in the lower 33.
