@@ -1,4 +1,4 @@
-"""Deduplication and distinct members in first-seen order."""
+"""Keeping the first row per key."""
 
 from collections.abc import Sequence
 
@@ -18,13 +18,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """
     w = W.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
-
-
-def first_positions(df: DataFrame, keys: Sequence[str], position: Sequence[str]) -> DataFrame:
-    """One row per distinct ``keys`` tuple (NULL equal to NULL) with its smallest ``position``.
-
-    The position columns come back under their own names. The aggregate is
-    combined map-side, so a key held by many rows costs one row per task.
-    """
-    first = F.min(F.struct(*position)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in position])

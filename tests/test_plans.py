@@ -32,3 +32,18 @@ def test_keep_first_limits_rows_before_the_shuffle(spark, medium_folder):
 def test_top_k_is_planned_as_distributed_top_k(spark, small_folder):
     plan = _plan(catalog.top_products(spark, small_folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_orders_roll_up_per_key_before_the_dimension_join(spark, small_folder):
+    plan = _plan(catalog.revenue_by_region(spark, small_folder))
+    join_at = plan.find("Join")
+    assert join_at >= 0
+    below_join = plan[join_at:]
+    # The fact side of the join is a final aggregate over customer_id fed by a partial one.
+    assert "HashAggregate(keys=[customer_id" in below_join
+    assert "partial_sum(revenue" in below_join
+
+
+def test_scans_read_only_needed_columns(spark, small_folder):
+    plan = _plan(catalog.monthly_revenue(spark, small_folder))
+    assert "ReadSchema: struct<revenue:decimal(28,4),order_date:date>" in plan
