@@ -47,7 +47,8 @@ def star_figures(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 
     Per table: ``rows``, ``keys`` (non-NULL primary keys) and
     ``distinct_keys``; for the orders also ``revenue`` and
-    ``ordering_customers``.
+    ``ordering_customers``. Under ``orphans``, ``rows`` counts order keys
+    that point at no dimension member.
     """
     def figures(name: str, df: DataFrame, key: str, revenue, buyers) -> DataFrame:
         return df.agg(
@@ -65,7 +66,16 @@ def star_figures(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     ).unionByName(
         figures("fact_orders", orders, "order_id", F.sum("revenue"), F.count_distinct("customer_id"))
     )
-    return {r["table"]: r.asDict() for r in parts.collect()}
+    orphans = orphan_keys(orders, {"customer_id": customers, "product_id": products})
+    dangling = orphans.agg(
+        F.lit("orphans").alias("table"),
+        F.count(F.lit(1)).alias("rows"),
+        F.lit(0).cast("long").alias("keys"),
+        F.lit(0).cast("long").alias("distinct_keys"),
+        none.cast("decimal(38,4)").alias("revenue"),
+        none.cast("long").alias("ordering_customers"),
+    )
+    return {r["table"]: r.asDict() for r in parts.unionByName(dangling).collect()}
 
 
 def check_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, dict]:
@@ -75,12 +85,12 @@ def check_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     second pass to count rows.
     """
     figures = star_figures(orders, customers, products)
+    dangling = figures.pop("orphans")["rows"]
     for name, f in figures.items():
         if not f["rows"] == f["keys"] == f["distinct_keys"]:
             raise KeyViolation(f"{name}: duplicate or NULL primary keys")
-    orphans = orphan_keys(orders, {"customer_id": customers, "product_id": products})
-    if not orphans.isEmpty():
-        raise KeyViolation(f"orders with dangling keys, e.g. {orphans.limit(5).collect()}")
+    if dangling:
+        raise KeyViolation(f"{dangling} order keys point at no dimension member")
     return figures
 
 
