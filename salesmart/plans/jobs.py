@@ -8,6 +8,7 @@ the steps it already finished and redoes the rest, which gives the same
 tables because every step is deterministic.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +18,10 @@ from salesmart.operators.quality import orphan_keys
 from salesmart.plans.cleaning import CLEANING_CTES, clean_orders
 from salesmart.plans.modelling import STAR_CTES, attach_key, build_customers, build_fact, build_products
 from salesmart.plans.reports import REPORTS, all_reports
+from salesmart.plans.synthetic import generate_sales
 from salesmart.schemas import CLEAN_ORDERS, CUSTOMER_KEY, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, PRODUCT_KEY
 from salesmart.sources import store
-from salesmart.sources.raw import read_raw_csv
+from salesmart.sources.raw import read_raw_csv, write_raw_csv
 from salesmart.sources.scratch import materialize
 
 REFRESH_SUMMARY = T.StructType(
@@ -166,6 +168,30 @@ def run_etl(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame, D
     return customers, products, build_fact(clean, customers, products)
 
 
+def refresh_from_csv(
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    sample: tuple[DataFrame, DataFrame, int] | None = None,
+    seed: int = 7,
+) -> DataFrame:
+    """Full refresh from headed CSV files under ``landing``.
+
+    When ``landing`` holds no readable CSV rows and ``sample`` is given as
+    (customer pool, product pool, row count), dirty sample rows are
+    generated and written there first, so a new store can be stood up
+    before the real feed arrives.
+    """
+    try:
+        empty = read_raw_csv(spark, landing).isEmpty()
+    except AnalysisException:
+        empty = True
+    if empty and sample is not None:
+        customers, products, n = sample
+        write_raw_csv(generate_sales(spark, n, customers, products, seed=seed), landing)
+    return full_refresh(spark, read_raw_csv(spark, landing), location)
+
+
 def resume_refresh(spark: SparkSession, landed: DataFrame, location: str) -> DataFrame:
     """Finish the newest interrupted refresh of ``location``, or run a new one if none is pending.
 

@@ -106,3 +106,14 @@ def test_overview_of_no_orders(spark):
 
     row = reports.overview_metrics(spark.createDataFrame([], FACT_ORDERS)).first()
     assert tuple(row) == (None, 0, 0, None)
+
+
+def test_refresh_from_csv_generates_sample_when_landing_is_empty(spark, scratch_dir, small_folder):
+    from salesmart import catalog
+
+    _, customers, products = catalog.star(spark, small_folder)
+    landing = os.path.join(scratch_dir, "landing")
+    summary = jobs.refresh_from_csv(spark, landing, os.path.join(scratch_dir, "star"), (customers, products, 300))
+    assert summary.first()["orders"] == 300
+    again = jobs.refresh_from_csv(spark, landing, os.path.join(scratch_dir, "star2"))
+    assert again.first()["orders"] == 300
