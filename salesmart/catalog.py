@@ -92,9 +92,7 @@ def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_staged(spark, folder)
-    customers = scratch.materialize(modelling.build_customers(clean))
-    products = scratch.materialize(modelling.build_products(clean))
-    return modelling.build_fact(clean, customers, products)
+    return modelling.build_fact(clean, modelling.build_customers(clean), modelling.build_products(clean))
 
 
 def refresh_row_counts(spark: SparkSession, folder: str) -> DataFrame:
