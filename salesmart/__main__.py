@@ -1,6 +1,7 @@
 """Run one job from the command line and show or save its result.
 
     python -m salesmart JOB FOLDER [--show N | --output PATH]
+    python -m salesmart --list
 
 JOB is any function of :mod:`salesmart.catalog` taking (session, folder),
 for example ``clean_orders``, ``full_refresh`` or ``monthly_revenue``.
@@ -29,7 +30,14 @@ def jobs() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m salesmart", description=__doc__.splitlines()[0])
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["--list"]:
+        for name in jobs():
+            print(f"{name:40s} {(getattr(catalog, name).__doc__ or '').strip().splitlines()[0]}")
+        return 0
+    parser = argparse.ArgumentParser(
+        prog="python -m salesmart", description=__doc__.splitlines()[0], epilog="--list shows every job."
+    )
     parser.add_argument("job", choices=jobs())
     parser.add_argument("folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")

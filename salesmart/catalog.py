@@ -38,38 +38,47 @@ def star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFr
 
 
 def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed order rows with the all-text schema and missing-value tokens nulled."""
     return landed(spark, folder)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean, typed row per order id: the first complete landed row, with revenue."""
     return cleaning.clean_orders(landed(spark, folder))
 
 
 def parse_order_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row's id, date, price and quantity as parsed, before any filtering."""
     return cleaning.parsed_fields(landed(spark, folder))
 
 
 def standardise_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw region spelling, its standard form and how many rows use it."""
     return cleaning.region_spellings(landed(spark, folder))
 
 
 def rejected_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row cleaning leaves out, with the first reason that applies."""
     return cleaning.rejected_rows(landed(spark, folder))
 
 
 def conflicting_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids whose complete rows disagree, with their version count and the kept row."""
     return cleaning.conflicting_versions(landed(spark, folder))
 
 
 def raw_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order field: missing, unparseable and distinct values."""
     return cleaning.field_profile(landed(spark, folder))
 
 
 def late_arriving_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders that landed more than 30 days after their order date."""
     return cleaning.late_orders(landed(spark, folder))
 
 
 def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: arrival, rows, rows kept, and rows rejected as incomplete or repeated."""
     return cleaning.file_summary(landed(spark, folder))
 
 
@@ -83,19 +92,23 @@ def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension built from the landed rows."""
     return modelling.build_customers(_clean_staged(spark, folder))
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension built from the landed rows."""
     return modelling.build_products(_clean_staged(spark, folder))
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact built from the landed rows, with surrogate keys."""
     clean = _clean_staged(spark, folder)
     return modelling.build_fact(clean, modelling.build_customers(clean), modelling.build_products(clean))
 
 
 def refresh_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at every stage from landed rows to the three star tables."""
     return analytics.refresh_row_counts(landed(spark, folder))
 
 
@@ -103,28 +116,34 @@ def refresh_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star from the landed rows into a new store and return its headline counts."""
     location = scratch.work_folder(spark, "star-store")
     return jobs.full_refresh(spark, landed(spark, folder), location)
 
 
 def store_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the store in the folder is published and holds orders."""
     return jobs.store_readiness(spark, folder)
 
 
 def build_if_not_ready(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the store in the folder only if it is not ready; report whether it was."""
     return jobs.build_if_not_ready(spark, landed(spark, folder), folder)
 
 
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute and persist the seven dashboard reports; return each one's row count."""
     return jobs.report_bundle_from_store(spark, folder, scratch.work_folder(spark, "report-bundle"))
 
 
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landed rows into a copy of the store, keeping all stored ids; return the new orders."""
     target = scratch.work_folder(spark, "star-store")
     return jobs.incremental_append(spark, landed(spark, folder), folder, target=target)
 
 
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the landed rows as CSV and read them back as text."""
     out = scratch.work_folder(spark, "raw-csv")
     raw.write_raw_csv(spark.read.schema(raw.RAW_ORDER_ROWS).parquet(_path(folder, "raw_order_rows")), out)
     return raw.read_back_csv(spark, out)
@@ -134,47 +153,57 @@ def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month with its running total."""
     return reports.monthly_revenue(star(spark, folder)[0])
 
 
 def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month revenue growth in percent."""
     return reports.revenue_growth(star(spark, folder)[0])
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products by revenue, price variants merged."""
     orders, _, products = star(spark, folder)
     return reports.top_products(orders, products)
 
 
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per customer region."""
     orders, customers, _ = star(spark, folder)
     return reports.revenue_by_region(orders, customers)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product category."""
     orders, _, products = star(spark, folder)
     return reports.revenue_by_category(orders, products)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-spending customers with their spend rank."""
     orders, customers, _ = star(spark, folder)
     return reports.top_customers(orders, customers)
 
 
 def overview_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue, orders, ordering customers and mean order value."""
     return reports.overview_metrics(star(spark, folder)[0])
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of total revenue."""
     orders, _, products = star(spark, folder)
     return reports.category_share(orders, products)
 
 
 def orders_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stored orders with the smallest ids."""
     return reports.orders_preview(star(spark, folder)[0])
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary-key values that are NULL or repeated in the stored star."""
     orders, customers, products = star(spark, folder)
     return quality.duplicate_keys(
         {
@@ -186,6 +215,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders whose customer or product key has no dimension member."""
     orders, customers, products = star(spark, folder)
     return quality.orphan_keys(orders, {"customer_id": customers, "product_id": products})
 
@@ -199,87 +229,107 @@ def refreshed_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per region and month."""
     orders, customers, _ = star(spark, folder)
     return analytics.revenue_by_region_month(orders, customers)
 
 
 def region_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's share of every month's revenue."""
     orders, customers, _ = star(spark, folder)
     return analytics.region_share_by_month(orders, customers)
 
 
 def category_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category with a running total inside the category."""
     orders, _, products = star(spark, folder)
     return analytics.category_running_revenue(orders, products)
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer id: first and last order, orders, spend and mean order value."""
     return analytics.customer_lifetime_summary(star(spark, folder)[0])
 
 
 def new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: first-time and returning customers and their revenue."""
     return analytics.new_vs_returning_by_month(star(spark, folder)[0])
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-order cohort and months since: active customers and retention."""
     return analytics.monthly_cohort_retention(star(spark, folder)[0])
 
 
 def product_price_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Products stored at more than one unit price, with the price range."""
     return analytics.product_price_variants(star(spark, folder)[2])
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best products by revenue inside each category."""
     orders, _, products = star(spark, folder)
     return analytics.top_products_per_category(orders, products)
 
 
 def top_customers_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-spending customers inside each region."""
     orders, customers, _ = star(spark, folder)
     return analytics.top_customers_per_region(orders, customers)
 
 
 def year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue against the same month a year earlier."""
     return analytics.year_over_year_growth(star(spark, folder)[0])
 
 
 def rolling_three_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every calendar month's revenue with the sum of it and the two before."""
     return analytics.rolling_three_month_revenue(star(spark, folder)[0])
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and units per order date."""
     return analytics.daily_revenue(star(spark, folder)[0])
 
 
 def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and mean order value per weekday."""
     return analytics.weekday_revenue(star(spark, folder)[0])
 
 
 def quantity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per ordered quantity, with each quantity's share of orders."""
     return analytics.quantity_histogram(star(spark, folder)[0])
 
 
 def average_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: orders, mean and exact median order value."""
     return analytics.average_order_value_by_month(star(spark, folder)[0])
 
 
 def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers ranked by spend with the cumulative share of revenue."""
     return analytics.customer_revenue_pareto(star(spark, folder)[0])
 
 
 def names_in_several_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names the dimension holds in more than one region."""
     return analytics.names_in_several_regions(star(spark, folder)[1])
 
 
 def nonpositive_quantity_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders with zero or negative quantity, with names."""
     return analytics.nonpositive_quantity_orders(*star(spark, folder))
 
 
 def region_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per region and category."""
     return analytics.region_category_matrix(*star(spark, folder))
 
 
 def order_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders more than three standard deviations from their category's mean revenue."""
     orders, _, products = star(spark, folder)
     return analytics.order_value_outliers(orders, products)
 
@@ -292,6 +342,7 @@ def order_detail_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_vs_raw_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders whose newly landed clean version has other values."""
     orders = star(spark, folder)[0]
     return analytics.store_vs_raw_differences(orders, cleaning.clean_orders(landed(spark, folder)))
 
@@ -300,32 +351,39 @@ def store_vs_raw_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (exact below 100)."""
     return estimates.approx_distinct_customers_by_month(star(spark, folder)[0])
 
 
 def approx_distinct_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products ordered per region."""
     orders, customers, _ = star(spark, folder)
     return estimates.approx_distinct_products_by_region(orders, customers)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order revenue per category."""
     orders, _, products = star(spark, folder)
     return estimates.approx_order_value_quantiles(orders, products)
 
 
 def approx_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1% of all units sold."""
     return estimates.heavy_hitter_products(star(spark, folder)[0])
 
 
 def sample_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of the stored orders."""
     return estimates.sample_orders(star(spark, folder)[0], fraction=0.01, seed=42)
 
 
 def sampled_monthly_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue estimated from a 1% sample, with its standard error."""
     return estimates.sampled_monthly_revenue_estimate(star(spark, folder)[0], fraction=0.01, seed=42)
 
 
 def sample_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored orders plus one exact copy of 15 seeded picks."""
     return sampling.add_exact_duplicates(star(spark, folder)[0], k=15, seed=42)
 
 
