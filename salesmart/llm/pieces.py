@@ -23,9 +23,17 @@ from salesmart.llm.words import in_slices
 SPACE = "▁"
 #: Segmentations per text, and words that a worker remembers.
 BEST, REMEMBERED = 4, 300_000
+#: Words of one length are segmented together from this number on, up to this length.
+FEWEST_TOGETHER, LONGEST_TOGETHER = 16, 48
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
+# Powers of an odd number and of its inverse modulo 2^64, from the power 0 on, for hashing parts of words.
+_POWERS, _INVERSE = (
+    np.cumprod(np.append(np.uint64(1), np.full(255, base, np.uint64)))
+    for base in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64))
+)
+
 
 class Pieces:
     """The pieces of a SentencePiece model with their scores.
@@ -39,12 +47,15 @@ class Pieces:
         self.texts, self.byte_ids, self.unknown_id = texts, byte_ids, unknown_id
         if scores and min(scores) < -1000:
             scores = [-math.log(2 - x) for x in scores]
-        self.known = {text: (score, i) for i, (text, score) in enumerate(zip(texts, scores)) if text}
+        self.known = {text: (score, _packed([i])) for i, (text, score) in enumerate(zip(texts, scores)) if text}
         self.unknown_score = min((score for score, _ in self.known.values()), default=0.0) - UNKNOWN_PENALTY
         self.longest = max(map(len, self.known), default=1)
         if any(SPACE in text.lstrip(SPACE) or "\n" in text[:-1] or "\n" in text[1:] for text in self.known):
             raise ValueError("a piece runs across a space or line feed")
+        #: Every proper ending of a piece; a longer piece can only end where one of these does.
+        self.tails = {text[i:] for text in self.known for i in range(1, len(text))}
         self.words: dict[str, tuple[bytes, float, float]] = {}
+        self.ranked: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     @classmethod
     def load(cls, path: str) -> "Pieces":
@@ -57,52 +68,118 @@ class Pieces:
         byte_ids = [i for i in ids if model.is_byte(i)]
         return cls(["" if s else model.id_to_piece(i) for i, s in zip(ids, special)], [model.get_score(i) for i in ids], byte_ids, model.unk_id())
 
-    def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each place of a word, the pieces that end there: where they begin, their score and ids."""
-        found: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
-        for end in range(1, len(word) + 1):
-            here = []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.known.get(word[start:end])
-                if piece:
-                    here.append((start, piece[0], (piece[1],)))
-            if word[end - 1] not in self.known:
-                data = word[end - 1].encode("utf-8", "surrogatepass")
-                ids = tuple(self.byte_ids[b] for b in data) if len(self.byte_ids) == 256 else (self.unknown_id,)
-                here.append((end - 1, self.unknown_score, ids))
-            found.append(here)
-        return found
-
     def segment(self, word: str) -> tuple[bytes, float, float]:
-        """The best segmentation of a word: ids as 32-bit integers, score, and the score of the second best."""
+        """The best segmentation of a word: ids as 32-bit integers, score, and what the second best costs."""
         done = self.words.get(word)
         if done:
             return done
-        edges = self.edges(word)
-        best, second, back = [0.0], [-math.inf], [(0, ())]
-        for here in edges[1:]:
-            first = next_best = -math.inf
-            chosen = (0, ())
-            for start, score, ids in here:
-                reached = best[start] + score
-                if reached > first:
-                    first, next_best, chosen = reached, first, (start, ids)
-                elif reached > next_best:
-                    next_best = reached
-                if second[start] + score > next_best:
-                    next_best = second[start] + score
+        known, tails = self.known, self.tails
+        best, second, back, pieces = [0.0], [-math.inf], [0], [()]
+        for end in range(1, len(word) + 1):
+            first = runner_up = -math.inf
+            begin, chosen = end - 1, None
+            for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
+                text = word[start:end]
+                piece = known.get(text)
+                if piece:
+                    reached = best[start] + piece[0]
+                    if reached > first:
+                        runner_up = first if first > second[start] + piece[0] else second[start] + piece[0]
+                        first, begin, chosen = reached, start, piece
+                    elif reached > runner_up:
+                        runner_up = reached
+                elif start == end - 1:
+                    piece = self.unknown(text)
+                    first, runner_up, chosen = best[start] + piece[0], second[start] + piece[0], piece
+                if text not in tails:
+                    break
             best.append(first)
-            second.append(next_best)
-            back.append(chosen)
-        ids, at = (), len(word)
+            second.append(runner_up)
+            back.append(begin)
+            pieces.append(chosen[1])
+        ids, at = [], len(word)
         while at:
-            at, piece = back[at]
-            ids = piece + ids
+            ids.append(pieces[at])
+            at = back[at]
         if len(self.words) >= REMEMBERED:
             self.words.clear()
-        done = self.words[word] = np.array(ids, np.int32).tobytes(), best[-1], second[-1]
+        done = self.words[word] = b"".join(ids[::-1]), best[-1], best[-1] - second[-1]
         return done
 
+    @cached_property
+    def _hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, score and id of each piece, by hash."""
+        rows = sorted((int(_prefix_hashes([text])[0, -1]), score, ids) for text, (score, ids) in self.known.items())
+        ids = np.frombuffer(b"".join([x[2] for x in rows]), np.int32)
+        return np.array([x[0] for x in rows], np.uint64), np.array([x[1] for x in rows]), ids
+
+    def learn(self, words: set[str]) -> None:
+        """Segment many new words at once, those of one length together; see :meth:`segment`."""
+        if len(self.words) + len(words) > REMEMBERED:
+            self.words.clear()
+        by_length: dict[int, list[str]] = {}
+        for word in words:
+            by_length.setdefault(len(word), []).append(word)
+        for length, alike in by_length.items():
+            if length <= LONGEST_TOGETHER and len(alike) >= FEWEST_TOGETHER:
+                self._learn_alike(alike, length)
+        for word in words:
+            if word not in self.words:
+                self.segment(word)
+
+    def _learn_alike(self, words: list[str], length: int) -> None:
+        hashes, scores, ids = self._hashed
+        sums, n = _prefix_hashes(words), len(words)
+        best, second = np.full((2, length + 1, n), -np.inf)
+        best[0] = 0
+        back, piece = np.zeros((2, length + 1, n), np.int32)
+        for end in range(1, length + 1):
+            for start in range(max(0, end - self.longest), end):
+                asked = (sums[:, end] - sums[:, start]) * _INVERSE[start]
+                at = np.minimum(np.searchsorted(hashes, asked), len(hashes) - 1)
+                known = np.flatnonzero((hashes[at] == asked) & (best[start] > -np.inf))
+                if not len(known):
+                    continue
+                score, at = scores[at[known]], at[known]
+                reached, before = best[start, known] + score, best[end, known]
+                second[end, known] = np.maximum(
+                    np.minimum(before, reached), np.maximum(second[end, known], second[start, known] + score)
+                )
+                better = reached > before
+                changed = known[better]
+                best[end, changed], back[end, changed], piece[end, changed] = reached[better], start, at[better]
+        whole = np.flatnonzero(best[length] > -np.inf)  # words with unknown characters are left to segment()
+        if not len(whole):
+            return
+        at, steps = np.full(len(whole), length, np.int32), []
+        while at.any():
+            steps.append(np.where(at > 0, ids[piece[at, whole]], -1))
+            at = back[at, whole]
+        order = np.array(steps[::-1]).T
+        data, ends = order[order >= 0].astype(np.int32).tobytes(), 4 * np.cumsum((order >= 0).sum(axis=1))
+        score, cost = best[length, whole], best[length, whole] - second[length, whole]
+        begin = 0
+        for i, end, *rest in zip(whole.tolist(), ends.tolist(), score.tolist(), cost.tolist()):
+            self.words[words[i]] = (data[begin:end], *rest)
+            begin = end
+
+    def unknown(self, character: str) -> tuple[float, bytes]:
+        """The score and ids of a character that no piece covers: its bytes, if the model has pieces for them."""
+        if len(self.byte_ids) != 256:
+            return self.unknown_score, _packed([self.unknown_id])
+        return self.unknown_score, _packed([self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass")])
+
+    def edges(self, word: str) -> list[list[tuple[int, float, bytes]]]:
+        """For each place of a word, the pieces that end there: where they begin, their score and ids."""
+        found: list[list[tuple[int, float, bytes]]] = [[]]
+        for end in range(1, len(word) + 1):
+            starts = range(max(0, end - self.longest), end)
+            here = [(start, *self.known[word[start:end]]) for start in starts if word[start:end] in self.known]
+            if word[end - 1] not in self.known:
+                here.append((end - 1, *self.unknown(word[end - 1])))
+            found.append(here)
+        return found
+
     def best_segmentations(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, best first, as (score, ids)."""
         edges = self.edges(word)
@@ -111,35 +188,45 @@ class Pieces:
             forward.append(max(forward[start] + score for start, score, _ in here))
         found: list[tuple[float, tuple[int, ...]]] = []
         # An entry: what is reached and still to come (negated), a tie-breaker, the place, the score so far, the ids.
-        waiting, serial = [(-forward[-1], 0, len(word), 0.0, ())], 0
+        waiting, serial = [(-forward[-1], 0, len(word), 0.0, b"")], 0
         while waiting and len(found) < n:
             _, _, at, behind, ids = heapq.heappop(waiting)
             if not at:
-                found.append((behind, ids))
+                found.append((behind, tuple(np.frombuffer(ids, np.int32).tolist())))
                 continue
             for start, score, piece in edges[at]:
                 serial += 1
                 heapq.heappush(waiting, (-(forward[start] + score + behind), serial, start, score + behind, piece + ids))
         return found
 
-    def encode(self, text: str, n: int = 1) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
-        """A text's best ids and score, and its next best segmentations as (score, edits of the best ids).
+    def split(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, all of them learned."""
+        found = [_WORDS.findall((" " + text).replace(" ", SPACE)) if text else [] for text in texts]
+        if new := {word for words in found for word in words if word not in self.words}:
+            self.learn(new)
+            if len(self.words) <= len(new):  # the others were forgotten to make room
+                self.learn({word for words in found for word in words} - self.words.keys())
+        return found
+
+    def encode(self, words: list[str], n: int = 1) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
+        """The best ids and score of a text given as words, and its next best segmentations as (score, edits of the best ids).
 
         The ``n`` best segmentations of a text can only differ in the n - 1
         words whose second-best segmentation costs least. An edit (start,
         length, ids) replaces that part of the best ids.
         """
-        words = _WORDS.findall((" " + text).replace(" ", SPACE)) if text else []
-        done = [self.segment(word) for word in words]
+        done = list(map(self.words.__getitem__, words))
         data, total = b"".join([x[0] for x in done]), math.fsum([x[1] for x in done])
         if n < 2 or not words:
             return data, total, []
-        costs = [x[1] - x[2] for x in done]
-        likely = sorted(heapq.nsmallest(n - 1, range(len(words)), key=costs.__getitem__))
-        starts = np.concatenate([[0], np.cumsum([len(x[0]) // 4 for x in done])]) if likely else []
+        costs = np.array([x[2] for x in done])
+        likely = np.sort(np.argpartition(costs, n - 2)[: n - 1]) if len(costs) >= n else np.arange(len(costs))
+        starts = np.cumsum([0, *[len(x[0]) // 4 for x in done]])
         ranked: list[tuple[float, list]] = [(0.0, [])]
         for i in likely:
-            choices = self.best_segmentations(words[i], n)
+            choices = self.ranked.get(words[i]) or self.best_segmentations(words[i], n)
+            if len(self.ranked) < REMEMBERED:
+                self.ranked[words[i]] = choices
             place = int(starts[i]), int(starts[i + 1] - starts[i])
             ranked = heapq.nsmallest(
                 n,
@@ -164,6 +251,18 @@ class Pieces:
         return b"".join([self._bytes[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
+def _prefix_hashes(words: list[str]) -> np.ndarray:
+    """For words of one length, the hash of each one's first 0, 1, 2, ... characters."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), -1)
+    sums = np.zeros((len(words), codes.shape[1] + 1), np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _POWERS[: codes.shape[1]], axis=1, out=sums[:, 1:])
+    return sums
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 _WORDS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 RESULT = (
@@ -191,7 +290,7 @@ def encode_documents(documents: DataFrame, model_path: str, n: int = BEST) -> Da
         for batch in batches:
             for part in in_slices(batch, "text"):
                 texts = [x or "" for x in part.column("text").to_pylist()]
-                found = [pieces.encode(text, n) for text in texts]
+                found = [pieces.encode(words, n) for words in pieces.split(texts)]
                 ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
                 ends = np.concatenate([[0], np.cumsum([len(x[0]) // 4 for x in found])]).astype(np.int32)
                 listed = ids.tolist()
