@@ -72,9 +72,9 @@ def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
     met = bands.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("far")).where("hub < far")
     pairs = bands.join(met.select("band", "hub"), "band").where("key != hub").select("key", "hub").distinct()
     pairs = stored(pairs, "line-pairs")
-    texts = lines.select("key", "line").join(
-        pairs.select("key").union(pairs.select("hub")).distinct(), "key", "left_semi"
-    )
+    # What repeats grows with the corpus, so these joins are planned alike at every size.
+    asked = pairs.select("key").union(pairs.select("hub")).distinct()
+    texts = lines.select("key", "line").join(asked.hint("merge"), "key", "left_semi")
     texts = stored(texts.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
     compared = pairs.join(texts, "key").join(texts.toDF("hub", "hub_line"), "hub")
     linked = compared.where(line_similarity(F.col("line"), F.col("hub_line")) >= least).select("key", "hub")
@@ -100,7 +100,7 @@ def remove_repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY)
     gone = repeated_lines(documents, least)
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("places", i))
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    changed = documents.join(gone, "doc_id", "left").withColumn("text", text)
+    changed = documents.join(gone.hint("merge"), "doc_id", "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         n_chars = F.when(F.col("places").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         changed = changed.withColumn("n_chars", n_chars.cast(documents.schema["n_chars"].dataType))

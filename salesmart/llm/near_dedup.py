@@ -235,7 +235,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.col("node").alias("doc_id"),
         F.xxhash64("root", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"),
     )
-    texts = documents.select("doc_id", "text").join(blocks, "doc_id")
+    # The list of clustered texts grows with the corpus, so this join is planned alike at every size.
+    texts = documents.select("doc_id", "text").join(blocks.hint("merge"), "doc_id")
     confirmed = (
         texts.repartition("block")
         .sortWithinPartitions("block", "doc_id")
@@ -255,5 +256,5 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` with only the first document of each group of near duplicates, all columns kept."""
     kept = near_duplicates(documents, percent).where("kept").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id", "left_semi")
+    named = documents.join(kept.hint("merge"), "doc_id", "left_semi")
     return named.unionByName(documents.where("doc_id is null"))
