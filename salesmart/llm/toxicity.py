@@ -44,9 +44,14 @@ class Model:
 
 def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of each word in the two embedding tables, and where each text begins (one more entry for the end)."""
-    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-    mask = np.uint64(ROWS - 1)
-    return (words.hashes() & mask).astype(np.int32), (words.hashes(STEM_BYTES) & mask).astype(np.int32), words.text_word
+    mask, word, stem, counts = np.uint64(ROWS - 1), [], [], [[0]]
+    for part in in_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        words = Words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
+        word.append((words.hashes() & mask).astype(np.int32))
+        stem.append((words.hashes(STEM_BYTES) & mask).astype(np.int32))
+        counts.append(words.per_text())
+    none = [np.zeros(0, np.int32)]
+    return np.concatenate(none + word), np.concatenate(none + stem), np.cumsum(np.concatenate(counts))
 
 
 def _responses(model: Model, word: np.ndarray, stem: np.ndarray) -> list[np.ndarray]:
