@@ -68,7 +68,7 @@ def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
     lines = lines.where(F.btrim("line", F.lit(" \t\r\x0b\f")) != "").withColumn("key", F.xxhash64("line"))
 
     # Lines that meet in a band are compared with the one of smallest key; the rest follows from the components.
-    bands = lines.select("key", F.explode(signature_bands(F.col("line"))).alias("band"))
+    bands = stored(lines.select("key", F.explode(signature_bands(F.col("line"))).alias("band")), "line-bands")
     met = bands.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("far")).where("hub < far")
     pairs = bands.join(met.select("band", "hub"), "band").where("key != hub").select("key", "hub").distinct()
     pairs = stored(pairs, "line-pairs")
