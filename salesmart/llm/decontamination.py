@@ -201,4 +201,4 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     """``documents`` without those that repeat a passage of a test item, all columns kept."""
     found = repeated_passages(documents.where("doc_id is not null"), benchmark, window)
     hit = found.where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti")
+    return documents.join(hit, "doc_id", "left_anti").select(*documents.columns)

@@ -256,5 +256,5 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` with only the first document of each group of near duplicates, all columns kept."""
     kept = near_duplicates(documents, percent).where("kept").select("doc_id").distinct()
-    named = documents.join(kept.hint("merge"), "doc_id", "left_semi")
+    named = documents.join(kept.hint("merge"), "doc_id", "left_semi").select(*documents.columns)
     return named.unionByName(documents.where("doc_id is null"))

@@ -187,16 +187,23 @@ class Pieces:
         for here in edges[1:]:
             forward.append(max(forward[start] + score for start, score, _ in here))
         found: list[tuple[float, tuple[int, ...]]] = []
-        # An entry: what is reached and still to come (negated), a tie-breaker, the place, the score so far, the ids.
-        waiting, serial = [(-forward[-1], 0, len(word), 0.0, b"")], 0
+        # An entry: the negated score of the whole path, the place, a tie-breaker, the score so far, the pieces so
+        # far. Of paths that score alike (to six decimals), the one nearest to the beginning goes on first, so
+        # that repetitive words don't fan out.
+        waiting, serial = [(-round(forward[-1], 6), len(word), 0, 0.0, None)], 0
         while waiting and len(found) < n:
-            _, _, at, behind, ids = heapq.heappop(waiting)
+            _, at, _, behind, pieces = heapq.heappop(waiting)
             if not at:
-                found.append((behind, tuple(np.frombuffer(ids, np.int32).tolist())))
+                ids = []
+                while pieces:
+                    ids.append(pieces[0])
+                    pieces = pieces[1]
+                found.append((behind, tuple(np.frombuffer(b"".join(ids), np.int32).tolist())))
                 continue
             for start, score, piece in edges[at]:
                 serial += 1
-                heapq.heappush(waiting, (-(forward[start] + score + behind), serial, start, score + behind, piece + ids))
+                whole = -round(forward[start] + score + behind, 6)
+                heapq.heappush(waiting, (whole, start, serial, score + behind, (piece, pieces)))
         return found
 
     def split(self, texts: list[str]) -> list[list[str]]:
