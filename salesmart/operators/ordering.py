@@ -10,6 +10,7 @@ and the rows always come from the same split, even if tasks are retried.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import Window as W
 from salesmart.operators.joins import BROADCAST_ROW_LIMIT
 from salesmart.sources.scratch import materialize
 
+#: Type of the code that :func:`with_position_code` adds.
+POSITION_TYPE = "decimal(38,0)"
+
 _PART = "_range_part"
 _LOCAL = "_range_row"
 
@@ -116,17 +120,17 @@ def running_sum_in_order(
 def with_position_code(
     df: DataFrame, file_col: str = "src_file", line_col: str = "src_line", code_col: str = "_position"
 ) -> DataFrame:
-    """Add one BIGINT that orders rows like (``file_col``, ``line_col``).
+    """Add one whole number that orders rows like (``file_col``, ``line_col``).
 
     The distinct file names (one row per file) are numbered in order and
     joined back, broadcast after a size check; the code is the file's rank
-    in the upper 31 bits and the line (below 2^32) in the lower 32. A single
-    64-bit key lets a per-group minimum run as a hash aggregate and a global
+    times 10^19 plus the line, which no 64-bit line number can reach. A single
+    key lets a per-group minimum run as a hash aggregate and a global
     numbering range-partition on one number, where a (text, number) pair
     would force sorting every row.
     """
     files = df.select(F.col(file_col).alias("_code_file")).distinct()
     ranked = number_small_rows(files, [F.col("_code_file").asc()], "_file_rank", start=0)
     joined = df.join(ranked, df[file_col].eqNullSafe(ranked["_code_file"]))
-    code = F.shiftleft(F.col("_file_rank"), 32) + F.col(line_col)
-    return joined.select(*df.columns, code.alias(code_col))
+    code = F.col("_file_rank").cast("decimal(18,0)") * F.lit(Decimal(10**19)) + F.col(line_col).cast("decimal(19,0)")
+    return joined.select(*df.columns, code.cast(POSITION_TYPE).alias(code_col))

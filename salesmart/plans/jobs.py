@@ -37,7 +37,7 @@ REFRESH_SUMMARY = T.StructType(
 
 
 # Clean orders as a refresh stages them: with their landing position coded as one number.
-STAGED_CLEAN_ORDERS = T.StructType(CLEAN_ORDERS.fields + [T.StructField("_position", T.LongType())])
+STAGED_CLEAN_ORDERS = T.StructType(CLEAN_ORDERS.fields + [T.StructField("_position", T.DecimalType(38, 0))])
 
 
 class KeyViolation(ValueError):
@@ -153,6 +153,9 @@ def full_refresh(
         return None
     orders = store.read_table(spark, paths, "fact_orders")
     figures = check_keys(orders, customers, products)
+    staged = clean.count()
+    if figures["fact_orders"]["rows"] != staged:
+        raise ValueError(f"snapshot {sid} holds {figures['fact_orders']['rows']} of {staged} clean orders")
     store.publish(spark, location, sid, paths)
     return refresh_summary(spark, figures)
 
@@ -195,9 +198,14 @@ def refresh_from_csv(
 def resume_refresh(spark: SparkSession, landed: DataFrame, location: str) -> DataFrame:
     """Finish the newest interrupted refresh of ``location``, or run a new one if none is pending.
 
-    The landed rows must be the ones the interrupted run was given.
+    The landed rows must be the ones the interrupted run was given. An
+    interrupted append is never taken for a refresh: only a refresh stages
+    all clean orders in its folder, as its first step.
     """
-    pending = store.pending_runs(spark, location)
+    pending = [
+        run for run in store.pending_runs(spark, location)
+        if store.table_written(spark, f"{store.snapshot_folder(location, run)}/_clean_orders")
+    ]
     return full_refresh(spark, landed, location, snapshot_id=pending[-1] if pending else None)
 
 

@@ -58,8 +58,9 @@ def read_raw_csv(
 ) -> DataFrame:
     """Landed rows from headed CSV files, with their positions.
 
-    Columns are bound by header name, so files may reorder or add columns;
-    all files of one read share the first file's header.
+    Columns are bound by header name, so files may order them freely or have
+    more. All files of one read must have the same header; one that differs
+    stops the read instead of being misread.
     ``src_file`` is the file name, ``received_at`` its modification time and
     ``src_line`` the record's line in the file (the header is line 1; blank
     lines are not counted). A file may be read in many splits: each split's
@@ -73,6 +74,7 @@ def read_raw_csv(
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
     )
     raw = reader.csv(path)

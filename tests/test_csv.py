@@ -1,5 +1,7 @@
 """Writing landed rows as CSV and reading them back."""
 
+import pytest
+
 from salesmart.sources.raw import read_back_csv, read_raw_csv, write_raw_csv
 from salesmart.schemas import RAW_CSV
 
@@ -55,3 +57,14 @@ def test_columns_bind_by_header_name(spark, tmp_path):
     assert (row["order_id"], row["quantity"], row["unit_price"], row["region"], row["customer_name"]) == (
         "7", "2", " 10 ", "\tnorth ", 'Ann "A" Ltd')
     assert row["src_line"] == 2
+
+
+def test_files_with_different_headers_stop_the_read(spark, tmp_path):
+    # Made-up rows: the second file has its columns in another order.
+    names = "order_id,order_date,customer_name,region,product_name,category,unit_price,quantity".split(",")
+    row = "7,2024-01-01,Ann,North,Pen,Office,10,3".split(",")
+    for file, order in (("a.csv", range(8)), ("b.csv", range(7, -1, -1))):
+        text = "\n".join(",".join(x[i] for i in order) for x in (names, row))
+        (tmp_path / file).write_text(text + "\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_raw_csv(spark, str(tmp_path / "*.csv")).collect()

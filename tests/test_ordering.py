@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.operators.ordering import number_rows, running_sum_in_order
+from salesmart.operators.ordering import number_rows, running_sum_in_order, with_position_code
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -32,3 +32,10 @@ def test_running_sum_matches_window(spark, partitions):
     want = df.select("k", F.row_number().over(W.orderBy(F.col("k").desc())).alias("pos"),
                      F.sum(F.coalesce("v", F.lit(0))).over(w).alias("run"))
     assert sorted(map(tuple, got.select("k", "pos", "run").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_position_code_orders_lines_of_any_number(spark):
+    rows = [("a", 2**32 + 5), ("b", 1), ("a", 1), ("b", 2**62), ("c", 0)]
+    coded = with_position_code(spark.createDataFrame(rows, "src_file string, src_line long"))
+    got = [(r["src_file"], r["src_line"]) for r in coded.orderBy("_position").collect()]
+    assert got == sorted(rows)

@@ -117,3 +117,22 @@ def test_refresh_from_csv_generates_sample_when_landing_is_empty(spark, scratch_
     assert summary.first()["orders"] == 300
     again = jobs.refresh_from_csv(spark, landing, os.path.join(scratch_dir, "star2"))
     assert again.first()["orders"] == 300
+
+
+def test_resume_leaves_an_interrupted_append_alone(spark, scratch_dir, monkeypatch):
+    landed = edge_landed(spark)
+    jobs.full_refresh(spark, landed, scratch_dir)
+    before = store.read_star(spark, scratch_dir)[0].count()
+    write = store.write_table
+
+    def fail_at_orders(df, path):
+        if path.endswith("fact_orders"):
+            raise OSError("made-up failure")
+        write(df, path)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "write_table", fail_at_orders)
+        with pytest.raises(OSError):
+            jobs.incremental_append(spark, landed, scratch_dir)
+    jobs.resume_refresh(spark, landed, scratch_dir)
+    assert store.read_star(spark, scratch_dir)[0].count() == before
