@@ -75,7 +75,7 @@ def parse_whole_number(col: Column) -> Column:
     return F.when(number == F.floor(number), number.try_cast("long"))
 
 
-def parse_quantity(col: Column, default: int = 1) -> Column:
+def parse_quantity(col: Column, default: int | None = 1) -> Column:
     """A decimal quantity truncated toward zero ('2.9' is 2, '-1.5' is -1, '1e1' is 10).
 
     Missing or unparseable text gives ``default``.
@@ -99,3 +99,8 @@ def parse_date(col: Column, formats: Sequence[tuple[str, str]] = DATE_FORMATS) -
 def month_of(col: Column) -> Column:
     """Year and month of a date as 'yyyy-MM' text; NULL stays NULL."""
     return F.date_format(col, "yyyy-MM")
+
+
+def utc_date(col: Column) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86_400).cast("int"))

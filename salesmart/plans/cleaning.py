@@ -21,7 +21,14 @@ DECIMAL product of price and quantity.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.parse import MISSING_TOKENS, parse_date, parse_decimal, parse_quantity, parse_whole_number
+from salesmart.functions.parse import (
+    MISSING_TOKENS,
+    parse_date,
+    parse_decimal,
+    parse_quantity,
+    parse_whole_number,
+    utc_date,
+)
 from salesmart.functions.text import standardise_region
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.expand import repeat_rows
@@ -227,7 +234,7 @@ def field_profile(landed: DataFrame) -> DataFrame:
         "order_id": parse_whole_number,
         "order_date": parse_date,
         "unit_price": parse_decimal,
-        "quantity": lambda c: parse_decimal(c, "decimal(38,18)"),
+        "quantity": lambda c: parse_quantity(c, default=None),
     }
     pairs = []
     for name in ORDER_FIELDS:
@@ -242,13 +249,14 @@ def field_profile(landed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("bad"), F.col("n"))), F.lit(0)).cast("long").alias("unparseable"),
         F.count("value").cast("long").alias("distinct_values"),
     )
-    return profile
+    fields = landed.sparkSession.createDataFrame([(name,) for name in ORDER_FIELDS], "field string")
+    return fields.join(profile, "field", "left").fillna(0)
 
 
 def late_orders(landed: DataFrame, days: int = 30) -> DataFrame:
-    """Clean orders whose kept row landed more than ``days`` whole days after the order date."""
+    """Clean orders whose kept row landed (by the date in UTC) more than ``days`` whole days after the order date."""
     clean = clean_orders(landed, extra_columns=("received_at",))
-    lateness = F.datediff(F.to_date("received_at"), F.col("order_date"))
+    lateness = F.datediff(utc_date(F.col("received_at")), F.col("order_date"))
     return clean.select("order_id", "order_date", "received_at", lateness.alias("lateness_days")).filter(
         F.col("lateness_days") > days
     )
