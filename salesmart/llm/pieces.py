@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ BEST, REMEMBERED = 4, 300_000
 FEWEST_TOGETHER, LONGEST_TOGETHER = 16, 48
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
+#: Leading bits of a hash that a first, cheap test for being a piece looks at.
+FILTER_BITS = 20
 
 # Powers of an odd number and of its inverse modulo 2^64, from the power 0 on, for hashing parts of words.
 _POWERS, _INVERSE = (
@@ -107,11 +110,13 @@ class Pieces:
         return done
 
     @cached_property
-    def _hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, score and id of each piece, by hash."""
-        rows = sorted((int(_prefix_hashes([text])[0, -1]), score, ids) for text, (score, ids) in self.known.items())
+    def _hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, score and id of each piece, by hash, and whether any piece's hash begins with given bits."""
+        rows = sorted((int(_prefix_hashes([text])[-1, 0]), score, ids) for text, (score, ids) in self.known.items())
         ids = np.frombuffer(b"".join([x[2] for x in rows]), np.int32)
-        return np.array([x[0] for x in rows], np.uint64), np.array([x[1] for x in rows]), ids
+        hashes, possible = np.array([x[0] for x in rows], np.uint64), np.zeros(1 << FILTER_BITS, bool)
+        possible[hashes >> np.uint64(64 - FILTER_BITS)] = True
+        return hashes, np.array([x[1] for x in rows]), ids, possible
 
     def learn(self, words: set[str]) -> None:
         """Segment many new words at once, those of one length together; see :meth:`segment`."""
@@ -128,19 +133,22 @@ class Pieces:
                 self.segment(word)
 
     def _learn_alike(self, words: list[str], length: int) -> None:
-        hashes, scores, ids = self._hashed
+        hashes, scores, ids, possible = self._hashed
         sums, n = _prefix_hashes(words), len(words)
         best, second = np.full((2, length + 1, n), -np.inf)
         best[0] = 0
         back, piece = np.zeros((2, length + 1, n), np.int32)
         for end in range(1, length + 1):
             for start in range(max(0, end - self.longest), end):
-                asked = (sums[:, end] - sums[:, start]) * _INVERSE[start]
+                asked = (sums[end] - sums[start]) * _INVERSE[start]
+                known = np.flatnonzero(possible[asked >> np.uint64(64 - FILTER_BITS)] & (best[start] > -np.inf))
+                asked = asked[known]
                 at = np.minimum(np.searchsorted(hashes, asked), len(hashes) - 1)
-                known = np.flatnonzero((hashes[at] == asked) & (best[start] > -np.inf))
+                found = hashes[at] == asked
+                known, at = known[found], at[found]
                 if not len(known):
                     continue
-                score, at = scores[at[known]], at[known]
+                score = scores[at]
                 reached, before = best[start, known] + score, best[end, known]
                 second[end, known] = np.maximum(
                     np.minimum(before, reached), np.maximum(second[end, known], second[start, known] + score)
@@ -209,10 +217,11 @@ class Pieces:
     def split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all of them learned."""
         found = [_WORDS.findall((" " + text).replace(" ", SPACE)) if text else [] for text in texts]
-        if new := {word for words in found for word in words if word not in self.words}:
+        distinct = set(chain.from_iterable(found))
+        if new := distinct.difference(self.words):
             self.learn(new)
             if len(self.words) <= len(new):  # the others were forgotten to make room
-                self.learn({word for words in found for word in words} - self.words.keys())
+                self.learn(distinct.difference(self.words))
         return found
 
     def encode(self, words: list[str], n: int = 1) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
@@ -222,13 +231,15 @@ class Pieces:
         words whose second-best segmentation costs least. An edit (start,
         length, ids) replaces that part of the best ids.
         """
-        done = list(map(self.words.__getitem__, words))
-        data, total = b"".join([x[0] for x in done]), math.fsum([x[1] for x in done])
-        if n < 2 or not words:
+        if not words:
+            return b"", 0.0, []
+        parts, scores, second_costs = zip(*map(self.words.__getitem__, words))
+        data, total = b"".join(parts), math.fsum(scores)
+        if n < 2:
             return data, total, []
-        costs = np.array([x[2] for x in done])
+        costs = np.array(second_costs)
         likely = np.sort(np.argpartition(costs, n - 2)[: n - 1]) if len(costs) >= n else np.arange(len(costs))
-        starts = np.cumsum([0, *[len(x[0]) // 4 for x in done]])
+        starts = np.cumsum([0, *map(len, parts)]) // 4
         ranked: list[tuple[float, list]] = [(0.0, [])]
         for i in likely:
             choices = self.ranked.get(words[i]) or self.best_segmentations(words[i], n)
@@ -259,10 +270,10 @@ class Pieces:
 
 
 def _prefix_hashes(words: list[str]) -> np.ndarray:
-    """For words of one length, the hash of each one's first 0, 1, 2, ... characters."""
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), -1)
-    sums = np.zeros((len(words), codes.shape[1] + 1), np.uint64)
-    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _POWERS[: codes.shape[1]], axis=1, out=sums[:, 1:])
+    """For words of one length, the hashes of their first 0, 1, 2, ... characters: a row for each number of characters."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), -1).T
+    sums = np.zeros((len(codes) + 1, len(words)), np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _POWERS[: len(codes), None], axis=0, out=sums[1:])
     return sums
 
 
