@@ -26,7 +26,7 @@ LEAST_SIMILARITY = 0.8
 def signature_bands(line: Column) -> Column:
     """Hashes of each two successive minimums of a line's signature; empty for lines of one word or none."""
     shingles = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{WORD_SHINGLE - 1}}}))"), F.lit(1))
-    hashes = F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x))))
+    hashes = F.sort_array(F.transform(shingles, lambda x: F.xxhash64(x)))
 
     def first_of_range(found: Column) -> Column:
         def is_first(x: Column, i: Column) -> Column:
