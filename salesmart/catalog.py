@@ -9,12 +9,14 @@ the input folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.plans import analytics, cleaning, estimates, jobs, modelling, reports, synthetic
 from salesmart.operators import quality, sampling
 from salesmart.operators.ordering import with_position_code
-from salesmart.schemas import STAR_TABLES
-from salesmart.sources import raw, scratch
+from salesmart.schemas import REJECTED_ROWS, STAR_TABLES
+from salesmart.sources import raw, scratch, store
 
 
 def _path(folder: str, table: str) -> str:
@@ -34,6 +36,13 @@ def star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFr
     )
 
 
+def _written(table: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """Write a table with a fixed schema into a new folder and read back what was written."""
+    path = scratch.work_folder(table.sparkSession, name)
+    store.write_table(table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]), path)
+    return table.sparkSession.read.schema(schema).parquet(path)
+
+
 # Landed rows and cleaning.
 
 
@@ -58,8 +67,8 @@ def standardise_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed row cleaning leaves out, with the first reason that applies."""
-    return cleaning.rejected_rows(landed(spark, folder))
+    """Write every landed row that cleaning leaves out to a quarantine table, with the first reason that applies."""
+    return _written(cleaning.rejected_rows(landed(spark, folder)), REJECTED_ROWS, "rejected-rows")
 
 
 def conflicting_order_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,25 +95,28 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean orders computed once and cut from their lineage, for jobs that read them several times."""
+    """Clean orders computed once and stored by column, for jobs that read some columns several times."""
     coded = with_position_code(landed(spark, folder))
-    return scratch.materialize(cleaning.clean_orders(coded, extra_columns=("_position",)))
+    return _written(cleaning.clean_orders(coded, extra_columns=("_position",)), jobs.STAGED_CLEAN_ORDERS, "clean-orders")
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension built from the landed rows."""
-    return modelling.build_customers(_clean_staged(spark, folder))
+    """Write the customer dimension built from the landed rows."""
+    customers = modelling.build_customers(_clean_staged(spark, folder))
+    return _written(customers, STAR_TABLES["dim_customer"], "dim-customer")
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension built from the landed rows."""
-    return modelling.build_products(_clean_staged(spark, folder))
+    """Write the product dimension built from the landed rows."""
+    products = modelling.build_products(_clean_staged(spark, folder))
+    return _written(products, STAR_TABLES["dim_product"], "dim-product")
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order fact built from the landed rows, with surrogate keys."""
+    """Write the order fact built from the landed rows, with surrogate keys."""
     clean = _clean_staged(spark, folder)
-    return modelling.build_fact(clean, modelling.build_customers(clean), modelling.build_products(clean))
+    orders = modelling.build_fact(clean, modelling.build_customers(clean), modelling.build_products(clean))
+    return _written(orders, STAR_TABLES["fact_orders"], "fact-orders")
 
 
 def refresh_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,3 +89,13 @@ STAR_TABLES = {
     "dim_product": DIM_PRODUCT,
     "fact_orders": FACT_ORDERS,
 }
+
+# Landed rows that cleaning leaves out, and why.
+REJECTED_ROWS = T.StructType(
+    [
+        T.StructField("src_file", T.StringType()),
+        T.StructField("src_line", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
