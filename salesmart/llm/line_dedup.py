@@ -1,10 +1,12 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a collection of documents.
 
-Lines are compared as sets of character shingles. A line's signature takes the
-smallest hash in each of several equal ranges of hash values, so one pass over
-its shingles gives all of them, and two successive minimums make a band. Lines
-that meet in a band are confirmed by the exact Jaccard similarity of their full
-sets, and one line of each connected component stays. Everything runs as
+Lines are compared as sets of character shingles. A line's signature holds one
+minimum for each of several equal ranges of hash values, so one pass over its
+shingles gives most of them; a range that no shingle falls into takes the
+minimum of a hash of its own over all shingles. Two lines agree in a minimum
+with a probability of their Jaccard similarity, whatever their length. Lines
+that meet in a band of minimums are confirmed by the exact similarity of their
+full sets, and one line of each connected component stays. Everything runs as
 DataFrame operations.
 """
 
@@ -15,44 +17,70 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.spans import evaluated_once
 from salesmart.llm.tables import stored
 
-#: Characters per shingle in the exact comparison, and in the signature, whose shingles begin at words.
-SHINGLE, WORD_SHINGLE = 5, 12
-#: Equal ranges of hash values whose minimums make the signature, as a power of two.
-RANGE_BITS = 3
+#: Characters per shingle.
+SHINGLE = 5
+#: Equal ranges of hash values, one for each minimum of the signature, as a power of two.
+RANGE_BITS = 5
+#: Minimums per band. Each minimum is in two bands, which share no other.
+BAND_MINIMUMS = 4
+#: Pairs that one task compares, about.
+TASK_PAIRS = 5_000
 #: Share of common shingles from which two lines count as the same.
 LEAST_SIMILARITY = 0.8
 
 
+def line_shingles(line: Column) -> Column:
+    """A line's character shingles in lower case, repeats included; a shorter line is its only shingle."""
+    low = F.lower(line)
+    found = F.regexp_extract_all(low, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.length(low) < SHINGLE, F.array(low)).otherwise(found)
+
+
+def band_places() -> list[list[int]]:
+    """The minimums that make each band: neighbours, and those at equal distances."""
+    n = 1 << RANGE_BITS
+    apart = n // BAND_MINIMUMS
+    near = [list(range(i, i + BAND_MINIMUMS)) for i in range(0, n, BAND_MINIMUMS)]
+    return near + [list(range(i, n, apart)) for i in range(apart)]
+
+
 def signature_bands(line: Column) -> Column:
-    """Hashes of each two successive minimums of a line's signature; empty for lines of one word or none."""
-    shingles = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{WORD_SHINGLE - 1}}}))"), F.lit(1))
-    hashes = F.sort_array(F.transform(shingles, lambda x: F.xxhash64(x)))
+    """A hash of each band of a line's signature."""
+    hashes = F.sort_array(F.transform(line_shingles(line), lambda x: F.xxhash64(x)))
 
-    def first_of_range(found: Column) -> Column:
-        def is_first(x: Column, i: Column) -> Column:
-            before = F.get(found, i - 1)
-            return (i == 0) | (F.shiftright(x, 64 - RANGE_BITS) != F.shiftright(before, 64 - RANGE_BITS))
+    def range_of(x: Column) -> Column:
+        return F.shiftright(x, 64 - RANGE_BITS)
 
-        return F.filter(found, is_first)
+    def minimums(found: Column) -> Column:
+        firsts = F.filter(found, lambda x, i: (i == 0) | (range_of(x) != range_of(F.get(found, i - 1))))
 
-    def pairs(least: Column) -> Column:
-        return F.transform(F.slice(least, 2, 1 << RANGE_BITS), lambda x, i: F.xxhash64(x, F.get(least, i)))
+        def of_range(both: Column) -> Column:
+            def least(i: Column) -> Column:
+                own = F.get(both["firsts"], F.array_position(both["ranges"], i).cast("int") - 1)
+                return F.coalesce(own, F.array_min(F.transform(found, lambda x: F.xxhash64(x, i))))
 
-    return evaluated_once(evaluated_once(hashes, first_of_range), pairs)
+            half = 1 << (RANGE_BITS - 1)
+            return F.transform(F.sequence(F.lit(-half).cast("long"), F.lit(half - 1).cast("long")), least)
 
+        return evaluated_once(
+            evaluated_once(firsts, lambda x: F.struct(x.alias("firsts"), F.transform(x, range_of).alias("ranges"))), of_range
+        )
 
-def line_similarity(a: Column, b: Column) -> Column:
-    """Exact Jaccard similarity of two lines' character shingles; a shorter line is its only shingle."""
+    def bands(least: Column) -> Column:
+        return F.array(*[F.xxhash64(F.lit(i), *[F.get(least, F.lit(k)) for k in at]) for i, at in enumerate(band_places())])
 
-    def shingles(line: Column) -> Column:
-        found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-        return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(found))
+    return evaluated_once(evaluated_once(hashes, minimums), bands)
+
+
+def line_similarity(a: Column, b: Column) -> Column:
+    """Exact Jaccard similarity of two lines' sets of character shingles."""
 
     def share(both: Column) -> Column:
         common = F.size(F.array_intersect(both["a"], both["b"]))
         return common / (F.size(both["a"]) + F.size(both["b"]) - common)
 
-    return evaluated_once(F.struct(shingles(F.lower(a)).alias("a"), shingles(F.lower(b)).alias("b")), share)
+    sets = [F.array_distinct(line_shingles(x)) for x in (a, b)]
+    return evaluated_once(F.struct(sets[0].alias("a"), sets[1].alias("b")), share)
 
 
 def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -67,18 +95,24 @@ def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
     )
     lines = lines.where(F.btrim("line", F.lit(" \t\r\x0b\f")) != "").withColumn("key", F.xxhash64("line"))
 
-    # Lines that meet in a band are compared with the one of smallest key; the rest follows from the components.
     bands = stored(lines.select("key", F.explode(signature_bands(F.col("line"))).alias("band")), "line-bands")
     met = bands.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("far")).where("hub < far")
-    pairs = bands.join(met.select("band", "hub"), "band").where("key != hub").select("key", "hub").distinct()
-    pairs = stored(pairs, "line-pairs")
+    meetings = stored(bands.join(met.select("band", "hub"), "band"), "line-meetings")
     # What repeats grows with the corpus, so these joins are planned alike at every size.
-    asked = pairs.select("key").union(pairs.select("hub")).distinct()
+    asked = meetings.select("key").distinct()
     texts = lines.select("key", "line").join(asked.hint("merge"), "key", "left_semi")
     texts = stored(texts.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
-    compared = pairs.join(texts, "key").join(texts.toDF("hub", "hub_line"), "hub")
-    linked = compared.where(line_similarity(F.col("line"), F.col("hub_line")) >= least).select("key", "hub")
-    groups = connected_components(linked)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        # Pairs are small and slow to compare, so their number decides how far they are spread.
+        spread = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
+        compared = spread.join(texts, "key").join(texts.toDF("hub", "hub_line"), "hub")
+        alike = line_similarity(F.col("line"), F.col("hub_line")) >= least
+        return stored(compared.where(alike).select("key", "hub"), "line-links")
+
+    # Lines are compared with the one of smallest key; the rest follows from the components.
+    links = linked(stored(meetings.where("key != hub").select("key", "hub").distinct(), "line-pairs"))
+    groups = connected_components(links)
 
     places = lines.select("key", "doc_id", "place")
     firsts = places.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))

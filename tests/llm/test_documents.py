@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, line_dedup, near_dedup, repeated_passages, toxicity
 from salesmart.llm.components import connected_components
@@ -110,6 +111,26 @@ def test_repeated_lines_leave_the_first_of_each_kind(spark):
     assert got == {1: rows[0][1], 2: "unique words here\n\n  ", 3: "", 4: None, 5: "", 6: ""}
 
 
+def test_short_and_unspaced_lines_meet(spark):
+    # Made-up lines, each followed by a near copy.
+    lines = [
+        "COPYRIGHT", "Copyright", "Terms of service", "Terms of service.", "ok", "OK", "Read more", "read More",
+        "https://example.org/a/long/path/to/some/page?id=12345", "https://example.org/a/long/path/to/some/page?id=12346",
+        "これは空白のない長い一行の文章でありその終わりだけが違う", "これは空白のない長い一行の文章でありその終わりだけが違う。",
+    ]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert got == {i: "" if i % 2 else line for i, line in enumerate(lines)}
+
+
+def test_few_similar_short_lines_are_missed(spark):
+    # Made-up pairs of lines with 18 shingles each, of which they share 16: a similarity of 0.8, the least that counts.
+    lines = [f"{i:05}{i * 7919 % 100003:06}{i * 104729 % 1000003:07}abcd" for i in range(2000)]
+    table = spark.createDataFrame([(x, x[:-2] + "yz") for x in lines], "a string, b string")
+    a, b = (line_dedup.signature_bands(F.col(x)) for x in "ab")
+    assert table.where(~F.arrays_overlap(a, b)).count() < 20
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7000, 7000), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
