@@ -23,6 +23,8 @@ SHINGLE = 5
 RANGE_BITS = 5
 #: Minimums per band. Each minimum is in two bands, which share no other.
 BAND_MINIMUMS = 4
+#: Lines of a band that are paired in one task at a time, at most.
+BLOCK_LINES = 1_024
 #: Pairs that one task compares, about.
 TASK_PAIRS = 5_000
 #: Share of common shingles from which two lines count as the same.
@@ -83,6 +85,27 @@ def line_similarity(a: Column, b: Column) -> Column:
     return evaluated_once(F.struct(sets[0].alias("a"), sets[1].alias("b")), share)
 
 
+def unlinked_pairs(meetings: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, hub) for any two lines of a band that belong to different groups so far.
+
+    ``meetings`` holds band, key and hub, repeats allowed. Pairs with the
+    band's hub are left out. A large band is cut into blocks, and each pair of
+    blocks is joined by a key of its own.
+    """
+    rest = meetings.where("key != hub").select("band", "key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left")
+    rest = stored(rest.select("band", "key", F.coalesce("root", "key").alias("root")), "line-rest")
+    parts = F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("parts")
+    several = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), parts).where("low < high")
+    mine = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int").alias("mine")
+    cut = rest.join(several.select("band", "parts"), "band").select("band", "key", "root", "parts", mine)
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cut = cut.select("key", "root", "mine", "other", F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
+    again = cut.toDF("hub", "hub_root", "hub_mine", "hub_other", "block")
+    # Lines of one block meet where it is paired with itself, others where their two blocks are.
+    pairs = cut.join(again, "block").where("hub < key and root != hub_root and other = hub_mine and mine = hub_other")
+    return pairs.select("key", "hub").distinct()
+
+
 def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """(doc_id, places): the lines of each document that repeat an earlier one, counted from 0.
 
@@ -110,9 +133,10 @@ def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
         alike = line_similarity(F.col("line"), F.col("hub_line")) >= least
         return stored(compared.where(alike).select("key", "hub"), "line-links")
 
-    # Lines are compared with the one of smallest key; the rest follows from the components.
+    # Comparing with the line of smallest key joins most lines of a band; only what is still apart is paired in full.
     links = linked(stored(meetings.where("key != hub").select("key", "hub").distinct(), "line-pairs"))
-    groups = connected_components(links)
+    more = linked(stored(unlinked_pairs(meetings, connected_components(links)), "line-pairs"))
+    groups = connected_components(links.union(more))
 
     places = lines.select("key", "doc_id", "place")
     firsts = places.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))

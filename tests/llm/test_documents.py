@@ -131,6 +131,16 @@ def test_few_similar_short_lines_are_missed(spark):
     assert table.where(~F.arrays_overlap(a, b)).count() < 20
 
 
+def test_lines_unlike_the_hub_of_their_band_are_compared(spark, monkeypatch):
+    # Every line is in one band, cut into blocks of two lines.
+    monkeypatch.setattr(line_dedup, "signature_bands", lambda line: F.array(F.length(line) * 0))
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 2)
+    lines = [_text(20 * i, 12) + end for i in range(6) for end in ("", " x", " x, y")]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(table).collect()}
+    assert gone == {i for i in range(18) if i % 3}
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7000, 7000), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
