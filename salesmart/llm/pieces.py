@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import in_slices
 
 SPACE = "▁"
-#: Segmentations per text, and words that a worker remembers.
+#: Segmentations per text, and words that a worker remembers from earlier texts.
 BEST, REMEMBERED = 4, 300_000
-#: Words of one length are segmented together from this number on, up to this length.
-FEWEST_TOGETHER, LONGEST_TOGETHER = 16, 48
+#: Words of one length are segmented together from this number on, at most so many at once, up to this length.
+FEWEST_TOGETHER, MOST_TOGETHER, LONGEST_TOGETHER = 16, 100_000, 48
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 #: Leading bits of a hash that a first, cheap test for being a piece looks at.
@@ -104,8 +104,6 @@ class Pieces:
         while at:
             ids.append(pieces[at])
             at = back[at]
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
         done = self.words[word] = b"".join(ids[::-1]), best[-1], best[-1] - second[-1]
         return done
 
@@ -120,14 +118,13 @@ class Pieces:
 
     def learn(self, words: set[str]) -> None:
         """Segment many new words at once, those of one length together; see :meth:`segment`."""
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words.clear()
         by_length: dict[int, list[str]] = {}
         for word in words:
             by_length.setdefault(len(word), []).append(word)
         for length, alike in by_length.items():
             if length <= LONGEST_TOGETHER and len(alike) >= FEWEST_TOGETHER:
-                self._learn_alike(alike, length)
+                for begin in range(0, len(alike), MOST_TOGETHER):
+                    self._learn_alike(alike[begin : begin + MOST_TOGETHER], length)
         for word in words:
             if word not in self.words:
                 self.segment(word)
@@ -215,13 +212,14 @@ class Pieces:
         return found
 
     def split(self, texts: list[str]) -> list[list[str]]:
-        """The words of each text, all of them learned."""
+        """The words of each text, all of them learned and remembered until the next call, however many they are."""
         found = [_WORDS.findall((" " + text).replace(" ", SPACE)) if text else [] for text in texts]
         distinct = set(chain.from_iterable(found))
-        if new := distinct.difference(self.words):
-            self.learn(new)
-            if len(self.words) <= len(new):  # the others were forgotten to make room
-                self.learn(distinct.difference(self.words))
+        new = distinct.difference(self.words)
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
+            new = distinct
+        self.learn(new)
         return found
 
     def encode(self, words: list[str], n: int = 1) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
