@@ -7,7 +7,7 @@ what the assistant says. Everything runs as DataFrame operations.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turn numbers in one example; longer dialogues continue in further parts.
@@ -33,8 +33,10 @@ def rotate_perspectives(
     ``conversations`` needs conv_id, turn, role and text. Returns conv_id,
     speaker, part, text and mask: an array of (start, end) in characters, end
     exclusive, that covers the speaker's own words and the mark that ends
-    them. A dialogue is cut after every ``part_turns`` turn numbers, and a
-    part in which the speaker says nothing is left out.
+    them. A dialogue is cut after every ``part_turns`` turn numbers. Every
+    participant gets every part, with an empty mask where they say nothing. A
+    later part begins with all that narrators said before it and with the last
+    turn of a participant before it, which the mask leaves out.
 
     Turns are ordered by number, then role and text; exact repeats count once.
     A null text is an empty turn; rows without conv_id, turn or role are left
@@ -46,9 +48,23 @@ def rotate_perspectives(
     turns = conversations.where("conv_id is not null and turn is not null and role is not null")
     turns = turns.select("conv_id", "turn", plain("role"), plain("text")).distinct()
     part = F.floor(F.col("turn") / part_turns).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    turn, told = F.struct("turn", "role", "text"), F.col("role").isin(*narrators)
+    parts = turns.groupBy("conv_id", part).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+
+    # What later parts repeat: few turns, so only these pass through a window over the whole dialogue.
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = turns.groupBy("conv_id", part).agg(F.collect_list(F.when(told, turn)).alias("told"), F.max(F.when(~told, turn)).alias("last"))
+    last = F.last("last", ignorenulls=True).over(before)
+    repeated = F.concat(F.flatten(F.collect_list("told").over(before)), F.filter(F.array(last), lambda x: x.isNotNull()))
+    heads = ends.select("conv_id", "part", F.array_sort(repeated).alias("head")).where(F.size("head") > 0)
+    parts = parts.join(heads, ["conv_id", "part"], "left").select(
+        "conv_id", "part", F.coalesce(F.size("head"), F.lit(0)).alias("n_head"),
+        F.when(F.col("head").isNull(), F.col("turns")).otherwise(F.concat("head", "turns")).alias("turns"),
+    )
+    own = F.transform("turns", lambda x, i: x.withField("again", i < F.col("n_head")))
+    parts = parts.select("conv_id", "part", own.alias("turns"))
     speakers = turns.where(~F.col("role").isin(*narrators)).select("conv_id", F.col("role").alias("speaker")).distinct()
-    views = parts.join(speakers, "conv_id").where(F.exists("turns", lambda x: x["role"] == F.col("speaker")))
+    views = parts.join(speakers, "conv_id")
 
     speaker = F.col("speaker")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
@@ -57,7 +73,7 @@ def rotate_perspectives(
         begin = done["at"] + F.length(_header(x["role"], speaker, narrators))
         end = begin + F.length(x["text"]) + len(END)
         span = F.array(F.struct(begin.cast("int").alias("start"), end.cast("int").alias("end")))
-        mask = F.when(x["role"] == speaker, F.concat(done["mask"], span)).otherwise(done["mask"])
+        mask = F.when((x["role"] == speaker) & ~x["again"], F.concat(done["mask"], span)).otherwise(done["mask"])
         return F.struct(end.cast("int").alias("at"), mask.cast("array<struct<start:int,end:int>>").alias("mask"))
 
     text = F.array_join(F.transform("turns", lambda x: F.concat(_header(x["role"], speaker, narrators), x["text"], F.lit(END))), "")
