@@ -32,8 +32,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as SentencePiece ids."""
-    return pieces.encode_documents(docs, tokenizer_path(), n=1).select("doc_id", "ids")
+    """Documents as SentencePiece ids, with their next best segmentations and whether the ids decode to the text."""
+    return pieces.encode_documents(docs, tokenizer_path())
 
 
 STAGES = [
