@@ -44,7 +44,7 @@ MISSING_TOKENS = (
 # costs a thrown exception. Any time of day is dropped.
 DATE_FORMATS = (
     ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
-    ("yyyy-M-d HH:mm:ss", r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}$"),
+    ("yyyy-M-d HH:mm:ss[.SSSSSSSSS]", r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"),
 )
 
 # Plain or scientific decimal notation: the text java.math.BigDecimal reads.

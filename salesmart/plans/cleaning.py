@@ -3,8 +3,9 @@
 Rules, applied to rows whose missing-value tokens are already NULL:
 
 * ``order_id`` must be a decimal number with a whole BIGINT value.
-* ``order_date`` must read as ``yyyy-M-d`` or ``yyyy-M-d HH:mm:ss`` and name a
-  real calendar date; the time of day is dropped.
+* ``order_date`` must read as ``yyyy-M-d`` or ``yyyy-M-d HH:mm:ss``, with or
+  without fractional seconds, and name a real calendar date; the time of day
+  is dropped.
 * ``unit_price`` is a decimal number (padding and exponent allowed), kept as
   DECIMAL(18,4).
 * ``quantity`` parses like the price and truncates toward zero; missing or
@@ -304,8 +305,8 @@ def _sql_date(expr: str) -> str:
     day = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
     return (
         f"CASE WHEN regexp_full_match({expr}, '{day}') THEN CAST(TRY_STRPTIME({expr}, '%Y-%m-%d') AS DATE) "
-        f"WHEN regexp_full_match({expr}, '{day} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
-        f"THEN CAST(TRY_STRPTIME({expr}, '%Y-%m-%d %H:%M:%S') AS DATE) END"
+        f"WHEN regexp_full_match({expr}, '{day} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?') "
+        f"THEN CAST(TRY_STRPTIME(split_part({expr}, '.', 1), '%Y-%m-%d %H:%M:%S') AS DATE) END"
     )
 
 

@@ -68,6 +68,10 @@ def test_price_is_decimal_or_null(spark):
         ("2024-01-05", datetime.date(2024, 1, 5)),
         ("2024-1-5", datetime.date(2024, 1, 5)),
         ("2024-01-05 13:45:00", datetime.date(2024, 1, 5)),
+        ("2024-1-5 13:45:00.5", datetime.date(2024, 1, 5)),
+        ("2024-03-01 10:11:12.000000", datetime.date(2024, 3, 1)),
+        ("2024-03-01 10:11:12.", None),
+        ("2024-02-30 10:11:12.000000", None),
         ("2024-02-30", None),
         ("2025-13-01", None),
         ("01/01/2023", None),
