@@ -1,8 +1,9 @@
 """The text operators as jobs over a folder of tables, each a function of (session, folder).
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, toxic), ``benchmark.parquet`` (item_id, text) and
-``conversations.parquet`` (conv_id, turn, role, text).
+``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet`` (item_id,
+text), ``conversations.parquet`` (conv_id, turn, role, text) and
+``embeddings.parquet`` (vec_id, embedding).
 """
 
 import os
@@ -17,9 +18,11 @@ from salesmart.llm import (
     near_dedup,
     personal_data,
     pieces,
+    quality,
     repeated_passages,
     secrets,
     toxicity,
+    whitening,
 )
 from salesmart.llm.spans import count_of, listed, merge_spans
 from salesmart.llm.tables import read_table
@@ -94,3 +97,17 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality with a model that never saw a quarter of the labels."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.fit_classifier(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = quality.score_documents(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's leading principal components, scaled to unit variance."""
+    return whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
