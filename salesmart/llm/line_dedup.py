@@ -1,113 +1,218 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a collection of documents.
 
-Lines are compared as sets of character shingles. A line's signature holds one
-minimum for each of several equal ranges of hash values, so one pass over its
-shingles gives most of them; a range that no shingle falls into takes the
-minimum of a hash of its own over all shingles. Two lines agree in a minimum
-with a probability of their Jaccard similarity, whatever their length. Lines
-that meet in a band of minimums are confirmed by the exact similarity of their
-full sets, and one line of each connected component stays. Everything runs as
-DataFrame operations.
+Lines are compared as sets of character shingles. A line's signature holds the
+minimums of many hash functions over all its shingles, whatever its length, and
+two lines agree in a minimum with a probability of their Jaccard similarity.
+Lines that meet in a band of minimums form a group, and every two lines of a
+group are compared unless links join them already: first by signature, then
+exactly. One line of each connected component stays.
+
+Signatures and comparisons run over many lines at once in numpy; everything
+else is DataFrame operations.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.spans import evaluated_once
 from salesmart.llm.tables import stored
+from salesmart.llm.words import in_slices, mix
 
 #: Characters per shingle.
 SHINGLE = 5
-#: Equal ranges of hash values, one for each minimum of the signature, as a power of two.
-RANGE_BITS = 5
-#: Minimums per band. Each minimum is in two bands, which share no other.
-BAND_MINIMUMS = 4
-#: Lines of a band that are paired in one task at a time, at most.
-BLOCK_LINES = 1_024
-#: Pairs that one task compares, about.
-TASK_PAIRS = 5_000
+#: Hash functions, and minimums per band. Each minimum is in two bands, with its neighbours and with others at equal
+#: distances; a pair of similarity 0.8 misses every band about 8 times in 1,000, one of 0.85 once.
+MINIMUMS, BAND_MINIMUMS = 40, 5
+#: Lines and characters that are compared in one group at a time, at most (one long line excepted).
+BLOCK_LINES, BLOCK_CHARACTERS = 2_048, 1_000_000
 #: Share of common shingles from which two lines count as the same.
 LEAST_SIMILARITY = 0.8
+#: Two lines are told apart by signature when they agree in so many standard errors fewer minimums than they should.
+ERRORS = 4.0
 
+_MULTIPLIERS = np.random.default_rng(23).integers(0, 2**63, MINIMUMS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CHARACTERS = np.random.default_rng(29).integers(0, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-def line_shingles(line: Column) -> Column:
-    """A line's character shingles in lower case, repeats included; a shorter line is its only shingle."""
-    low = F.lower(line)
-    found = F.regexp_extract_all(low, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(low) < SHINGLE, F.array(low)).otherwise(found)
-
-
-def band_places() -> list[list[int]]:
-    """The minimums that make each band: neighbours, and those at equal distances."""
-    n = 1 << RANGE_BITS
-    apart = n // BAND_MINIMUMS
-    near = [list(range(i, i + BAND_MINIMUMS)) for i in range(0, n, BAND_MINIMUMS)]
-    return near + [list(range(i, n, apart)) for i in range(apart)]
-
-
-def signature_bands(line: Column) -> Column:
-    """A hash of each band of a line's signature."""
-    hashes = F.sort_array(F.transform(line_shingles(line), lambda x: F.xxhash64(x)))
-
-    def range_of(x: Column) -> Column:
-        return F.shiftright(x, 64 - RANGE_BITS)
-
-    def minimums(found: Column) -> Column:
-        firsts = F.filter(found, lambda x, i: (i == 0) | (range_of(x) != range_of(F.get(found, i - 1))))
 
-        def of_range(both: Column) -> Column:
-            def least(i: Column) -> Column:
-                own = F.get(both["firsts"], F.array_position(both["ranges"], i).cast("int") - 1)
-                return F.coalesce(own, F.array_min(F.transform(found, lambda x: F.xxhash64(x, i))))
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's shingles in lower case, repeats included, and where each line's begin (and the end).
 
-            half = 1 << (RANGE_BITS - 1)
-            return F.transform(F.sequence(F.lit(-half).cast("long"), F.lit(half - 1).cast("long")), least)
-
-        return evaluated_once(
-            evaluated_once(firsts, lambda x: F.struct(x.alias("firsts"), F.transform(x, range_of).alias("ranges"))), of_range
-        )
-
-    def bands(least: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(i), *[F.get(least, F.lit(k)) for k in at]) for i, at in enumerate(band_places())])
-
-    return evaluated_once(evaluated_once(hashes, minimums), bands)
-
-
-def line_similarity(a: Column, b: Column) -> Column:
-    """Exact Jaccard similarity of two lines' sets of character shingles."""
+    A line shorter than a shingle is its only shingle. Lines aren't empty.
+    """
+    low = pc.utf8_lower(lines)
+    length = pc.utf8_length(low).to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = np.frombuffer("".join(low.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    codes = np.append(codes, np.zeros(SHINGLE - 1, np.uint64))
+    first = np.cumsum(length) - length
+    hashes = sum(codes[k : len(codes) - SHINGLE + 1 + k] * _CHARACTERS[k] for k in range(SHINGLE))
+    for size in range(1, SHINGLE):  # what follows a short line isn't part of it
+        at = first[length == size]
+        hashes[at] = sum(codes[at + k] * _CHARACTERS[k] for k in range(size))
+    count = np.maximum(length - SHINGLE + 1, 1)
+    begin = np.append(0, np.cumsum(count))
+    return mix(hashes[np.repeat(first - begin[:-1], count) + np.arange(begin[-1])]), begin
+
+
+def signatures(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The minimum of each hash function over each line's shingles, a row per line."""
+    least = np.empty((len(begin) - 1, len(_MULTIPLIERS)), np.uint64)
+    for i, multiplier in enumerate(_MULTIPLIERS):
+        least[:, i] = np.minimum.reduceat(shingles * multiplier, begin[:-1])
+    return least
+
+
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """A hash of each band of each signature."""
+    apart = MINIMUMS // BAND_MINIMUMS
+    layouts = [least.reshape(-1, apart, BAND_MINIMUMS), least.reshape(-1, BAND_MINIMUMS, apart).transpose(0, 2, 1)]
+    members = np.concatenate(layouts, axis=1)
+    keys = np.broadcast_to(np.arange(2 * apart, dtype=np.uint64), members.shape[:2])
+    for i in range(BAND_MINIMUMS):
+        keys = mix(keys + members[:, :, i], 1)
+    return keys.view(np.int64)
+
+
+def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(band, key) for each band of each line, once for lines that repeat within a slice."""
+    for batch in batches:
+        for part in in_slices(batch, "line"):
+            part = part.take(pa.array(np.unique(part.column("key").to_numpy(), return_index=True)[1]))
+            bands = band_keys(signatures(*line_shingles(part.column("line"))))
+            keys = np.repeat(part.column("key").to_numpy(), bands.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(bands.ravel()), pa.array(keys)], ["band", "key"])
+
+
+def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of bands that hold several lines, once each, from rows sorted by band and key.
+
+    The first and last band of a task may go on in another one, so they stay.
+    """
+    held, held_shared, first = np.zeros((0, 2), np.int64), np.zeros(0, bool), None
+    for batch in batches:
+        rows = np.concatenate([held, np.stack([batch.column(x).to_numpy() for x in ("band", "key")], axis=1)])
+        if not len(rows):
+            continue
+        first = rows[0, 0] if first is None else first
+        rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))]
+        same = rows[1:, 0] == rows[:-1, 0]
+        shared = np.append(held_shared if len(held) else False, same) | np.append(same, False) | (rows[:, 0] == first)
+        yield _band_batch(rows[:-1][shared[:-1]])
+        held, held_shared = rows[-1:], shared[-1:]
+    yield _band_batch(held)
 
-    def share(both: Column) -> Column:
-        common = F.size(F.array_intersect(both["a"], both["b"]))
-        return common / (F.size(both["a"]) + F.size(both["b"]) - common)
 
-    sets = [F.array_distinct(line_shingles(x)) for x in (a, b)]
-    return evaluated_once(F.struct(sets[0].alias("a"), sets[1].alias("b")), share)
+def _band_batch(rows: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in (0, 1)], ["band", "key"])
 
 
-def unlinked_pairs(meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """(key, hub) for any two lines of a band that belong to different groups so far.
+def linked_lines(group: np.ndarray, shingles: np.ndarray, begin: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all lines of a group that are alike, directly or through others; lines are sorted by group.
 
-    ``meetings`` holds band, key and hub, repeats allowed. Pairs with the
-    band's hub are left out. A large band is cut into blocks, and each pair of
-    blocks is joined by a key of its own.
+    In each round every group compares one line with all that nothing links
+    yet. Lines that are linked take their turn before others do.
+    """
+    n, sketch = len(begin) - 1, signatures(shingles, begin)
+    line = np.repeat(np.arange(n), np.diff(begin))
+    universe, ids = np.unique(shingles ^ mix(group.view(np.uint64), 5)[line], return_inverse=True)
+    distinct = np.unique(line * len(universe) + ids)
+    line, ids = distinct // len(universe), distinct % len(universe)
+    begin = np.searchsorted(line, np.arange(n + 1))
+    size, present = np.diff(begin), np.zeros(len(universe), bool)
+
+    def sets(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.cumsum(size[lines]) - size[lines]
+        return ids[np.repeat(begin[lines] - starts, size[lines]) + np.arange(size[lines].sum())], starts
+
+    agree = least - ERRORS * np.sqrt(least * (1 - least) / sketch.shape[1])
+    waiting, found = np.zeros(n, bool), [np.zeros((2, 0), np.int64)]
+    left = np.arange(n)  # linked lines that wait for their turn, and lines that nothing links yet
+    while len(left):
+        cuts = np.flatnonzero(np.append(True, group[left][1:] != group[left][:-1]))
+        turn = np.minimum.reduceat(np.where(waiting[left], 0, n) + np.arange(len(left)), cuts) % n
+        pivots = left[turn]
+        pivot = np.repeat(pivots, np.diff(np.append(cuts, len(left))))
+        likely = ~waiting[left] & (left != pivot) & (np.minimum(size[left], size[pivot]) >= least * np.maximum(size[left], size[pivot]))
+        a, b = pivot[likely], left[likely]
+        near = (sketch[a] == sketch[b]).mean(axis=1) >= agree
+        a, b = a[near], b[near]
+        if len(a):
+            asked, _ = sets(np.unique(a))
+            present[asked] = True
+            theirs, starts = sets(b)
+            common = np.add.reduceat(present[theirs], starts, dtype=np.int64)
+            present[asked] = False
+            alike = common >= least * (size[a] + size[b] - common)
+            found.append(np.stack([a[alike], b[alike]]))
+            waiting[b[alike]] = True
+        left = left[left != pivot]
+        # A group is done when nothing is left to link.
+        left = left[np.isin(group[left], group[left[~waiting[left]]])]
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _link_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links between the lines of each block, many whole blocks at a time; rows arrive sorted by block."""
+
+    def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        key = table["key"].to_numpy()
+        a, b = linked_lines(table["block"].to_numpy(), *line_shingles(table["line"].combine_chunks()), least)
+        return pa.RecordBatch.from_arrays([pa.array(key[a], pa.int64()), pa.array(key[b], pa.int64())], ["a", "b"])
+
+    held, size = [], 0
+    for batch in batches:
+        for part in in_slices(batch, "line", BLOCK_CHARACTERS):
+            block = part.column("block").to_numpy()
+            last = int(np.flatnonzero(block == block[-1])[0])  # this block may go on in the next part
+            if size > BLOCK_CHARACTERS and (last or block[0] != held[-1].column("block")[-1].as_py()):
+                yield links([*held, part.slice(0, last)])
+                held, size, part = [], 0, part.slice(last)
+            held.append(part)
+            size += pc.sum(pc.binary_length(part.column("line"))).as_py() or 0
+    if held:
+        yield links(held)
+
+
+def similar_lines(lines: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """(node, root) for each distinct line that is alike another one, directly or through others.
+
+    ``lines`` holds key (a hash of the line) and line, repeats allowed. Bands
+    are dealt by ranges of band and key, so one that very many lines share is
+    read by many tasks. Near copies mostly meet in several bands with the same
+    others; one of these bands is compared. A band too large for one task is
+    cut into blocks, and each pair of blocks is compared.
     """
-    rest = meetings.where("key != hub").select("band", "key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left")
-    rest = stored(rest.select("band", "key", F.coalesce("root", "key").alias("root")), "line-rest")
-    parts = F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("parts")
-    several = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), parts).where("low < high")
-    mine = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int").alias("mine")
-    cut = rest.join(several.select("band", "parts"), "band").select("band", "key", "root", "parts", mine)
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cut = cut.select("key", "root", "mine", "other", F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
-    again = cut.toDF("hub", "hub_root", "hub_mine", "hub_other", "block")
-    # Lines of one block meet where it is paired with itself, others where their two blocks are.
-    pairs = cut.join(again, "block").where("hub < key and root != hub_root and other = hub_mine and mine = hub_other")
-    return pairs.select("key", "hub").distinct()
+    bands = stored(lines.select("key", "line").mapInArrow(_band_rows, "band long, key long"), "line-bands")
+    dealt = bands.repartitionByRange("band", "key").sortWithinPartitions("band", "key")
+    shared = stored(dealt.mapInArrow(_shared_bands, "band long, key long").distinct(), "line-meetings")
+    # What repeats grows with the corpus, so these joins are planned alike at every size.
+    asked = shared.select("key").distinct()
+    texts = lines.select("key", "line").join(asked.hint("merge"), "key", "left_semi")
+    texts = stored(texts.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
+
+    sized = shared.join(texts.select("key", F.length("line").alias("characters")), "key")
+    met = sized.groupBy("band").agg(
+        F.count("*").alias("n"), F.sum("characters").alias("characters"),
+        F.bit_xor(F.xxhash64("key")).alias("same_a"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("same_b"),
+    )
+    met = met.where("n > 1").groupBy("same_a", "same_b", "n", "characters").agg(F.min("band").alias("band"))
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK_LINES, F.col("characters") / BLOCK_CHARACTERS)).cast("int")
+    blocks = shared.join(met.select("band", parts.alias("parts")), "band")
+    mine = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
+    blocks = blocks.select("key", "band", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = blocks.select("key", F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
+    compared = texts.join(blocks, "key").select("key", "block", "line").repartition("block").sortWithinPartitions("block", "key")
+    return connected_components(compared.mapInArrow(partial(_link_rows, least=least), "a long, b long"))
 
 
 def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """(doc_id, places): the lines of each document that repeat an earlier one, counted from 0.
+    """(doc_id, repeated_places): the lines of each document that repeat an earlier one, counted from 0.
 
     The first line of a component, by doc_id and place, stays. Lines of white
     space alone never count as repeated. Documents without repeated lines are
@@ -117,35 +222,15 @@ def repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> Dat
         "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")
     )
     lines = lines.where(F.btrim("line", F.lit(" \t\r\x0b\f")) != "").withColumn("key", F.xxhash64("line"))
-
-    bands = stored(lines.select("key", F.explode(signature_bands(F.col("line"))).alias("band")), "line-bands")
-    met = bands.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("far")).where("hub < far")
-    meetings = stored(bands.join(met.select("band", "hub"), "band"), "line-meetings")
-    # What repeats grows with the corpus, so these joins are planned alike at every size.
-    asked = meetings.select("key").distinct()
-    texts = lines.select("key", "line").join(asked.hint("merge"), "key", "left_semi")
-    texts = stored(texts.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        # Pairs are small and slow to compare, so their number decides how far they are spread.
-        spread = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
-        compared = spread.join(texts, "key").join(texts.toDF("hub", "hub_line"), "hub")
-        alike = line_similarity(F.col("line"), F.col("hub_line")) >= least
-        return stored(compared.where(alike).select("key", "hub"), "line-links")
-
-    # Comparing with the line of smallest key joins most lines of a band; only what is still apart is paired in full.
-    links = linked(stored(meetings.where("key != hub").select("key", "hub").distinct(), "line-pairs"))
-    more = linked(stored(unlinked_pairs(meetings, connected_components(links)), "line-pairs"))
-    groups = connected_components(links.union(more))
+    groups = similar_lines(lines, least)
 
     places = lines.select("key", "doc_id", "place")
     firsts = places.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
-    firsts = stored(firsts.join(groups.withColumnRenamed("node", "key"), "key", "left"), "line-groups")
+    firsts = stored(firsts.join(groups.withColumnRenamed("node", "key"), "key", "left").where("times > 1 or root is not null"), "line-groups")
     of_group = firsts.where("root is not null").groupBy("root").agg(F.min("first").alias("group_first"))
-    kept = firsts.where("times > 1 or root is not null").join(of_group, "root", "left")
-    kept = kept.select("key", F.coalesce("group_first", "first").alias("kept"))
+    kept = firsts.join(of_group, "root", "left").select("key", F.coalesce("group_first", "first").alias("kept"))
     again = places.join(kept, "key").where(F.struct("doc_id", "place") != F.col("kept"))
-    return again.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return again.groupBy("doc_id").agg(F.collect_set("place").alias("repeated_places"))
 
 
 def remove_repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -155,11 +240,13 @@ def remove_repeated_lines(documents: DataFrame, least: float = LEAST_SIMILARITY)
     without doc_id, stay as they are. Rows that repeat a doc_id lose the same
     places. An ``n_chars`` column is brought up to date.
     """
-    gone = repeated_lines(documents, least)
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("places", i))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    changed = documents.join(gone.hint("merge"), "doc_id", "left").withColumn("text", text)
+    gone = repeated_lines(documents, least).withColumnRenamed("doc_id", "repeating_id")
+    own, id_ = F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("own"), documents["doc_id"].alias("own_id")
+    joined = documents.select(own, id_).join(gone.hint("merge"), F.col("own_id") == F.col("repeating_id"), "left")
+    text, places = F.col("own.text"), F.col("repeated_places")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(places, i)), "\n")
+    changes = {"text": F.when(places.isNull(), text).otherwise(left)}
     if "n_chars" in documents.columns:
-        n_chars = F.when(F.col("places").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        changed = changed.withColumn("n_chars", n_chars.cast(documents.schema["n_chars"].dataType))
-    return changed.select(*documents.columns)
+        n_chars = F.when(places.isNull(), F.col("own.n_chars")).otherwise(F.length(left))
+        changes["n_chars"] = n_chars.cast(documents.schema["n_chars"].dataType)
+    return joined.select(*[changes.get(c, F.col("own").getField(c)).alias(c) for c in documents.columns])

@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,22 +125,53 @@ def test_short_and_unspaced_lines_meet(spark):
     assert got == {i: "" if i % 2 else line for i, line in enumerate(lines)}
 
 
-def test_few_similar_short_lines_are_missed(spark):
+def test_few_similar_short_lines_are_missed():
     # Made-up pairs of lines with 18 shingles each, of which they share 16: a similarity of 0.8, the least that counts.
     lines = [f"{i:05}{i * 7919 % 100003:06}{i * 104729 % 1000003:07}abcd" for i in range(2000)]
-    table = spark.createDataFrame([(x, x[:-2] + "yz") for x in lines], "a string, b string")
-    a, b = (line_dedup.signature_bands(F.col(x)) for x in "ab")
-    assert table.where(~F.arrays_overlap(a, b)).count() < 20
-
-
-def test_lines_unlike_the_hub_of_their_band_are_compared(spark, monkeypatch):
-    # Every line is in one band, cut into blocks of two lines.
-    monkeypatch.setattr(line_dedup, "signature_bands", lambda line: F.array(F.length(line) * 0))
+    a, b = (
+        line_dedup.band_keys(line_dedup.signatures(*line_dedup.line_shingles(pa.array(x))))
+        for x in (lines, [x[:-2] + "yz" for x in lines])
+    )
+    assert (~(a == b).any(axis=1)).sum() < 20
+
+
+def _repeating(lines):
+    """Which lines the first of their kind makes superfluous, comparing every two."""
+    sets = [{x.lower()[i : i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
+    group = list(range(len(lines)))
+    for _ in lines:
+        for i, a in enumerate(sets):
+            for k, b in enumerate(sets):
+                if len(a & b) >= 0.8 * len(a | b):
+                    group[i] = group[k] = min(group[i], group[k])
+    return {i for i, root in enumerate(group) if i != root}
+
+
+def test_repeated_lines_match_brute_force(spark, monkeypatch):
+    # Made-up lines: chains in which only neighbours are alike, unlike lines, short ones, and bands cut into blocks of two lines.
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", 2)
-    lines = [_text(20 * i, 12) + end for i in range(6) for end in ("", " x", " x, y")]
-    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    gone = {r["doc_id"] for r in line_dedup.repeated_lines(table).collect()}
-    assert gone == {i for i in range(18) if i % 3}
+    lines = [_text(20 * i, 14) + "".join(" +another" for _ in range(k)) for i in range(8) for k in range(6)]
+    lines += ["a", "A", "ab", "b", "é", "É", "x" * 300, "x" * 200, "😀😀😀😀😀😀😀", "😀😀😀😀😀😀😀😀"]
+    table = spark.createDataFrame([(i, x, "clash", "clash") for i, x in enumerate(lines)], "doc_id long, text string, places string, key string")
+    got = line_dedup.remove_repeated_lines(table)
+    assert got.columns == table.columns
+    assert {r["doc_id"] for r in got.collect() if not r["text"]} == _repeating(lines)
+
+
+@pytest.mark.parametrize("groups", [1, 7])
+def test_links_join_the_lines_of_each_group_that_are_alike(groups):
+    random = np.random.default_rng(groups)
+    words = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta"]
+    lines = [" ".join(random.choice(words[:3] if i % 3 else words, 9)) for i in range(140)]
+    group = np.sort(random.integers(0, groups, 140))
+    a, b = line_dedup.linked_lines(group, *line_dedup.line_shingles(pa.array(lines)), 0.8)
+    root = np.arange(140)
+    for _ in root:
+        for x, y in zip(a, b):
+            root[x] = root[y] = min(root[x], root[y])
+    for g in range(groups):
+        mine = np.flatnonzero(group == g)
+        assert {i for i in range(len(mine)) if root[mine[i]] != mine[i]} == _repeating([lines[i] for i in mine])
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
