@@ -57,7 +57,10 @@ class Pieces:
             raise ValueError("a piece runs across a space or line feed")
         #: Every proper ending of a piece; a longer piece can only end where one of these does.
         self.tails = {text[i:] for text in self.known for i in range(1, len(text))}
-        self.words: dict[str, tuple[bytes, float, float]] = {}
+        #: The place of each remembered word in the arrays that follow: where its ids begin, its score, and what its
+        #: second best segmentation costs.
+        self.words: dict[str, int] = {}
+        self.forget()
         self.ranked: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     @classmethod
@@ -71,11 +74,13 @@ class Pieces:
         byte_ids = [i for i in ids if model.is_byte(i)]
         return cls(["" if s else model.id_to_piece(i) for i, s in zip(ids, special)], [model.get_score(i) for i in ids], byte_ids, model.unk_id())
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.scores, self.costs = np.zeros((2, 0))
+
     def segment(self, word: str) -> tuple[bytes, float, float]:
         """The best segmentation of a word: ids as 32-bit integers, score, and what the second best costs."""
-        done = self.words.get(word)
-        if done:
-            return done
         known, tails = self.known, self.tails
         best, second, back, pieces = [0.0], [-math.inf], [0], [()]
         for end in range(1, len(word) + 1):
@@ -104,8 +109,7 @@ class Pieces:
         while at:
             ids.append(pieces[at])
             at = back[at]
-        done = self.words[word] = b"".join(ids[::-1]), best[-1], best[-1] - second[-1]
-        return done
+        return b"".join(ids[::-1]), best[-1], best[-1] - second[-1]
 
     @cached_property
     def _hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,32 +121,51 @@ class Pieces:
         return hashes, np.array([x[1] for x in rows]), ids, possible
 
     def learn(self, words: set[str]) -> None:
-        """Segment many new words at once, those of one length together; see :meth:`segment`."""
+        """Segment and remember many new words at once, those of one length together; see :meth:`segment`."""
         by_length: dict[int, list[str]] = {}
         for word in words:
             by_length.setdefault(len(word), []).append(word)
+        parts, rest = [], []
         for length, alike in by_length.items():
-            if length <= LONGEST_TOGETHER and len(alike) >= FEWEST_TOGETHER:
-                for begin in range(0, len(alike), MOST_TOGETHER):
-                    self._learn_alike(alike[begin : begin + MOST_TOGETHER], length)
-        for word in words:
-            if word not in self.words:
-                self.segment(word)
-
-    def _learn_alike(self, words: list[str], length: int) -> None:
+            if length > LONGEST_TOGETHER or len(alike) < FEWEST_TOGETHER:
+                rest += alike
+                continue
+            for begin in range(0, len(alike), MOST_TOGETHER):
+                some = alike[begin : begin + MOST_TOGETHER]
+                covered, *part = self._segment_alike(some, length)
+                parts.append(([some[i] for i in np.flatnonzero(covered)], *part))
+                rest += [some[i] for i in np.flatnonzero(~covered)]
+        if rest:
+            ids, scores, costs = zip(*map(self.segment, rest))
+            parts.append((rest, np.frombuffer(b"".join(ids), np.int32), np.array([len(x) // 4 for x in ids]), scores, costs))
+        self.words.update(zip(chain.from_iterable(x[0] for x in parts), range(len(self.words), len(self.words) + len(words))))
+        self.ids, counts, self.scores, self.costs = (
+            np.concatenate([old, *(x[i] for x in parts)])
+            for i, old in enumerate((self.ids, np.diff(self.starts), self.scores, self.costs), 1)
+        )
+        self.starts = np.append(0, np.cumsum(counts))
+
+    def _segment_alike(self, words: list[str], length: int) -> tuple[np.ndarray, ...]:
+        """Which words have a piece for each of their characters, and these words' ids, numbers of ids, scores and costs."""
         hashes, scores, ids, possible = self._hashed
         sums, n = _prefix_hashes(words), len(words)
         best, second = np.full((2, length + 1, n), -np.inf)
         best[0] = 0
         back, piece = np.zeros((2, length + 1, n), np.int32)
+        covered = np.ones(n, bool)
         for end in range(1, length + 1):
-            for start in range(max(0, end - self.longest), end):
+            # From the shortest piece to the longest, as segment() does: of equal scores, the first one stays.
+            for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
                 asked = (sums[end] - sums[start]) * _INVERSE[start]
                 known = np.flatnonzero(possible[asked >> np.uint64(64 - FILTER_BITS)] & (best[start] > -np.inf))
                 asked = asked[known]
                 at = np.minimum(np.searchsorted(hashes, asked), len(hashes) - 1)
                 found = hashes[at] == asked
                 known, at = known[found], at[found]
+                if start == end - 1:
+                    single = np.zeros(n, bool)
+                    single[known] = True
+                    covered &= single
                 if not len(known):
                     continue
                 score = scores[at]
@@ -153,20 +176,14 @@ class Pieces:
                 better = reached > before
                 changed = known[better]
                 best[end, changed], back[end, changed], piece[end, changed] = reached[better], start, at[better]
-        whole = np.flatnonzero(best[length] > -np.inf)  # words with unknown characters are left to segment()
-        if not len(whole):
-            return
-        at, steps = np.full(len(whole), length, np.int32), []
+        whole = np.flatnonzero(covered)
+        at, steps = np.full(len(whole), length, np.int32), [np.zeros(0, np.int32)] * (not len(whole))
         while at.any():
             steps.append(np.where(at > 0, ids[piece[at, whole]], -1))
             at = back[at, whole]
         order = np.array(steps[::-1]).T
-        data, ends = order[order >= 0].astype(np.int32).tobytes(), 4 * np.cumsum((order >= 0).sum(axis=1))
-        score, cost = best[length, whole], best[length, whole] - second[length, whole]
-        begin = 0
-        for i, end, *rest in zip(whole.tolist(), ends.tolist(), score.tolist(), cost.tolist()):
-            self.words[words[i]] = (data[begin:end], *rest)
-            begin = end
+        score = best[length, whole]
+        return covered, order[order >= 0].astype(np.int32), (order >= 0).sum(axis=-1), score, score - second[length, whole]
 
     def unknown(self, character: str) -> tuple[float, bytes]:
         """The score and ids of a character that no piece covers: its bytes, if the model has pieces for them."""
@@ -217,7 +234,7 @@ class Pieces:
         distinct = set(chain.from_iterable(found))
         new = distinct.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
+            self.forget()
             new = distinct
         self.learn(new)
         return found
@@ -231,13 +248,14 @@ class Pieces:
         """
         if not words:
             return b"", 0.0, []
-        parts, scores, second_costs = zip(*map(self.words.__getitem__, words))
-        data, total = b"".join(parts), math.fsum(scores)
+        at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        begin, count, costs = self.starts[at], self.starts[at + 1] - self.starts[at], self.costs[at]
+        starts = np.append(0, np.cumsum(count))
+        data = self.ids[np.repeat(begin - starts[:-1], count) + np.arange(starts[-1])].tobytes()
+        total = float(self.scores[at].sum())
         if n < 2:
             return data, total, []
-        costs = np.array(second_costs)
         likely = np.sort(np.argpartition(costs, n - 2)[: n - 1]) if len(costs) >= n else np.arange(len(costs))
-        starts = np.cumsum([0, *map(len, parts)]) // 4
         ranked: list[tuple[float, list]] = [(0.0, [])]
         for i in likely:
             choices = self.ranked.get(words[i]) or self.best_segmentations(words[i], n)
@@ -256,15 +274,20 @@ class Pieces:
         return data, total, [(total - loss, edits) for loss, edits in ranked[1:]]
 
     @cached_property
-    def _bytes(self) -> list[bytes]:
+    def _bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all pieces after one another, and where each piece's begin."""
         found = [text.replace(SPACE, " ").encode() for text in self.texts]
         for value, i in enumerate(self.byte_ids):
             found[i] = bytes([value])
-        return found
+        return np.frombuffer(b"".join(found), np.uint8), np.append(0, np.cumsum([len(x) for x in found]))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids, without the space that encoding puts before the first word."""
-        return b"".join([self._bytes[i] for i in ids])[1:].decode("utf-8", "replace")
+        data, starts = self._bytes
+        begin, count = starts[ids], starts[ids + 1] - starts[ids]
+        ends = np.cumsum(count)
+        places = np.repeat(begin - ends + count, count) + np.arange(count.sum())
+        return data[places[1:]].tobytes().decode("utf-8", "replace")
 
 
 def _prefix_hashes(words: list[str]) -> np.ndarray:
@@ -309,7 +332,6 @@ def encode_documents(documents: DataFrame, model_path: str, n: int = BEST) -> Da
                 found = [pieces.encode(words, n) for words in pieces.split(texts)]
                 ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
                 ends = np.concatenate([[0], np.cumsum([len(x[0]) // 4 for x in found])]).astype(np.int32)
-                listed = ids.tolist()
                 more = [
                     [{"score": score, "edits": [dict(zip(("start", "length", "ids"), e)) for e in edits]} for score, edits in x[2]]
                     for x in found
@@ -320,7 +342,7 @@ def encode_documents(documents: DataFrame, model_path: str, n: int = BEST) -> Da
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)),
                         pa.array([x[1] for x in found]),
                         pa.array(more, _NEXT),
-                        pa.array([pieces.decode(listed[a:b]) == text for a, b, text in zip(ends, ends[1:], texts)]),
+                        pa.array([pieces.decode(ids[a:b]) == text for a, b, text in zip(ends, ends[1:], texts)]),
                     ],
                     ["doc_id", "ids", "score", "next_best", "decodes"],
                 )
