@@ -3,9 +3,9 @@
 Lines are compared as sets of character shingles. A line's signature holds the
 minimums of many hash functions over all its shingles, whatever its length, and
 two lines agree in a minimum with a probability of their Jaccard similarity.
-Lines that meet in a band of minimums form a group, and every two lines of a
-group are compared unless links join them already: first by signature, then
-exactly. One line of each connected component stays.
+Lines that meet in a band of minimums form a group, and the full sets of every
+two lines of a group are compared unless links join them already or one set is
+too large for the other. One line of each connected component stays.
 
 Signatures and comparisons run over many lines at once in numpy; everything
 else is DataFrame operations.
@@ -33,8 +33,6 @@ MINIMUMS, BAND_MINIMUMS = 40, 5
 BLOCK_LINES, BLOCK_CHARACTERS = 2_048, 1_000_000
 #: Share of common shingles from which two lines count as the same.
 LEAST_SIMILARITY = 0.8
-#: Two lines are told apart by signature when they agree in so many standard errors fewer minimums than they should.
-ERRORS = 4.0
 
 _MULTIPLIERS = np.random.default_rng(23).integers(0, 2**63, MINIMUMS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CHARACTERS = np.random.default_rng(29).integers(0, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,19 +115,29 @@ def linked_lines(group: np.ndarray, shingles: np.ndarray, begin: np.ndarray, lea
     In each round every group compares one line with all that nothing links
     yet. Lines that are linked take their turn before others do.
     """
-    n, sketch = len(begin) - 1, signatures(shingles, begin)
-    line = np.repeat(np.arange(n), np.diff(begin))
-    universe, ids = np.unique(shingles ^ mix(group.view(np.uint64), 5)[line], return_inverse=True)
-    distinct = np.unique(line * len(universe) + ids)
-    line, ids = distinct // len(universe), distinct % len(universe)
-    begin = np.searchsorted(line, np.arange(n + 1))
-    size, present = np.diff(begin), np.zeros(len(universe), bool)
-
-    def sets(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n = len(begin) - 1
+    # A number that holds a line, or a pair of lines, before as much of a shingle's hash as fits: sorting is all it takes.
+    room = np.uint64(n.bit_length())
+
+    def numbered(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return np.sort((owner.astype(np.uint64) << (np.uint64(64) - room)) | hashes)
+
+    owned = numbered(np.repeat(np.arange(n), np.diff(begin)), shingles >> room)
+    owned = owned[np.append(True, owned[1:] != owned[:-1])]
+    begin = np.searchsorted(owned, np.arange(n + 1, dtype=np.uint64) << (np.uint64(64) - room))
+    begin[-1] = len(owned)
+    owned &= (np.uint64(1) << (np.uint64(64) - room)) - np.uint64(1)
+    size = np.diff(begin)
+
+    def in_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many shingles the lines of each pair share."""
+        lines, pair = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
         starts = np.cumsum(size[lines]) - size[lines]
-        return ids[np.repeat(begin[lines] - starts, size[lines]) + np.arange(size[lines].sum())], starts
+        both = owned[np.repeat(begin[lines] - starts, size[lines]) + np.arange(size[lines].sum())]
+        both = numbered(np.repeat(pair, size[lines]), both)
+        twice = both[1:][both[1:] == both[:-1]] >> (np.uint64(64) - room)
+        return np.bincount(twice.astype(np.int64), minlength=len(a))
 
-    agree = least - ERRORS * np.sqrt(least * (1 - least) / sketch.shape[1])
     waiting, found = np.zeros(n, bool), [np.zeros((2, 0), np.int64)]
     left = np.arange(n)  # linked lines that wait for their turn, and lines that nothing links yet
     while len(left):
@@ -139,14 +147,8 @@ def linked_lines(group: np.ndarray, shingles: np.ndarray, begin: np.ndarray, lea
         pivot = np.repeat(pivots, np.diff(np.append(cuts, len(left))))
         likely = ~waiting[left] & (left != pivot) & (np.minimum(size[left], size[pivot]) >= least * np.maximum(size[left], size[pivot]))
         a, b = pivot[likely], left[likely]
-        near = (sketch[a] == sketch[b]).mean(axis=1) >= agree
-        a, b = a[near], b[near]
         if len(a):
-            asked, _ = sets(np.unique(a))
-            present[asked] = True
-            theirs, starts = sets(b)
-            common = np.add.reduceat(present[theirs], starts, dtype=np.int64)
-            present[asked] = False
+            common = in_common(a, b)
             alike = common >= least * (size[a] + size[b] - common)
             found.append(np.stack([a[alike], b[alike]]))
             waiting[b[alike]] = True
