@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.plans import analytics, cleaning, estimates, jobs, modelling, reports, synthetic
+from salesmart.plans import analytics, cleaning, estimates, history, jobs, modelling, reports, synthetic
 from salesmart.operators import quality, sampling
 from salesmart.operators.ordering import with_position_code
 from salesmart.schemas import REJECTED_ROWS, STAR_TABLES
@@ -148,12 +148,22 @@ def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.report_bundle_from_store(spark, folder, scratch.work_folder(spark, "report-bundle"))
 
 
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the store named ``dashboard``, save its seven reports, and return their figures as saved."""
+    return jobs.refresh_dashboard(spark, landed(spark, folder), "dashboard", scratch.work_folder(spark, "dashboard-reports"))
+
+
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed rows into a copy of the store, keeping all stored ids; return the new orders."""
     target = scratch.work_folder(spark, "star-store")
     return jobs.incremental_append(spark, landed(spark, folder), folder, target=target)
 
 
+def merge_duplicate_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave one member per customer and product in a copy of the store; return its re-pointed orders."""
+    return jobs.merge_duplicate_members(spark, folder, target=scratch.work_folder(spark, "star-store"))
+
+
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed rows as CSV and read them back as text."""
     out = scratch.work_folder(spark, "raw-csv")
@@ -406,3 +416,28 @@ def synthetic_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Dirty order rows shaped like the feed, as many as the stored orders, drawn from the stored dimensions."""
     orders, customers, products = star(spark, folder)
     return synthetic.generate_sales(spark, orders.count(), customers, products, seed=7)
+
+
+# What orders tell beyond single reports.
+
+
+def overdue_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who have been silent for longer than ever before between two orders."""
+    orders, customers, _ = star(spark, folder)
+    return history.overdue_customers(orders, customers)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that the same customers buy, and how many of one's buyers bought the other."""
+    orders, _, products = star(spark, folder)
+    return history.products_bought_together(orders, products)
+
+
+def late_order_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders that a later landed file would have changed had it arrived first."""
+    return history.late_order_revisions(landed(spark, folder))
+
+
+def recover_missing_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders with missing regions and categories filled from other orders of the customer or product."""
+    return history.recover_missing_attributes(_clean_staged(spark, folder))

@@ -8,11 +8,14 @@ the steps it already finished and redoes the rest, which gives the same
 tables because every step is deterministic.
 """
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.ordering import number_rows, with_position_code
 from salesmart.operators.quality import orphan_keys
 from salesmart.plans.cleaning import CLEANING_CTES, clean_orders
@@ -231,28 +234,70 @@ def store_readiness(spark: SparkSession, location: str) -> DataFrame:
 
 
 def report_bundle(
-    spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame, out_folder: str
+    spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame, location: str
 ) -> DataFrame:
-    """Compute the seven dashboard reports over one snapshot and persist each as Parquet.
+    """Compute the seven dashboard reports over one snapshot and save them together at ``location``.
 
-    Returns one row per report with the number of rows written, counted
-    while writing.
+    Readers (:func:`saved_reports`) see the reports saved before until all
+    seven are written. Returns one row per report with the number of rows
+    written, counted while writing.
     """
-    counts = []
+    sid = store.new_snapshot_id()
+    counts, paths = [], {}
     for name, report in all_reports(orders, customers, products).items():
-        path = f"{out_folder.rstrip('/')}/{name}"
+        paths[name] = [f"{store.snapshot_folder(location, sid)}/{name}"]
         written = Observation(name)
-        report.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        store.write_table(report.observe(written, F.count(F.lit(1)).alias("rows")), paths[name][0])
         counts.append((name, written.get["rows"]))
+    store.publish(spark, location, sid, paths)
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])
     ordered = sorted(counts, key=lambda c: REPORTS.index(c[0]))
     return spark.createDataFrame(ordered, schema)
 
 
-def report_bundle_from_store(spark: SparkSession, location: str, out_folder: str) -> DataFrame:
+def report_bundle_from_store(spark: SparkSession, location: str, reports_at: str) -> DataFrame:
     """:func:`report_bundle` over the newest published snapshot of a store."""
     orders, customers, products = store.read_star(spark, location)
-    return report_bundle(spark, orders, customers, products, out_folder)
+    return report_bundle(spark, orders, customers, products, reports_at)
+
+
+def saved_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The seven reports last saved at ``location``, by name, read back without computing anything."""
+    paths = store.latest_snapshot(spark, location)
+    if paths is None:
+        raise FileNotFoundError(f"no saved reports at {location}")
+    return {name: spark.read.parquet(*paths[name]) for name in REPORTS}
+
+
+#: Text columns that name a row of each report.
+_LABELS = {
+    "monthly_revenue": ("month",), "revenue_growth": ("month",), "top_products": ("product_name", "category"),
+    "revenue_by_region": ("region",), "revenue_by_category": ("category",), "top_customers": ("customer_name", "region"),
+    "overview_metrics": (),
+}
+
+
+def dashboard_figures(spark: SparkSession, location: str) -> DataFrame:
+    """The reports saved at ``location`` in tall form: report, label, detail, measure and value.
+
+    One row per report row and numeric column; NULL numbers keep their row.
+    """
+    parts = []
+    for name, report in saved_reports(spark, location).items():
+        labels = [F.col(c) for c in _LABELS[name]] + [F.lit(None).cast("string")] * 2
+        measures = [c for c in report.columns if c not in _LABELS[name]]
+        each = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures]))
+        rows = report.select(F.lit(name).alias("report"), labels[0].alias("label"), labels[1].alias("detail"), each.alias("m"))
+        parts.append(rows.select("report", "label", "detail", "m.measure", "m.value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_dashboard(spark: SparkSession, landed: DataFrame, name: str, reports_at: str) -> DataFrame:
+    """Rebuild the store called ``name``, save its reports at ``reports_at`` and return their figures from there."""
+    location = store.named_location(spark, name)
+    full_refresh(spark, landed, location)
+    report_bundle_from_store(spark, location, reports_at)
+    return dashboard_figures(spark, reports_at)
 
 
 def _member_ids(
@@ -288,16 +333,26 @@ def incremental_append(spark: SparkSession, landed: DataFrame, location: str, ta
     if tables is None:
         raise FileNotFoundError(f"no published star snapshot at {location}")
     orders = store.read_table(spark, tables, "fact_orders")
-    customers = store.read_table(spark, tables, "dim_customer")
-    products = store.read_table(spark, tables, "dim_product")
-
     sid = store.new_snapshot_id()
-    folder = store.snapshot_folder(target, sid)
-    staged = f"{folder}/_new_orders"
+    staged = f"{store.snapshot_folder(target, sid)}/_new_orders"
     fresh_orders = clean_orders(with_position_code(landed), extra_columns=("_position",))
     store.write_table(fresh_orders.join(orders.select("order_id"), "order_id", "left_anti"), staged)
-    new_orders = spark.read.schema(STAGED_CLEAN_ORDERS).parquet(staged)
+    return append_orders(spark, spark.read.schema(STAGED_CLEAN_ORDERS).parquet(staged), tables, target, sid)
+
+
+def append_orders(
+    spark: SparkSession, new_orders: DataFrame, tables: dict[str, list[str]], target: str, snapshot_id: str
+) -> DataFrame:
+    """Publish a snapshot that holds ``tables`` and, in folders of their own, new orders and their new members.
 
+    ``new_orders`` are clean orders not stored yet, with a ``_position`` that
+    orders them. Stored members keep their ids; new ones continue the
+    numbering by first position. Members and orders become visible together.
+    Returns the appended orders.
+    """
+    customers = store.read_table(spark, tables, "dim_customer")
+    products = store.read_table(spark, tables, "dim_product")
+    folder = store.snapshot_folder(target, snapshot_id)
     customer_lookup, new_customers = _member_ids(new_orders, customers, CUSTOMER_KEY, "customer_id")
     product_lookup, new_products = _member_ids(new_orders, products, PRODUCT_KEY, "product_id")
     parts = {name: f"{folder}/{name}" for name in ("dim_customer", "dim_product", "fact_orders")}
@@ -306,14 +361,49 @@ def incremental_append(spark: SparkSession, landed: DataFrame, location: str, ta
     with_ids = attach_key(attach_key(new_orders, customer_lookup, CUSTOMER_KEY, "customer_id"), product_lookup,
                           PRODUCT_KEY, "product_id")
     store.write_table(with_ids.select(*FACT_ORDERS.fieldNames()).to(FACT_ORDERS), parts["fact_orders"])
-    merged = {name: list(tables[name]) + [parts[name]] for name in parts}
-    store.publish(spark, target, sid, merged)
+    merged = {name: [*tables[name], parts[name]] for name in parts}
+    store.publish(spark, target, snapshot_id, merged)
     return store.read_table(spark, {"fact_orders": [parts["fact_orders"]]}, "fact_orders")
 
 
+def merge_duplicate_members(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Leave one member per natural key in both dimensions and point all orders at it.
+
+    Of members with equal keys (NULL equal to NULL) the smallest id survives.
+    Orders whose id is NULL or has no member stay as they are. The three
+    tables are published as one snapshot at ``target`` (default: the same
+    store). Returns the orders.
+    """
+    target = target or location
+    orders, customers, products = store.read_star(spark, location)
+    sid = store.new_snapshot_id()
+    folder = store.snapshot_folder(target, sid)
+    paths = {}
+    for name, dim, key, schema in (
+        ("dim_customer", customers, CUSTOMER_KEY, DIM_CUSTOMER), ("dim_product", products, PRODUCT_KEY, DIM_PRODUCT)
+    ):
+        id_col = schema.fieldNames()[0]
+        paths[name] = [f"{folder}/{name}"]
+        store.write_table(dim.groupBy(*key).agg(F.min(id_col).alias(id_col)).select(*schema.fieldNames()).to(schema), paths[name][0])
+        members = attach_key(dim.withColumnRenamed(id_col, "old_id"), store.read_table(spark, paths, name), key, id_col)
+        # Only members that go are looked up, so a store without duplicates joins its orders to nothing.
+        moved = materialize(members.where(F.col("old_id") != F.col(id_col)).select(F.col("old_id").alias(id_col), F.col(id_col).alias("new_id")))
+        orders = orders.join(broadcast_if_small(moved), id_col, "left").withColumn(id_col, F.coalesce("new_id", id_col)).drop("new_id")
+    paths["fact_orders"] = [f"{folder}/fact_orders"]
+    store.write_table(orders.select(*FACT_ORDERS.fieldNames()).to(FACT_ORDERS), paths["fact_orders"][0])
+    store.publish(spark, target, sid, paths)
+    return store.read_table(spark, paths, "fact_orders")
+
+
 # Reference SQL (DuckDB dialect) for what these jobs return when run on the
 # landed rows and store tables registered under their own names.
 
+MERGE_DUPLICATE_MEMBERS_SQL = """WITH c AS (SELECT customer_id, min(customer_id) OVER (PARTITION BY customer_name, region) AS kept FROM dim_customer),
+  p AS (SELECT product_id, min(product_id) OVER (PARTITION BY product_name, category, unit_price) AS kept FROM dim_product)
+SELECT o.order_id, coalesce(c.kept, o.customer_id) AS customer_id, coalesce(p.kept, o.product_id) AS product_id,
+       o.quantity, o.revenue, o.order_date
+FROM fact_orders o LEFT JOIN c ON o.customer_id = c.customer_id LEFT JOIN p ON o.product_id = p.product_id"""
+
 FULL_REFRESH_SQL = STAR_CTES + """SELECT (SELECT count(*) FROM customers) AS customers,
        (SELECT count(*) FROM products) AS products,
        count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS total_revenue,

@@ -14,6 +14,7 @@ from pyspark.sql import Window as W
 
 from salesmart.functions.parse import month_of
 from salesmart.operators.ordering import number_rows
+from salesmart.sources.scratch import materialize
 
 _UNBOUNDED_TO_HERE = (W.unboundedPreceding, W.currentRow)
 
@@ -45,7 +46,8 @@ def _limit(df: DataFrame, k: int | None) -> DataFrame:
 
 def monthly_totals(orders: DataFrame) -> DataFrame:
     """Exact revenue per 'yyyy-MM' month of the order date; NULL dates form one NULL month."""
-    return orders.groupBy(month_of(F.col("order_date")).alias("month")).agg(F.sum("revenue").alias("_revenue"))
+    month = F.col("month") if "month" in orders.columns else month_of(F.col("order_date"))
+    return orders.groupBy(month.alias("month")).agg(F.sum("revenue").alias("_revenue"))
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
@@ -81,12 +83,13 @@ def rolled_up(orders: DataFrame, keys: list, with_units: bool = False, with_orde
     join from one row per order to one row per key, and a customer or
     product holding a large share of all orders arrives as a single row
     (the aggregate is combined map-side), so it cannot skew the join.
+    ``orders`` may hold sums already, with their order counts in ``orders``.
     """
     aggs = [F.sum("revenue").alias("_revenue")]
     if with_units:
         aggs.append(F.sum("quantity").alias("_units"))
     if with_orders:
-        aggs.append(F.count("order_id").alias("_orders"))
+        aggs.append((F.sum("orders") if "orders" in orders.columns else F.count("order_id")).alias("_orders"))
     return orders.groupBy(*keys).agg(*aggs)
 
 
@@ -223,16 +226,44 @@ REPORTS = (
 )
 
 
+def order_totals(orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders summed per month, per customer and per product, in one pass over them.
+
+    Each of the three holds its key, ``revenue``, ``quantity``, ``orders``
+    and ``priced`` (orders with a revenue). Sums are combined in the map
+    tasks, and the stored result has a row per month, customer and product.
+    """
+    keys = ["month", "customer_id", "product_id"]
+    rows = orders.select(month_of(F.col("order_date")).alias("month"), *keys[1:], "revenue", "quantity")
+    sums = rows.groupingSets([[F.col(k)] for k in keys], *keys).agg(
+        F.grouping_id().alias("_missing"), F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+        F.count("*").alias("orders"), F.count("revenue").alias("priced"),
+    )
+    sums = materialize(sums)
+    # The bits of a grouping id name the keys that a sum is not grouped by.
+    return tuple(
+        sums.where(F.col("_missing") == 7 - (4 >> i)).select(key, "revenue", "quantity", "orders", "priced")
+        for i, key in enumerate(keys)
+    )
+
+
 def all_reports(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The seven dashboard reports over one set of star tables, by name."""
+    """The seven dashboard reports over one set of star tables, by name, from one pass over the orders."""
+    by_month, by_customer, by_product = order_totals(orders)
+    overview = by_customer.agg(
+        _double(F.sum("revenue")).alias("total_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.count("customer_id").alias("customers"),
+        F.try_divide(_double(F.sum("revenue")), _double(F.sum("priced"))).alias("avg_order_value"),
+    )
     return {
-        "monthly_revenue": monthly_revenue(orders),
-        "revenue_growth": revenue_growth(orders),
-        "top_products": top_products(orders, products),
-        "revenue_by_region": revenue_by_region(orders, customers),
-        "revenue_by_category": revenue_by_category(orders, products),
-        "top_customers": top_customers(orders, customers),
-        "overview_metrics": overview_metrics(orders),
+        "monthly_revenue": monthly_revenue(by_month),
+        "revenue_growth": revenue_growth(by_month),
+        "top_products": top_products(by_product, products),
+        "revenue_by_region": revenue_by_region(by_customer, customers),
+        "revenue_by_category": revenue_by_category(by_product, products),
+        "top_customers": top_customers(by_customer, customers),
+        "overview_metrics": overview,
     }
 
 

@@ -20,6 +20,7 @@ snapshot.
 
 import datetime
 import json
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -53,6 +54,18 @@ def new_snapshot_id() -> str:
     return f"{datetime.datetime.now(datetime.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
+def named_location(spark: SparkSession, name: str) -> str:
+    """Where the store called ``name`` lies, the same in every session with the same settings.
+
+    Stores lie in the folder that ``salesmart.stores`` names, or else beside
+    Spark's own tables.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
+        raise ValueError(f"a store's name has letters, digits, _ and - only: {name!r}")
+    root = spark.conf.get("salesmart.stores", None) or _join(spark.conf.get("spark.sql.warehouse.dir"), "salesmart-stores")
+    return _join(root, name)
+
+
 def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
@@ -76,7 +89,7 @@ def latest_snapshot(spark: SparkSession, location: str) -> dict[str, list[str]]
     manifest = _read_json_rows(spark, _join(location, MANIFEST), _MANIFEST_SCHEMA)
     if manifest is not None:
         try:
-            newest = manifest.orderBy(F.col("snapshot_id").desc()).limit(1).collect()
+            newest = manifest.orderBy(F.col("published_at").desc(), F.col("snapshot_id").desc()).limit(1).collect()
         except AnalysisException:
             newest = []
         if newest:
@@ -91,7 +104,9 @@ def latest_snapshot(spark: SparkSession, location: str) -> dict[str, list[str]]
 
 
 def read_table(spark: SparkSession, tables: Mapping[str, list[str]], name: str) -> DataFrame:
-    """One star table of a snapshot, with its fixed schema."""
+    """One star table of a snapshot, with its fixed schema; without folders it is empty."""
+    if not tables[name]:
+        return spark.createDataFrame([], STAR_TABLES[name])
     return spark.read.schema(STAR_TABLES[name]).parquet(*tables[name])
 
 
