@@ -11,7 +11,7 @@ tables because every step is deterministic.
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,22 +180,27 @@ def refresh_from_csv(
     location: str,
     sample: tuple[DataFrame, DataFrame, int] | None = None,
     seed: int = 7,
+    file_name: Column | None = None,
 ) -> DataFrame:
-    """Full refresh from headed CSV files under ``landing``.
+    """Full refresh from headed CSV files under ``landing``, whose quoted texts may hold line breaks.
 
     When ``landing`` holds no readable CSV rows and ``sample`` is given as
     (customer pool, product pool, row count), dirty sample rows are
     generated and written there first, so a new store can be stood up
-    before the real feed arrives.
+    before the real feed arrives. ``file_name`` is that of
+    :func:`~salesmart.sources.raw.read_raw_csv`.
     """
+    def landed() -> DataFrame:
+        return read_raw_csv(spark, landing, multi_line=True, file_name=file_name)
+
     try:
-        empty = read_raw_csv(spark, landing).isEmpty()
+        empty = landed().isEmpty()
     except AnalysisException:
         empty = True
     if empty and sample is not None:
         customers, products, n = sample
         write_raw_csv(generate_sales(spark, n, customers, products, seed=seed), landing)
-    return full_refresh(spark, read_raw_csv(spark, landing), location)
+    return full_refresh(spark, landed(), location)
 
 
 def resume_refresh(spark: SparkSession, landed: DataFrame, location: str) -> DataFrame:

@@ -59,12 +59,16 @@ def test_columns_bind_by_header_name(spark, tmp_path):
     assert row["src_line"] == 2
 
 
-def test_files_with_different_headers_stop_the_read(spark, tmp_path):
-    # Made-up rows: the second file has its columns in another order.
+def test_each_file_has_its_own_header(spark, tmp_path):
+    # Made-up rows: the second file has its columns in another order and one more, the third lacks one; a name has a line break.
     names = "order_id,order_date,customer_name,region,product_name,category,unit_price,quantity".split(",")
-    row = "7,2024-01-01,Ann,North,Pen,Office,10,3".split(",")
-    for file, order in (("a.csv", range(8)), ("b.csv", range(7, -1, -1))):
-        text = "\n".join(",".join(x[i] for i in order) for x in (names, row))
+    row = '7,2024-01-01,"Ann\nLtd",North,Pen,Office,10,3'.split(",")
+    for file, order in (("a.csv", range(8)), ("b.csv", range(7, -1, -1)), ("c.csv", range(7))):
+        more = ["extra"] if file == "b.csv" else []
+        text = "\n".join(",".join([x[i] for i in order] + more) for x in (names, row, row))
         (tmp_path / file).write_text(text + "\n", encoding="utf-8")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_raw_csv(spark, str(tmp_path / "*.csv")).collect()
+    got = read_raw_csv(spark, str(tmp_path / "*.csv"), multi_line=True).orderBy("src_file", "src_line").collect()
+    want = ("7", "2024-01-01", "Ann\nLtd", "North", "Pen", "Office", "10")
+    assert [(*tuple(r)[:8], r["src_file"], r["src_line"]) for r in got] == [
+        (*want, None if file == "c.csv" else "3", file, line) for file in ("a.csv", "b.csv", "c.csv") for line in (2, 3)
+    ]
