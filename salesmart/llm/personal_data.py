@@ -185,8 +185,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         lambda x: x["value"].contains("@") | (F.length(_digits(x["value"])) >= CANDIDATE_DIGITS),
     )
     spans = documents.select("doc_id", known_spans(text).alias("known"), candidates.alias("candidates"))
-    each = spans.select("known", F.explode("candidates").alias("x"))
-    combined = each.select(F.array(*_votes(F.col("x"), F.col("known"))).alias("votes"), F.array(*_features(F.col("x"))).alias("features"))
+    judged_forms = F.transform(
+        "candidates", lambda x: F.struct(F.array(*_votes(x, F.col("known"))).alias("votes"), F.array(*_features(x)).alias("features"))
+    )
+    combined = spans.select(F.explode(judged_forms).alias("x")).select("x.*")
     rows = combined.groupBy("votes", "features").count().collect()
     weights = train_classifier([(tuple(r["votes"]), tuple(r["features"]), r["count"]) for r in rows])
     least = math.log(LEAST_PROBABILITY / (1 - LEAST_PROBABILITY))

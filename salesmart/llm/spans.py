@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string,before:string>"
 #: Characters kept in ``before``.
 CONTEXT = 24
+#: Sums that are appended one by one to the same array.
+RUN = 256
 
 
 def find_spans(text: Column, pattern: str, kind: str, rank: int = 0, possible: Column | None = None) -> Column:
@@ -24,27 +26,51 @@ def find_spans(text: Column, pattern: str, kind: str, rank: int = 0, possible: C
     of them, are searched once, or not at all where ``possible``, a cheaper
     test that every text with a match passes, is false.
     """
-    regex = F.lit(pattern)
-    pieces = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("value")
-    )
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
-        span = F.struct(
-            start.cast("int").alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-            end.cast("int").alias("end"), piece["value"].alias("value"),
-            F.right(piece["gap"], F.lit(CONTEXT)).alias("before"),
-        )
-        return F.when(piece["value"].isNull(), done).otherwise(
-            F.struct(end.cast("int").alias("at"), F.concat(done["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
-        )
+    pieces = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
+
+    def with_ends(x: Column) -> Column:
+        lengths = F.transform(x["values"], lambda value, i: F.length(F.get(x["gaps"], i)) + F.length(value))
+        return F.struct(x["gaps"].alias("gaps"), x["values"].alias("values"), running_sums(lengths).alias("ends"))
+
+    def spans(x: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            end = F.get(x["ends"], i)
+            return F.struct(
+                (end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+                end.alias("end"), value.alias("value"), F.right(F.get(x["gaps"], i), F.lit(CONTEXT)).alias("before"),
+            )
+
+        return F.transform(x["values"], span).cast(f"array<{SPAN}>")
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     found = text.rlike(pattern) if possible is None else F.when(possible, text.rlike(pattern)).otherwise(False)
-    return F.when(found, F.aggregate(pieces, start, add, lambda x: x["spans"])).otherwise(none)
+    return F.when(found, evaluated_once(evaluated_once(pieces, with_ends), spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of an array of integers up to each place.
+
+    Appending copies an array, so sums are appended in short runs, and the
+    runs to one another: a text with very many matches stays cheap.
+    """
+    none = F.array().cast("array<int>")
+
+    def extended(sums: Column, number: Column) -> Column:
+        return F.concat(sums, F.array(F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + number))
+
+    def run(i: Column) -> Column:
+        return F.aggregate(F.slice(numbers, i * RUN + 1, F.lit(RUN)), none, extended)
+
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / RUN).cast("int")), run)
+
+    def shifted(runs: Column) -> Column:
+        last = F.transform(runs, lambda x: F.get(x, F.size(x) - 1))
+        if_long = F.when(F.size(runs) > 1, evaluated_once(last, lambda totals: F.aggregate(totals, none, extended)))
+        return evaluated_once(
+            if_long, lambda before: F.flatten(F.transform(runs, lambda x, i: F.when(i == 0, x).otherwise(
+                F.transform(x, lambda y: y + F.get(before, i - 1)))))
+        )
+
+    return F.when(F.size(numbers) > 0, evaluated_once(runs, shifted)).otherwise(none)
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
