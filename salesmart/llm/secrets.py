@@ -9,7 +9,7 @@ as DataFrame operations.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.spans import evaluated_once, find_spans, merge_spans, without_overlaps
@@ -27,6 +27,12 @@ HEX_STRING = r"[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Labelled strings used for training, at most, of each label.
 SAMPLE = 20_000
+#: Alphabets that keys and tokens are drawn from, and strings generated over each for training.
+ALPHABETS = (
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+)
+GENERATED, GENERATED_LENGTH = 2_000, 32
 #: A string is reported when this many times likelier to be random, which outweighs how rare secrets are.
 LEAST_RATIO = 10_000.0
 
@@ -35,7 +41,8 @@ def labelled_strings(documents: DataFrame, most: int = SAMPLE) -> DataFrame:
     """(value, random): strings with the form of a secret, and ordinary long words, from the documents.
 
     Takes the first of each kind from a document, then up to ``most`` of each
-    label, by smallest hash.
+    label, by smallest hash. Found secrets are few and mostly of one form, so
+    generated strings over the usual alphabets join them.
     """
     secret = F.regexp_extract("text", f"{ACCESS_KEY}|{HEX_STRING}", 0)
     word = F.regexp_extract("text", r"(?<![A-Za-z0-9])[A-Za-z][a-z_]{9,}(?![A-Za-z0-9])", 0)
@@ -45,7 +52,18 @@ def labelled_strings(documents: DataFrame, most: int = SAMPLE) -> DataFrame:
         .orderBy(F.xxhash64("value"), "value").limit(most).withColumn("random", F.lit(label))
         for name, label in (("secret", 1), ("word", 0))
     ]
-    return labelled[0].union(labelled[1])
+    return labelled[0].union(labelled[1]).union(random_strings(documents.sparkSession))
+
+
+def random_strings(spark: SparkSession) -> DataFrame:
+    """(value, random): generated strings over each of ``ALPHABETS``, the same in every run."""
+    def drawn(alphabet: str, salt: int) -> Column:
+        places = F.sequence(F.lit(1), F.lit(GENERATED_LENGTH))
+        characters = F.split(F.lit(alphabet), "")
+        return F.array_join(F.transform(places, lambda i: F.get(characters, F.pmod(F.xxhash64("id", i, F.lit(salt)), F.lit(len(alphabet))).cast("int"))), "")
+
+    each = F.explode(F.array(*[drawn(alphabet, i) for i, alphabet in enumerate(ALPHABETS)]))
+    return spark.range(GENERATED).select(each.alias("value"), F.lit(1).alias("random"))
 
 
 def character_ratios(samples: DataFrame) -> list[float]:
