@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.plans import analytics, cleaning, estimates, history, jobs, modelling, reports, synthetic
+from salesmart.plans import analytics, cleaning, corrections, estimates, history, jobs, modelling, reports, synthetic, versions
 from salesmart.operators import quality, sampling
 from salesmart.operators.ordering import with_position_code
-from salesmart.schemas import REJECTED_ROWS, STAR_TABLES
+from salesmart.schemas import ORDER_HISTORY, RAW_ORDER_ROWS, REJECTED_ROWS, STAR_TABLES
 from salesmart.sources import raw, scratch, store
 
 
@@ -441,3 +441,36 @@ def late_order_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def recover_missing_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders with missing regions and categories filled from other orders of the customer or product."""
     return history.recover_missing_attributes(_clean_staged(spark, folder))
+
+
+def build_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each order with the time it was current."""
+    return _written(versions.order_history(landed(spark, folder)), ORDER_HISTORY, "order-history")
+
+
+def revenue_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's revenue was known at the end of each later month."""
+    return versions.revenue_completeness(landed(spark, folder))
+
+
+def explain_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue per category, split into effects of prices, units sold and assortment."""
+    orders, _, products = star(spark, folder)
+    return analytics.explain_revenue_growth(orders, products)
+
+
+# Repairs.
+
+
+def withdraw_landed_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new store, then take the first landed file back out of it; return the orders that this changed."""
+    location, rows = scratch.work_folder(spark, "star-store"), landed(spark, folder)
+    jobs.full_refresh(spark, rows, location)
+    return corrections.withdraw_landed_file(spark, rows, location, rows.agg(F.min("src_file")).first()[0])
+
+
+def expire_customer_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the landed rows without names unseen for two years and build a store from them; return the rows."""
+    raw_rows = spark.read.schema(RAW_ORDER_ROWS).parquet(_path(folder, "raw_order_rows"))
+    target = scratch.work_folder(spark, "expired-names")
+    return corrections.expire_customer_names(spark, raw_rows, f"{target}/landed", f"{target}/store")

@@ -302,6 +302,54 @@ def nonpositive_quantity_orders(orders: DataFrame, customers: DataFrame, product
     return joined.select("order_id", "order_date", "quantity", "revenue", "customer_name", "product_name")
 
 
+def explain_revenue_growth(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each month's change in revenue per category, split into what prices, units and the assortment contributed.
+
+    A month is compared with the last earlier one that has orders. Over
+    products sold in positive numbers in both, dearer or cheaper units make
+    the price effect and more or fewer units, at the earlier price, the
+    volume effect; all other products make the assortment effect. Price
+    variants of a product merge. The first month gives no rows.
+
+    Every month's sales are handed to the next month as its earlier sales, so
+    one aggregate compares them without joining months to each other.
+    """
+    dated = rolled_up(orders.where("order_date is not null"), [_month(), "product_id"], with_units=True)
+    named = dated.join(products.select("product_id", "product_name", "category"), "product_id")
+    sales = materialize(named.groupBy("month", "product_name", "category").agg(
+        _double(F.coalesce(F.sum("_units"), F.lit(0))).alias("units"), _double(F.coalesce(F.sum("_revenue"), F.lit(0))).alias("revenue")
+    ))
+    months = sales.select("month").distinct()
+    following = months.select("month", F.lead("month").over(W.orderBy("month")).alias("next"), F.lag("month").over(W.orderBy("month")).alias("before"))
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("month")).alias("month"), F.lit(1).alias("now")),
+        F.struct(F.col("next").alias("month"), F.lit(0).alias("now")),
+    )
+    told = sales.join(F.broadcast(following), "month").select("product_name", "category", "units", "revenue", F.explode(sides).alias("side"))
+    now = F.col("side.now") == 1
+
+    def total(column: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0.0))
+
+    pairs = told.where("side.month is not null").groupBy(F.col("side.month").alias("month"), "product_name", "category").agg(
+        total("units", now).alias("units"), total("revenue", now).alias("revenue"),
+        total("units", ~now).alias("prev_units"), total("revenue", ~now).alias("prev_revenue"),
+    )
+    both = (F.col("units") > 0) & (F.col("prev_units") > 0)
+    at_old_price = F.try_divide("prev_revenue", "prev_units") * F.col("units")
+    change = F.col("revenue") - F.col("prev_revenue")
+
+    def effect(of: Column, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, of)), F.lit(0.0))
+
+    return pairs.groupBy("month", "category").agg(
+        F.sum("revenue").alias("revenue"), F.sum("prev_revenue").alias("prev_revenue"), F.sum(change).alias("revenue_change"),
+        effect(F.col("revenue") - at_old_price, both).alias("price_effect"),
+        effect(at_old_price - F.col("prev_revenue"), both).alias("volume_effect"),
+        effect(change, ~both).alias("assortment_effect"),
+    )
+
+
 def region_category_matrix(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders and revenue per (region, category); orders missing either member are left out."""
     pairs = rolled_up(orders, ["customer_id", "product_id"], with_orders=True)
@@ -535,3 +583,20 @@ SELECT f.order_id, f.quantity AS stored_quantity, c.quantity AS new_quantity, f.
 FROM fact_orders f JOIN clean c ON f.order_id = c.order_id
 WHERE f.quantity IS DISTINCT FROM c.quantity OR f.revenue IS DISTINCT FROM c.revenue
    OR f.order_date IS DISTINCT FROM c.order_date"""
+
+EXPLAIN_REVENUE_GROWTH_SQL = """WITH s AS (
+    SELECT strftime(order_date, '%Y-%m') AS month, product_name, category,
+           coalesce(sum(quantity), 0) AS u, coalesce(CAST(sum(revenue) AS DOUBLE), 0) AS r
+    FROM fact_orders JOIN dim_product USING (product_id) WHERE order_date IS NOT NULL GROUP BY ALL),
+  m AS (SELECT month, lag(month) OVER (ORDER BY month) AS before FROM (SELECT DISTINCT month FROM s)),
+  p AS (SELECT m.month, m.before, k.product_name, k.category FROM m JOIN (SELECT DISTINCT * FROM s) k ON k.month IN (m.month, m.before)
+        WHERE m.before IS NOT NULL GROUP BY ALL),
+  c AS (SELECT p.month, p.category, coalesce(a.u, 0) AS u1, coalesce(a.r, 0) AS r1, coalesce(b.u, 0) AS u0, coalesce(b.r, 0) AS r0
+        FROM p
+        LEFT JOIN s a ON a.month = p.month AND a.product_name IS NOT DISTINCT FROM p.product_name AND a.category IS NOT DISTINCT FROM p.category
+        LEFT JOIN s b ON b.month = p.before AND b.product_name IS NOT DISTINCT FROM p.product_name AND b.category IS NOT DISTINCT FROM p.category)
+SELECT month, category, sum(r1) AS revenue, sum(r0) AS prev_revenue, sum(r1 - r0) AS revenue_change,
+       coalesce(sum((r1 / u1 - r0 / u0) * u1) FILTER (WHERE u1 > 0 AND u0 > 0), 0) AS price_effect,
+       coalesce(sum((u1 - u0) * (r0 / u0)) FILTER (WHERE u1 > 0 AND u0 > 0), 0) AS volume_effect,
+       coalesce(sum(r1 - r0) FILTER (WHERE NOT (u1 > 0 AND u0 > 0)), 0) AS assortment_effect
+FROM c GROUP BY month, category"""

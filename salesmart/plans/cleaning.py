@@ -279,16 +279,16 @@ def file_summary(landed: DataFrame) -> DataFrame:
 # the landed table registered as ``raw_order_rows``. The CTEs build on each
 # other: landed (tokens nulled), parsed (typed fields), complete, clean.
 
-_TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
-def _sql_strip(expr: str) -> str:
+def sql_strip(expr: str) -> str:
     return f"regexp_replace({expr}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def _sql_title(expr: str) -> str:
-    runs = f"regexp_extract_all({_sql_strip(expr)}, '(\\pL+|\\PL+)', 1)"
+    runs = f"regexp_extract_all({sql_strip(expr)}, '(\\pL+|\\PL+)', 1)"
     titled = (
         f"list_transform({runs}, lambda p: CASE WHEN regexp_matches(p, '^\\pL') "
         "THEN upper(p[1]) || lower(p[2:]) ELSE p END)"
@@ -297,7 +297,7 @@ def _sql_title(expr: str) -> str:
 
 
 def _sql_whole(expr: str) -> str:
-    num = f"TRY_CAST({_sql_strip(expr)} AS DECIMAL(38,18))"
+    num = f"TRY_CAST({sql_strip(expr)} AS DECIMAL(38,18))"
     return f"CASE WHEN {num} = floor({num}) THEN TRY_CAST({num} AS BIGINT) END"
 
 
@@ -311,16 +311,16 @@ def _sql_date(expr: str) -> str:
 
 
 def _sql_price(expr: str) -> str:
-    return f"TRY_CAST({_sql_strip(expr)} AS DECIMAL(18,4))"
+    return f"TRY_CAST({sql_strip(expr)} AS DECIMAL(18,4))"
 
 
 def _sql_quantity(expr: str) -> str:
-    return f"TRY_CAST(trunc(TRY_CAST({_sql_strip(expr)} AS DECIMAL(38,18))) AS BIGINT)"
+    return f"TRY_CAST(trunc(TRY_CAST({sql_strip(expr)} AS DECIMAL(38,18))) AS BIGINT)"
 
 
 LANDED_SQL = (
     "landed AS (SELECT "
-    + ", ".join(f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}" for c in ORDER_FIELDS)
+    + ", ".join(f"CASE WHEN {c} IN ({TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}" for c in ORDER_FIELDS)
     + ", src_file, src_line, received_at FROM raw_order_rows)"
 )
 

@@ -340,11 +340,22 @@ def incremental_append(spark: SparkSession, landed: DataFrame, location: str, ta
     orders = store.read_table(spark, tables, "fact_orders")
     sid = store.new_snapshot_id()
     staged = f"{store.snapshot_folder(target, sid)}/_new_orders"
-    fresh_orders = clean_orders(with_position_code(landed), extra_columns=("_position",))
+    fresh_orders = clean_orders(with_position_code(store.without_withdrawn(landed, tables)), extra_columns=("_position",))
     store.write_table(fresh_orders.join(orders.select("order_id"), "order_id", "left_anti"), staged)
     return append_orders(spark, spark.read.schema(STAGED_CLEAN_ORDERS).parquet(staged), tables, target, sid)
 
 
+def attach_members(orders: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(orders as stored, new customers, new products) of clean orders with a ``_position`` that orders them.
+
+    Stored members keep their ids; new ones continue the numbering by first position.
+    """
+    customer_lookup, new_customers = _member_ids(orders, customers, CUSTOMER_KEY, "customer_id")
+    product_lookup, new_products = _member_ids(orders, products, PRODUCT_KEY, "product_id")
+    with_ids = attach_key(attach_key(orders, customer_lookup, CUSTOMER_KEY, "customer_id"), product_lookup, PRODUCT_KEY, "product_id")
+    return with_ids.select(*FACT_ORDERS.fieldNames()).to(FACT_ORDERS), new_customers.to(DIM_CUSTOMER), new_products.to(DIM_PRODUCT)
+
+
 def append_orders(
     spark: SparkSession, new_orders: DataFrame, tables: dict[str, list[str]], target: str, snapshot_id: str
 ) -> DataFrame:
@@ -358,15 +369,12 @@ def append_orders(
     customers = store.read_table(spark, tables, "dim_customer")
     products = store.read_table(spark, tables, "dim_product")
     folder = store.snapshot_folder(target, snapshot_id)
-    customer_lookup, new_customers = _member_ids(new_orders, customers, CUSTOMER_KEY, "customer_id")
-    product_lookup, new_products = _member_ids(new_orders, products, PRODUCT_KEY, "product_id")
+    with_ids, new_customers, new_products = attach_members(new_orders, customers, products)
     parts = {name: f"{folder}/{name}" for name in ("dim_customer", "dim_product", "fact_orders")}
-    store.write_table(new_customers.to(DIM_CUSTOMER), parts["dim_customer"])
-    store.write_table(new_products.to(DIM_PRODUCT), parts["dim_product"])
-    with_ids = attach_key(attach_key(new_orders, customer_lookup, CUSTOMER_KEY, "customer_id"), product_lookup,
-                          PRODUCT_KEY, "product_id")
-    store.write_table(with_ids.select(*FACT_ORDERS.fieldNames()).to(FACT_ORDERS), parts["fact_orders"])
-    merged = {name: [*tables[name], parts[name]] for name in parts}
+    store.write_table(new_customers, parts["dim_customer"])
+    store.write_table(new_products, parts["dim_product"])
+    store.write_table(with_ids, parts["fact_orders"])
+    merged = {**tables, **{name: [*tables[name], parts[name]] for name in parts}}
     store.publish(spark, target, snapshot_id, merged)
     return store.read_table(spark, {"fact_orders": [parts["fact_orders"]]}, "fact_orders")
 

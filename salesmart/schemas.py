@@ -99,3 +99,13 @@ REJECTED_ROWS = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# Every version of an order with the time it was current.
+ORDER_HISTORY = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        *[T.StructField(f.name, f.dataType) for f in CLEAN_ORDERS.fields[1:9]],
+    ]
+)

@@ -35,6 +35,8 @@ from salesmart.schemas import STAR_TABLES
 
 MANIFEST = "_manifest"
 SNAPSHOTS = "_snapshots"
+#: Entry of a snapshot that names landed files taken back out of the store.
+WITHDRAWN = "withdrawn_files"
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -182,3 +184,22 @@ def pending_runs(spark: SparkSession, location: str) -> list[str]:
         return []
     done = published_ids(spark, location)
     return [r for r in started if r not in done]
+
+
+def without_withdrawn(landed: DataFrame, tables: Mapping[str, list[str]]) -> DataFrame:
+    """Landed rows without those of files that were taken back out of the snapshot ``tables``."""
+    files = tables.get(WITHDRAWN, [])
+    return landed.where(~F.coalesce(F.col("src_file").isin(*files), F.lit(False))) if files else landed
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """Table folders of earlier published snapshots that the newest one doesn't use.
+
+    Nothing deletes them, as readers may still use them; their owner can.
+    """
+    manifest = _read_json_rows(spark, _join(location, MANIFEST), _MANIFEST_SCHEMA)
+    if manifest is None:
+        return []
+    used = {path for name, paths in latest_snapshot(spark, location).items() if name != WITHDRAWN for path in paths}
+    each = [json.loads(r["tables"]) for r in manifest.select("tables").collect()]
+    return sorted({path for tables in each for name, paths in tables.items() if name != WITHDRAWN for path in paths} - used)
