@@ -35,27 +35,31 @@ def rotate_perspectives(
     exclusive, that covers the speaker's own words and the mark that ends
     them. A dialogue is cut after every ``part_turns`` turn numbers. Every
     participant gets every part, with an empty mask where they say nothing. A
-    later part begins with all that narrators said before it and with the last
-    turn of a participant before it, which the mask leaves out.
+    later part begins with the instructions in force, which are the last turn
+    of each narrator before it, and with the last turn of a participant. The
+    mask leaves them out.
 
     Turns are ordered by number, then role and text; exact repeats count once.
     A null text is an empty turn; rows without conv_id, turn or role are left
-    out. Marks inside texts and roles lose their meaning by a space after "<".
+    out. Marks inside texts and roles lose their meaning by a space after "<",
+    and in roles also before ">".
     """
     def plain(name: str) -> Column:
-        return F.replace(F.coalesce(name, F.lit("")), F.lit("<|"), F.lit("< |")).alias(name)
+        return F.replace(F.coalesce(name, F.lit("")), F.lit("<|"), F.lit("< |"))
 
     turns = conversations.where("conv_id is not null and turn is not null and role is not null")
-    turns = turns.select("conv_id", "turn", plain("role"), plain("text")).distinct()
+    role = F.replace(plain("role"), F.lit("|>"), F.lit("| >")).alias("role")
+    turns = turns.select("conv_id", "turn", role, plain("text").alias("text")).distinct()
     part = F.floor(F.col("turn") / part_turns).alias("part")
     turn, told = F.struct("turn", "role", "text"), F.col("role").isin(*narrators)
     parts = turns.groupBy("conv_id", part).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
-    # What later parts repeat: few turns, so only these pass through a window over the whole dialogue.
+    # What later parts repeat: one turn per narrator and one more, so a window over the whole dialogue sees few turns.
     before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ends = turns.groupBy("conv_id", part).agg(F.collect_list(F.when(told, turn)).alias("told"), F.max(F.when(~told, turn)).alias("last"))
-    last = F.last("last", ignorenulls=True).over(before)
-    repeated = F.concat(F.flatten(F.collect_list("told").over(before)), F.filter(F.array(last), lambda x: x.isNotNull()))
+    lasts = [F.max(F.when(F.col("role") == name, turn)) for name in narrators] + [F.max(F.when(~told, turn))]
+    ends = turns.groupBy("conv_id", part).agg(*[last.alias(f"last_{i}") for i, last in enumerate(lasts)])
+    in_force = [F.last(f"last_{i}", ignorenulls=True).over(before) for i in range(len(lasts))]
+    repeated = F.filter(F.array(*in_force), lambda x: x.isNotNull())
     heads = ends.select("conv_id", "part", F.array_sort(repeated).alias("head")).where(F.size("head") > 0)
     parts = parts.join(heads, ["conv_id", "part"], "left").select(
         "conv_id", "part", F.coalesce(F.size("head"), F.lit(0)).alias("n_head"),

@@ -22,6 +22,8 @@ from salesmart.llm.words import NOT_ALPHANUMERIC, Words, in_slices
 WINDOW = 10
 #: Words of test items that are held in memory at a time.
 BLOCK_WORDS = 1_000_000
+#: Pairs of a test suffix and a place repeating it that are held at a time, at most (one suffix excepted).
+BLOCK_PAIRS = 1_000_000
 
 
 class ItemWords:
@@ -46,7 +48,8 @@ class ItemWords:
         item = np.repeat(np.arange(len(counts)), suffixes)
         self.start = np.repeat(first - (np.cumsum(suffixes) - suffixes), suffixes) + np.arange(len(item))
         self.item_start = first[item]
-        self.item_id = items["item_id"].to_numpy(zero_copy_only=False)[item]
+        self.item_ids, number = np.unique(items["item_id"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+        self.item = number[item]
         self.length = np.minimum(counts, window)[item]
         self.keys = suffix_keys(self.numbers, self.start, self.length, window)
 
@@ -83,16 +86,36 @@ class Shard:
             order = np.argsort(keys, kind="stable")
             self.suffixes[length] = at[order], keys[order]
 
-    def ranges(self, test: ItemWords) -> tuple[np.ndarray, np.ndarray]:
-        """(test suffix, place) of every repeated window, by binary search for each test suffix."""
+    def repeated(self, test: ItemWords) -> tuple[np.ndarray, np.ndarray]:
+        """(place, length) of every repeated window, each distinct one looked up once."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for length, (at, keys) in self.suffixes.items():
+            asked = np.unique(test.keys[test.length == length])
+            low, high = np.searchsorted(keys, asked, "left"), np.searchsorted(keys, asked, "right")
+            edges = np.bincount(low, minlength=len(at) + 1) - np.bincount(high, minlength=len(at) + 1)
+            place = at[np.cumsum(edges)[:-1] > 0]
+            found.append((place, np.full(len(place), length, np.int64)))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def matches(self, test: ItemWords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(test suffix, place) where a match begins, by binary search for each test suffix, in bounded blocks.
+
+        Pairs that only continue a match from the word before are left out.
+        """
         for length, (at, keys) in self.suffixes.items():
             asked = np.flatnonzero(test.length == length)
             low = np.searchsorted(keys, test.keys[asked], "left")
             count = np.searchsorted(keys, test.keys[asked], "right") - low
-            begin = np.cumsum(count) - count
-            found.append((np.repeat(asked, count), at[np.repeat(low - begin, count) + np.arange(count.sum())]))
-        return tuple(np.concatenate(x) for x in zip(*found))
+            asked, low, count = asked[count > 0], low[count > 0], count[count > 0]
+            cuts = np.flatnonzero(np.diff(np.cumsum(count) // BLOCK_PAIRS)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(asked)]):
+                begin = np.cumsum(count[a:b]) - count[a:b]
+                suffix = np.repeat(asked[a:b], count[a:b])
+                place = at[np.repeat(low[a:b] - begin, count[a:b]) + np.arange(len(suffix))]
+                # A zero stands before each text but the first of all, where index -1 is a zero too.
+                mine = test.numbers[test.start[suffix] - 1]
+                new = (mine == 0) | (mine != self.numbers[place - 1])
+                yield suffix[new], place[new]
 
 
 def match_lengths(test: ItemWords, shard: Shard, suffix: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -112,33 +135,43 @@ RESULT = (
 )
 
 
-def _search(batches: Iterator[pa.RecordBatch], blocks: list, window: int) -> Iterator[pa.RecordBatch]:
+def longest_matches(test: ItemWords, shard: Shard, text_start: np.ndarray) -> np.ndarray:
+    """Per text and test item with a repeated window, the longest match: rows of text, item, length, place, suffix.
+
+    Of equally long matches the first place in the text counts, then the first in the item.
+    """
+    best = np.zeros((5, 0), dtype=np.int64)
+    for suffix, place in shard.matches(test):
+        text = np.searchsorted(text_start, place, "right") - 1
+        rows = np.stack([text, test.item[suffix], match_lengths(test, shard, suffix, place), place, suffix])
+        rows = np.concatenate([best, rows], axis=1)
+        rows = rows[:, np.lexsort((rows[4], rows[3], -rows[2], rows[1], rows[0]))]
+        new = np.ones(rows.shape[1], dtype=bool)
+        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        best = rows[:, new]
+    return best.T
+
+
+def _search(batches: Iterator[pa.RecordBatch], blocks: list) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in in_slices(batch, "text"):
             words = Words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
             hashes, n = words.hashes(), len(part)
-            hit = np.zeros(len(words) + n + window + 1, dtype=np.int64)
-            items: list[set] = [set() for _ in range(n)]
-            longest: list[list] = [[] for _ in range(n)]
+            hit = np.zeros(len(words) + n + 1, dtype=np.int64)
+            longest: list[dict] = [{} for _ in range(n)]
             begin = words.text_word[:-1] + np.arange(n)
             for block in blocks:
-                test = ItemWords(block.value, window)
+                test = block.value
                 shard = Shard(words, hashes, test)
-                suffix, place = shard.ranges(test)
-                if not len(suffix):
+                place, length = shard.repeated(test)
+                if not len(place):
                     continue
                 np.add.at(hit, place, 1)
-                np.add.at(hit, place + test.length[suffix], -1)
-                doc = np.searchsorted(begin, place, "right") - 1
-                item = test.item_id[suffix]
-                length = match_lengths(test, shard, suffix, place)
-                order = np.lexsort((place, -length, item.astype(str), doc))
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (doc[order][1:] != doc[order][:-1]) | (item[order][1:] != item[order][:-1])
-                for i in order[new]:
-                    items[doc[i]].add(str(item[i]))
-                    from_item = int(test.start[suffix[i]] - test.item_start[suffix[i]])
-                    longest[doc[i]].append((str(item[i]), from_item, int(place[i] - begin[doc[i]]), int(length[i])))
+                np.add.at(hit, place + length, -1)
+                for text, item, size, at, suffix in longest_matches(test, shard, begin).tolist():
+                    name = str(test.item_ids[item])
+                    if name not in longest[text] or longest[text][name][3] < size:
+                        longest[text][name] = name, int(test.start[suffix] - test.item_start[suffix]), int(at - begin[text]), size
             covered = np.concatenate([[0], np.cumsum(np.cumsum(hit) > 0)])
             counts = words.per_text()
             yield pa.RecordBatch.from_arrays(
@@ -146,9 +179,9 @@ def _search(batches: Iterator[pa.RecordBatch], blocks: list, window: int) -> Ite
                     part.column("doc_id"),
                     pa.array(counts, pa.int64()),
                     pa.array(covered[begin + counts] - covered[begin], pa.int64()),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+                    pa.array([sorted(found) for found in longest], pa.list_(pa.string())),
                     pa.array(
-                        [[dict(zip(("item_id", "item_word", "doc_word", "words"), x)) for x in found] for found in longest],
+                        [[dict(zip(("item_id", "item_word", "doc_word", "words"), x)) for x in found.values()] for found in longest],
                         pa.list_(
                             pa.struct(
                                 [("item_id", pa.string()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("words", pa.int32())]
@@ -189,10 +222,10 @@ def repeated_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     repeated items count once; with no items, nothing is hit.
     """
     session = documents.sparkSession
-    blocks = [session.sparkContext.broadcast(block) for block in _blocks(benchmark, block_words)]
+    blocks = [session.sparkContext.broadcast(ItemWords(block, window)) for block in _blocks(benchmark, block_words)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search(batches, blocks, window)
+        return _search(batches, blocks)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, RESULT)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, line_dedup, near_dedup, repeated_passages, toxicity
 from salesmart.llm.components import connected_components
+from salesmart.llm.words import NOT_ALPHANUMERIC, Words
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 WORDS = [f"w{i}ö" if i % 7 == 0 else f"Word{i}" for i in range(400)]
@@ -103,6 +104,31 @@ def test_test_passages_match_brute_force(spark, documents):
     assert left == {i for i in want if not want[i][1]}
 
 
+def test_longest_matches_of_passages_that_both_sides_repeat(monkeypatch):
+    # Made-up items that share a prompt, and texts that repeat it many times.
+    prompt = " ".join(f"w{i}" for i in range(14))
+    items = [f"{prompt} q{i} r{i} {prompt}" for i in range(6)] + ["q1 r1"]
+    texts = [f"{prompt} q{i} r{i} x " * 5 + f"{prompt} q2" for i in range(3)] + ["", f"q1 r1 {prompt}"]
+    test = decontamination.ItemWords(pa.table({"item_id": [str(i) for i in range(len(items))], "text": items}))
+    words = Words(pa.array(texts), NOT_ALPHANUMERIC, lower=True)
+    shard = decontamination.Shard(words, words.hashes(), test)
+    start = words.text_word[:-1] + np.arange(len(texts))
+
+    def longest(a, b):
+        size = max(((n, -j) for i in range(len(a)) for j in range(len(b))
+                    if (n := next((k for k, (x, y) in enumerate(zip(a[i:], b[j:])) if x != y), min(len(a) - i, len(b) - j))) >= min(10, len(a))),
+                   default=None)
+        return size and (size[0], -size[1])
+
+    want = {(t, i): m for t, text in enumerate(texts) for i, item in enumerate(items) if (m := longest(item.split(), text.split()))}
+    for pairs in (1_000_000, 3):
+        monkeypatch.setattr(decontamination, "BLOCK_PAIRS", pairs)
+        found = decontamination.longest_matches(test, shard, start).tolist()
+        assert {(t, i): (size, at - start[t]) for t, i, size, at, _ in found} == want
+    # One pair for each repetition of the prompt, however many windows it has.
+    assert sum(len(suffix) for suffix, _ in shard.matches(test)) < len(items) * 2 * 18
+
+
 def test_repeated_lines_leave_the_first_of_each_kind(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank at dawn today"
     rows = [
