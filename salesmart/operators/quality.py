@@ -9,6 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import broadcast_if_small
+from salesmart.sources.scratch import materialize
+
 
 def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Key values that are NULL or held by more than one row.
@@ -27,19 +30,29 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+def dangling_keys(fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:
+    """Values of the foreign key ``key`` that no member of ``dim`` has, and how many fact ``rows`` hold each.
+
+    Fact rows are counted per key inside each task before anything is
+    shuffled, so a key on a third of all rows costs one row per task.
+    """
+    held = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return held.join(dim.select(key), key, "left_anti")
+
+
 def orphan_keys(fact: DataFrame, references: Mapping[str, DataFrame], fact_key: str = "order_id") -> DataFrame:
     """Fact rows whose foreign key names no member of the referenced dimension.
 
     ``references`` maps a key column to the dimension that owns it. A NULL key
     is not an orphan. One row per (fact row, dangling key):
-    ``order_id, key_column, key_value``.
+    ``order_id, key_column, key_value``. The dangling keys are found first,
+    so the fact rows are not shuffled as long as those are few.
     """
     parts = []
     for key, dim in references.items():
-        dangling = fact.select(fact_key, key).filter(F.col(key).isNotNull()).join(
-            dim.select(key).filter(F.col(key).isNotNull()), key, "left_anti"
-        )
-        parts.append(dangling.select(fact_key, F.lit(key).alias("key_column"), F.col(key).cast("long").alias("key_value")))
+        dangling = broadcast_if_small(materialize(dangling_keys(fact, key, dim).select(key)))
+        rows = fact.select(fact_key, key).join(dangling, key)
+        parts.append(rows.select(fact_key, F.lit(key).alias("key_column"), F.col(key).cast("long").alias("key_value")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

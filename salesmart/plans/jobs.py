@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.ordering import number_rows, with_position_code
-from salesmart.operators.quality import orphan_keys
+from salesmart.operators.quality import dangling_keys
 from salesmart.plans.cleaning import CLEANING_CTES, clean_orders
 from salesmart.plans.modelling import STAR_CTES, attach_key, build_customers, build_fact, build_products
 from salesmart.plans.reports import REPORTS, all_reports
@@ -71,10 +71,10 @@ def star_figures(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     ).unionByName(
         figures("fact_orders", orders, "order_id", F.sum("revenue"), F.count_distinct("customer_id"))
     )
-    orphans = orphan_keys(orders, {"customer_id": customers, "product_id": products})
+    orphans = dangling_keys(orders, "customer_id", customers).union(dangling_keys(orders, "product_id", products))
     dangling = orphans.agg(
         F.lit("orphans").alias("table"),
-        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.lit(0).cast("long").alias("keys"),
         F.lit(0).cast("long").alias("distinct_keys"),
         none.cast("decimal(38,4)").alias("revenue"),
