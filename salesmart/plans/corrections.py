@@ -41,6 +41,9 @@ def withdraw_landed_file(spark: SparkSession, landed: DataFrame, location: str,
         raise FileNotFoundError(f"no published star snapshot at {location}")
     gone = F.col("src_file").eqNullSafe(F.lit(src_file)).alias("_gone")
     rows = complete_orders(parse_orders(with_position_code(store.without_withdrawn(landed, tables)))).select("*", gone)
+    # Only orders that the file holds can change, so the others' rows aren't shuffled.
+    held = materialize(rows.where("_gone").select("order_id").distinct())
+    rows = rows.join(broadcast_if_small(held), "order_id", "left_semi")
     # At most two rows per order leave a task: its first from the file and its first from any other.
     firsts = keep_first(rows, ["order_id", "_gone"], ["_position"]).withColumn("revenue", revenue_of(F.col("unit_price"), F.col("quantity")))
     whole = F.struct(*[c for c in firsts.columns if c not in ("order_id", "_gone")])
@@ -49,14 +52,15 @@ def withdraw_landed_file(spark: SparkSession, landed: DataFrame, location: str,
     )
     came = per_order.where(F.col("_was").isNotNull() & (F.col("_new").isNull() | (F.col("_was") < F.col("_new._position"))))
     orders = store.read_table(spark, tables, "fact_orders")
-    changes = materialize(came.join(orders.select("order_id", F.col("revenue").alias("old_revenue")), "order_id"))
+    stored = orders.join(broadcast_if_small(held), "order_id", "left_semi").select("order_id", F.col("revenue").alias("old_revenue"))
+    changes = materialize(came.join(stored, "order_id"))
 
     replacing = changes.where("_new is not null").select("order_id", "_new.*")
     customers, products = (store.read_table(spark, tables, name) for name in ("dim_customer", "dim_product"))
     with_ids, new_customers, new_products = attach_members(replacing, customers, products)
     sid = store.new_snapshot_id()
     paths = {name: [f"{store.snapshot_folder(location, sid)}/{name}"] for name in STAR_TABLES}
-    kept = orders.join(changes.select("order_id"), "order_id", "left_anti").select(*FACT_ORDERS.fieldNames())
+    kept = orders.join(broadcast_if_small(changes.select("order_id")), "order_id", "left_anti").select(*FACT_ORDERS.fieldNames())
     store.write_table(kept.unionByName(with_ids), paths["fact_orders"][0])
     written = store.read_table(spark, paths, "fact_orders")
     for name, members in (("dim_customer", customers.unionByName(new_customers)), ("dim_product", products.unionByName(new_products))):
