@@ -50,6 +50,9 @@ DATE_FORMATS = (
 # Plain or scientific decimal notation: the text java.math.BigDecimal reads.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+# Digits alone, few enough for any BIGINT: most ids and quantities. They need no decimal arithmetic.
+_PLAIN_WHOLE = r"^\d{1,18}$"
+
 # Wide enough for every BIGINT with 18 fractional digits to spare.
 _WIDE_DECIMAL = "decimal(38,18)"
 
@@ -71,8 +74,8 @@ def parse_whole_number(col: Column) -> Column:
     '7.5', 'ORD-7' and values outside the BIGINT range give NULL, so a
     fractional id can never be truncated onto another order's id.
     """
-    number = parse_decimal(col, _WIDE_DECIMAL)
-    return F.when(number == F.floor(number), number.try_cast("long"))
+    text, number = strip_space(col), parse_decimal(col, _WIDE_DECIMAL)
+    return F.when(text.rlike(_PLAIN_WHOLE), text.try_cast("long")).when(number == F.floor(number), number.try_cast("long"))
 
 
 def parse_quantity(col: Column, default: int | None = 1) -> Column:
@@ -80,7 +83,9 @@ def parse_quantity(col: Column, default: int | None = 1) -> Column:
 
     Missing or unparseable text gives ``default``.
     """
-    return F.coalesce(parse_decimal(col, _WIDE_DECIMAL).try_cast("long"), F.lit(default).cast("long"))
+    text = strip_space(col)
+    number = F.when(text.rlike(_PLAIN_WHOLE), text.try_cast("long")).otherwise(parse_decimal(col, _WIDE_DECIMAL).try_cast("long"))
+    return F.coalesce(number, F.lit(default).cast("long"))
 
 
 def parse_date(col: Column, formats: Sequence[tuple[str, str]] = DATE_FORMATS) -> Column:
