@@ -161,6 +161,15 @@ def test_few_similar_short_lines_are_missed():
     assert (~(a == b).any(axis=1)).sum() < 20
 
 
+def test_only_bands_of_several_lines_go_on():
+    # Made-up bands, cut inside one: band 2 holds lines 5 and 6, the others one line each, some of them repeated.
+    rows = [(1, 4), (1, 4), (2, 5), (2, 5), (2, 6), (3, 5), (3, 5)]
+    for cut in range(len(rows) + 1):
+        parts = [np.array(x, np.int64).reshape(-1, 2) for x in (rows[:cut], rows[cut:])]
+        got = line_dedup._shared_bands(line_dedup._band_batch(x) for x in parts)
+        assert [tuple(r.values()) for batch in got for r in batch.to_pylist()] == [(2, 5), (2, 6)]
+
+
 def _repeating(lines):
     """Which lines the first of their kind makes superfluous, comparing every two."""
     sets = [{x.lower()[i : i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
