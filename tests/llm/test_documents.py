@@ -1,6 +1,7 @@
 """Document-level operators against brute-force versions on small made-up texts with odd rows."""
 
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -209,6 +210,18 @@ def test_links_join_the_lines_of_each_group_that_are_alike(groups):
         assert {i for i in range(len(mine)) if root[mine[i]] != mine[i]} == _repeating([lines[i] for i in mine])
 
 
+def test_lines_that_nothing_links_do_not_hold_up_a_large_group():
+    # Made-up lines: 6,000 near copies in one group with 60 others that are like nothing else.
+    random = np.random.default_rng(5)
+    copy = " ".join(random.choice(WORDS, 25))
+    lines = [f"{copy} {i}" for i in range(6000)] + [" ".join(random.choice(WORDS, 25)) for _ in range(60)]
+    shingles = line_dedup.line_shingles(pa.array(lines))
+    start = time.process_time()
+    a, b = line_dedup.linked_lines(np.zeros(len(lines), np.int64), *shingles, 0.8)
+    assert time.process_time() - start < 2
+    assert set(a) | set(b) == set(range(6000))
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7000, 7000), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
